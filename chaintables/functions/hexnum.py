@@ -14,7 +14,7 @@ Three tiers keep the common case on the fast path:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
@@ -64,9 +64,8 @@ def _wide_decimal_text(d: Column) -> Column:
     return F.regexp_replace(text, r"^0+", "")
 
 
-def hex_to_decimal_text(text) -> Column:
-    """Exact unsigned decimal text of hex text; null when malformed. Any width."""
-    d = hex_digits(text)
+def decimal_text_from_digits(d: Column) -> Column:
+    """Decimal text of significant hex digits (see ``hex_digits``); null stays null."""
     n = F.length(d)
     high = F.conv(d.substr(F.lit(1), n - 15), 16, 10).cast("decimal(20,0)")
     low = F.conv(d.substr(n - 14, F.lit(15)), 16, 10).cast("decimal(20,0)")
@@ -78,11 +77,42 @@ def hex_to_decimal_text(text) -> Column:
             .otherwise(_wide_decimal_text(d)))
 
 
-def hex_to_bigint(text) -> Column:
-    """Hex text as a signed 64-bit integer; null when malformed or above 2^63-1."""
-    d = hex_digits(text)
+def bigint_from_digits(d: Column) -> Column:
+    """Signed 64-bit value of significant hex digits; null above 2^63-1."""
     n = F.length(d)
     return (F.when(d.isNull(), F.lit(None).cast("bigint"))
             .when(n == 0, F.lit(0).cast("bigint"))
             .when(n <= 15, F.conv(d, 16, 10).cast("bigint"))
             .when(n == 16, F.conv(d, 16, 10).try_cast("bigint")))
+
+
+def hex_to_decimal_text(text) -> Column:
+    """Exact unsigned decimal text of hex text; null when malformed. Any width."""
+    return decimal_text_from_digits(hex_digits(text))
+
+
+def hex_to_bigint(text) -> Column:
+    """Hex text as a signed 64-bit integer; null when malformed or above 2^63-1."""
+    return bigint_from_digits(hex_digits(text))
+
+
+def decode_hex_columns(df: DataFrame, bigint=(), decimal=()) -> DataFrame:
+    """Replace hex-text columns of ``df`` by their values, in two projections.
+
+    Digits are extracted in one projection and decoded in the next; because
+    each digits column is read several times by the decoder, Catalyst keeps
+    the two projections apart, so every value is validated and stripped once
+    and the generated code of each projection stays small.
+    """
+    bigint, decimal = set(bigint), set(decimal)
+    targets = bigint | decimal
+    digits = df.select(*[hex_digits(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+    out = []
+    for c in digits.columns:
+        if c in bigint:
+            out.append(bigint_from_digits(F.col(c)).alias(c))
+        elif c in decimal:
+            out.append(decimal_text_from_digits(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return digits.select(*out)

@@ -127,8 +127,9 @@ def backoff(now_ms, retry_count, base_ms=DEFAULT_BASE_MS) -> Column:
     """now + base * 2^max(retry_count - 1, 0)."""
     n = F.col(retry_count) if isinstance(retry_count, str) else retry_count
     now = now_ms if isinstance(now_ms, Column) else F.lit(now_ms).cast("bigint")
-    return now + F.lit(base_ms).cast("bigint") * F.shiftleft(F.lit(1).cast("bigint"),
-                                                             F.greatest(n - 1, F.lit(0)).cast("int"))
+    # Powers of two are exact in a double, so the cast back to bigint is exact.
+    factor = F.pow(F.lit(2.0), F.greatest(n - 1, F.lit(0))).cast("bigint")
+    return now + F.lit(base_ms).cast("bigint") * factor
 
 
 def dlq_backoff(dlq: DataFrame, now_ms: int, base_ms: int = DEFAULT_BASE_MS) -> DataFrame:

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, hex_bigint, hex_decimal, is_json_null, json_list, json_text, parse_variant,
+    field, has_key, is_json_null, json_list, json_string_only, json_text, parse_variant,
 )
 
 BLOCK_REQUIRED = ("number", "hash", "parentHash")
@@ -32,12 +33,14 @@ def _all_keys(v: Column, keys) -> Column:
     return cond
 
 
-def _defaulted_bigint(v: Column, key: str) -> Column:
-    return F.when(~has_key(v, key), F.lit(0).cast("bigint")).otherwise(hex_bigint(v, key))
+def _hex(v: Column, key: str) -> Column:
+    """Raw hex text of ``key`` (null for absent or non-string JSON); decoded later."""
+    return json_string_only(v, key)
 
 
-def _defaulted_decimal(v: Column, key: str) -> Column:
-    return F.when(~has_key(v, key), F.lit("0")).otherwise(hex_decimal(v, key))
+def _hex_defaulted(v: Column, key: str) -> Column:
+    """Raw hex text of ``key``, or '0x0' when the key is absent (JSON null stays null)."""
+    return F.when(~has_key(v, key), F.lit("0x0")).otherwise(json_string_only(v, key))
 
 
 def header_ok(bv: Column) -> Column:
@@ -53,25 +56,31 @@ def transactions_ok(bv: Column) -> Column:
                                           | has_key(t, "nonce"))))
 
 
+HEADER_BIGINT = ("number", "nonce", "size", "gas_limit", "gas_used", "timestamp", "blob_gas_used",
+                 "excess_blob_gas")
+HEADER_DECIMAL = ("difficulty", "total_difficulty", "base_fee_per_gas")
+
+
 def header_columns(bv: Column, payload: Column) -> list[Column]:
-    """The typed header columns of a parsed block payload ``bv``."""
+    """Header columns of a parsed block payload ``bv``; quantities still as hex text
+    (finish with ``decode_hex_columns(df, HEADER_BIGINT, HEADER_DECIMAL)``)."""
     withdrawals = F.get_json_object(payload, "$.withdrawals")
     txs = json_list(bv, "transactions")
     return [
-        hex_bigint(bv, "number").alias("number"),
+        _hex(bv, "number").alias("number"),
         json_text(bv, "hash").alias("hash"),
         json_text(bv, "parentHash").alias("parent_hash"),
         json_text(bv, "miner").alias("miner"),
-        hex_bigint(bv, "nonce").alias("nonce"),
-        _defaulted_decimal(bv, "difficulty").alias("difficulty"),
-        _defaulted_decimal(bv, "totalDifficulty").alias("total_difficulty"),
-        hex_decimal(bv, "baseFeePerGas").alias("base_fee_per_gas"),
-        _defaulted_bigint(bv, "size").alias("size"),
-        _defaulted_bigint(bv, "gasLimit").alias("gas_limit"),
-        _defaulted_bigint(bv, "gasUsed").alias("gas_used"),
-        _defaulted_bigint(bv, "timestamp").alias("timestamp"),
-        hex_bigint(bv, "blobGasUsed").alias("blob_gas_used"),
-        hex_bigint(bv, "excessBlobGas").alias("excess_blob_gas"),
+        _hex(bv, "nonce").alias("nonce"),
+        _hex_defaulted(bv, "difficulty").alias("difficulty"),
+        _hex_defaulted(bv, "totalDifficulty").alias("total_difficulty"),
+        _hex(bv, "baseFeePerGas").alias("base_fee_per_gas"),
+        _hex_defaulted(bv, "size").alias("size"),
+        _hex_defaulted(bv, "gasLimit").alias("gas_limit"),
+        _hex_defaulted(bv, "gasUsed").alias("gas_used"),
+        _hex_defaulted(bv, "timestamp").alias("timestamp"),
+        _hex(bv, "blobGasUsed").alias("blob_gas_used"),
+        _hex(bv, "excessBlobGas").alias("excess_blob_gas"),
         F.when(~has_key(bv, "transactions"), F.lit(0).cast("bigint"))
          .otherwise(F.size(txs).cast("bigint")).alias("transaction_count"),
         F.coalesce(withdrawals, F.lit("[]")).alias("withdrawals"),
@@ -88,10 +97,10 @@ BLOCK_COLUMNS = ["chain_uid", "number", "hash", "parent_hash", "miner", "nonce",
 def parse_blocks(bundle: DataFrame) -> DataFrame:
     """One typed header row per block whose payload holds number, hash and parentHash."""
     bv = F.col("_bv")
-    return (bundle.select("chain_uid", "block_payload",
-                          parse_variant("block_payload").alias("_bv"))
-            .where(header_ok(bv))
-            .select("chain_uid", *header_columns(bv, F.col("block_payload"))))
+    raw = (bundle.select("chain_uid", "block_payload", parse_variant("block_payload").alias("_bv"))
+           .where(header_ok(bv))
+           .select("chain_uid", *header_columns(bv, F.col("block_payload"))))
+    return decode_hex_columns(raw, HEADER_BIGINT, HEADER_DECIMAL)
 
 
 TRANSACTION_COLUMNS = ["chain_uid", "block_number", "transaction_index", "hash", "block_hash",
@@ -101,37 +110,43 @@ TRANSACTION_COLUMNS = ["chain_uid", "block_number", "transaction_index", "hash",
                        "blob_versioned_hashes"]
 
 
+TX_BIGINT = ("block_number", "block_timestamp", "nonce", "gas", "transaction_type", "chain_id")
+TX_DECIMAL = ("value", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas",
+              "max_fee_per_blob_gas")
+
+
 def parse_transactions(bundle: DataFrame) -> DataFrame:
     """One row per full transaction object; ``transaction_index`` is the array position."""
     bv = F.col("_bv")
     blocks = (bundle.select("chain_uid", parse_variant("block_payload").alias("_bv"))
               .where(header_ok(bv) & has_key(bv, "transactions") & transactions_ok(bv))
               .select("chain_uid",
-                      hex_bigint(bv, "number").alias("block_number"),
+                      _hex(bv, "number").alias("block_number"),
                       json_text(bv, "hash").alias("block_hash"),
-                      _defaulted_bigint(bv, "timestamp").alias("block_timestamp"),
+                      _hex_defaulted(bv, "timestamp").alias("block_timestamp"),
                       F.posexplode(json_list(bv, "transactions")).alias("_pos", "_tx")))
     t = F.col("_tx")
     blob_hashes = json_list(t, "blobVersionedHashes", "string")
-    return blocks.select(
+    raw = blocks.select(
         "chain_uid", "block_number",
         F.col("_pos").cast("bigint").alias("transaction_index"),
         json_text(t, "hash").alias("hash"),
         "block_hash", "block_timestamp",
         json_text(t, "from").alias("from_address"),
         json_text(t, "to").alias("to_address"),
-        hex_bigint(t, "nonce").alias("nonce"),
-        hex_decimal(t, "value").alias("value"),
-        hex_bigint(t, "gas").alias("gas"),
-        hex_decimal(t, "gasPrice").alias("gas_price"),
-        hex_decimal(t, "maxFeePerGas").alias("max_fee_per_gas"),
-        hex_decimal(t, "maxPriorityFeePerGas").alias("max_priority_fee_per_gas"),
-        hex_decimal(t, "maxFeePerBlobGas").alias("max_fee_per_blob_gas"),
-        hex_bigint(t, "type").alias("transaction_type"),
-        hex_bigint(t, "chainId").alias("chain_id"),
+        _hex(t, "nonce").alias("nonce"),
+        _hex(t, "value").alias("value"),
+        _hex(t, "gas").alias("gas"),
+        _hex(t, "gasPrice").alias("gas_price"),
+        _hex(t, "maxFeePerGas").alias("max_fee_per_gas"),
+        _hex(t, "maxPriorityFeePerGas").alias("max_priority_fee_per_gas"),
+        _hex(t, "maxFeePerBlobGas").alias("max_fee_per_blob_gas"),
+        _hex(t, "type").alias("transaction_type"),
+        _hex(t, "chainId").alias("chain_id"),
         json_text(t, "input").alias("input"),
         F.coalesce(blob_hashes, F.array().cast("array<string>")).alias("blob_versioned_hashes"),
     )
+    return decode_hex_columns(raw, TX_BIGINT, TX_DECIMAL)
 
 
 def receipts_ok(rv: Column) -> Column:
@@ -159,26 +174,32 @@ RECEIPT_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "transaction
                    "blob_gas_used"]
 
 
+RECEIPT_BIGINT = ("block_number", "transaction_index", "status", "gas_used", "cumulative_gas_used",
+                  "transaction_type", "l1_gas_used", "blob_gas_used")
+RECEIPT_DECIMAL = ("effective_gas_price", "l1_fee", "l1_gas_price", "blob_gas_price")
+
+
 def receipt_columns(r: Column) -> list[Column]:
+    """Receipt columns with quantities still as hex text (see ``decode_hex_columns``)."""
     return [
-        hex_bigint(r, "blockNumber").alias("block_number"),
+        _hex(r, "blockNumber").alias("block_number"),
         json_text(r, "transactionHash").alias("transaction_hash"),
-        hex_bigint(r, "transactionIndex").alias("transaction_index"),
+        _hex(r, "transactionIndex").alias("transaction_index"),
         json_text(r, "blockHash").alias("block_hash"),
         json_text(r, "from").alias("from_address"),
         json_text(r, "to").alias("to_address"),
         json_text(r, "contractAddress").alias("contract_address"),
-        hex_bigint(r, "status").alias("status"),
-        hex_bigint(r, "gasUsed").alias("gas_used"),
-        hex_bigint(r, "cumulativeGasUsed").alias("cumulative_gas_used"),
-        hex_decimal(r, "effectiveGasPrice").alias("effective_gas_price"),
-        hex_bigint(r, "type").alias("transaction_type"),
-        hex_decimal(r, "l1Fee").alias("l1_fee"),
-        hex_bigint(r, "l1GasUsed").alias("l1_gas_used"),
-        hex_decimal(r, "l1GasPrice").alias("l1_gas_price"),
+        _hex(r, "status").alias("status"),
+        _hex(r, "gasUsed").alias("gas_used"),
+        _hex(r, "cumulativeGasUsed").alias("cumulative_gas_used"),
+        _hex(r, "effectiveGasPrice").alias("effective_gas_price"),
+        _hex(r, "type").alias("transaction_type"),
+        _hex(r, "l1Fee").alias("l1_fee"),
+        _hex(r, "l1GasUsed").alias("l1_gas_used"),
+        _hex(r, "l1GasPrice").alias("l1_gas_price"),
         json_text(r, "l1FeeScalar").alias("l1_fee_scalar"),
-        hex_decimal(r, "blobGasPrice").alias("blob_gas_price"),
-        hex_bigint(r, "blobGasUsed").alias("blob_gas_used"),
+        _hex(r, "blobGasPrice").alias("blob_gas_price"),
+        _hex(r, "blobGasUsed").alias("blob_gas_used"),
     ]
 
 
@@ -195,7 +216,7 @@ def parse_receipts(bundle: DataFrame, with_position: bool = False) -> DataFrame:
     cols = ["chain_uid", *receipt_columns(F.col("_r"))]
     if with_position:
         cols.append(F.col("_pos").cast("bigint").alias("receipt_pos"))
-    return exploded.select(*cols)
+    return decode_hex_columns(exploded.select(*cols), RECEIPT_BIGINT, RECEIPT_DECIMAL)
 
 
 LOG_COLUMNS = ["chain_uid", "block_number", "log_index", "transaction_hash", "transaction_index",
@@ -214,12 +235,12 @@ def parse_logs(bundle: DataFrame) -> DataFrame:
     lg = F.col("_l")
     removed = F.when(~has_key(lg, "removed"), F.lit(False)).otherwise(
         F.try_variant_get(lg, "$.removed", "boolean"))
-    return exploded.select(
+    raw = exploded.select(
         "chain_uid",
-        hex_bigint(lg, "blockNumber").alias("block_number"),
-        hex_bigint(lg, "logIndex").alias("log_index"),
+        _hex(lg, "blockNumber").alias("block_number"),
+        _hex(lg, "logIndex").alias("log_index"),
         json_text(lg, "transactionHash").alias("transaction_hash"),
-        hex_bigint(lg, "transactionIndex").alias("transaction_index"),
+        _hex(lg, "transactionIndex").alias("transaction_index"),
         json_text(lg, "blockHash").alias("block_hash"),
         json_text(lg, "address").alias("address"),
         json_text(lg, "data").alias("data"),
@@ -227,6 +248,7 @@ def parse_logs(bundle: DataFrame) -> DataFrame:
         removed.alias("removed"),
         F.lit(None).cast("bigint").alias("block_timestamp"),
     )
+    return decode_hex_columns(raw, ("block_number", "log_index", "transaction_index"))
 
 
 __all__ = ["parse_blocks", "parse_transactions", "parse_receipts", "parse_logs",

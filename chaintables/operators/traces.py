@@ -6,7 +6,8 @@ block's trees are expanded breadth-first inside one ``aggregate`` over the
 block's own array: the accumulator holds the emitted levels and the frontier
 of calls still to visit, and stops doing work once the frontier is empty. The
 whole flattening is therefore one narrow pass over the bundle, followed by a
-single ``explode``. The iteration bound is the EVM call-depth limit; a tree
+single ``explode``. Expansion runs in stages of growing depth so shallow
+trees stop early; the total bound is the EVM call-depth limit, and a tree
 the JSON parser rejects as too deep yields no rows for its block.
 """
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintables.functions.hexnum import hex_to_bigint, hex_to_decimal_text
+from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
     field, has_key, is_json_null, json_list, json_string_only, json_text, parse_variant,
 )
@@ -23,6 +24,9 @@ from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
 # The EVM limits call depth to 1024 frames.
 MAX_CALL_DEPTH = 1024
+# Levels expanded per stage. Real trees are shallow, so most blocks finish in
+# the first stage; later stages only run for blocks whose frontier is not empty.
+EXPANSION_STAGES = (8, 56, 960)
 
 _NODE = ("struct<tx:string,addr:array<bigint>,from_address:string,to_address:string,"
          "value_hex:string,input:string,output:string,call_type:string,error:string,"
@@ -89,8 +93,12 @@ def _expand(acc: Column, _step: Column) -> Column:
     return F.when(F.size(frontier) == 0, acc).otherwise(grown)
 
 
-def nested_call_nodes(tv: Column, max_depth: int = MAX_CALL_DEPTH) -> Column:
-    """All call nodes of a parsed call-tracer array, or null when the block is invalid."""
+def with_call_nodes(df: DataFrame, tv: Column, out: str = "_nodes",
+                    max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
+    """Add ``out``: all call nodes of the parsed call-tracer array ``tv``, or null
+    when the block is invalid (a null entry, ``calls`` explicitly null, or deeper
+    than ``max_depth``). Each stage is its own projection, so it runs once per row
+    and only for rows whose frontier is not yet empty."""
     entries = json_list(tv, "")
     roots = F.transform(
         F.filter(entries, lambda e: _truthy_call(field(e, "result"))),
@@ -102,9 +110,17 @@ def nested_call_nodes(tv: Column, max_depth: int = MAX_CALL_DEPTH) -> Column:
     zero = F.struct(F.array().cast(f"array<array<{_NODE}>>").alias("levels"),
                     roots.alias("frontier"),
                     F.exists(entries, lambda e: F.is_variant_null(e)).alias("bad")).cast(_ACC)
-    done = F.aggregate(F.sequence(F.lit(1), F.lit(max_depth)), zero, _expand)
-    ok = entries.isNotNull() & ~done["bad"] & (F.size(done["frontier"]) == 0)
-    return F.when(ok, F.flatten(done["levels"]))
+    df = df.withColumn("_entries_ok", entries.isNotNull()).withColumn("_acc", zero)
+    acc, budget = F.col("_acc"), max_depth
+    for levels in EXPANSION_STAGES:
+        levels = min(levels, budget)
+        if levels <= 0:
+            break
+        budget -= levels
+        stage = F.aggregate(F.sequence(F.lit(1), F.lit(levels)), acc, _expand)
+        df = df.withColumn("_acc", F.when(F.size(acc["frontier"]) == 0, acc).otherwise(stage))
+    ok = F.col("_entries_ok") & ~acc["bad"] & (F.size(acc["frontier"]) == 0)
+    return df.withColumn(out, F.when(ok, F.flatten(acc["levels"]))).drop("_acc", "_entries_ok")
 
 
 NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "parent_trace_id",
@@ -115,13 +131,13 @@ NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "
 
 def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
     """One row per call node of every nested call tree, at any depth."""
-    rows = (bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD)
-            .select("chain_uid", "block_number",
-                    F.explode(nested_call_nodes(parse_variant("traces_payload"), max_depth))
-                    .alias("_n")))
+    parsed = (bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD)
+              .select("chain_uid", "block_number", parse_variant("traces_payload").alias("_tv")))
+    rows = (with_call_nodes(parsed, F.col("_tv"), "_nodes", max_depth)
+            .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
     n = F.col("_n")
     addr = n["addr"]
-    return rows.select(
+    raw = rows.select(
         "chain_uid", "block_number",
         n["tx"].alias("transaction_hash"),
         trace_id(n["tx"], addr).alias("trace_id"),
@@ -130,17 +146,18 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
         addr.alias("trace_address"),
         n["from_address"].alias("from_address"),
         n["to_address"].alias("to_address"),
-        hex_to_decimal_text(n["value_hex"]).alias("value"),
+        n["value_hex"].alias("value"),
         n["input"].alias("input"),
         n["output"].alias("output"),
         n["call_type"].alias("call_type"),
         F.lit("call").alias("trace_type"),
         n["error"].alias("error"),
-        hex_to_bigint(n["gas_hex"]).alias("gas"),
-        hex_to_bigint(n["gas_used_hex"]).alias("gas_used"),
+        n["gas_hex"].alias("gas"),
+        n["gas_used_hex"].alias("gas_used"),
         n["subtraces"].alias("subtraces"),
         F.lit("geth").alias("trace_source"),
     )
+    return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
 
 
 def flat_traces_ok(tv: Column) -> Column:
@@ -167,7 +184,7 @@ def parse_traces_flat(bundle: DataFrame) -> DataFrame:
     action, result = field(e, "action"), field(e, "result")
     tx = json_text(e, "transactionHash")
     addr = F.coalesce(json_list(e, "traceAddress", "bigint"), F.array().cast("array<bigint>"))
-    return rows.select(
+    raw = rows.select(
         "chain_uid", "block_number",
         tx.alias("transaction_hash"),
         trace_id(tx, addr).alias("trace_id"),
@@ -177,18 +194,19 @@ def parse_traces_flat(bundle: DataFrame) -> DataFrame:
         addr.alias("trace_address"),
         json_text(action, "from").alias("from_address"),
         json_text(action, "to").alias("to_address"),
-        hex_to_decimal_text(json_string_only(action, "value")).alias("value"),
+        json_string_only(action, "value").alias("value"),
         json_text(action, "input").alias("input"),
         json_text(result, "output").alias("output"),
         json_text(action, "callType").alias("call_type"),
         json_text(e, "type").alias("trace_type"),
         json_text(action, "rewardType").alias("reward_type"),
         json_text(e, "error").alias("error"),
-        hex_to_bigint(json_string_only(action, "gas")).alias("gas"),
-        hex_to_bigint(json_string_only(result, "gasUsed")).alias("gas_used"),
+        json_string_only(action, "gas").alias("gas"),
+        json_string_only(result, "gasUsed").alias("gas_used"),
         F.try_variant_get(e, "$.subtraces", "bigint").alias("subtraces"),
         F.lit("parity").alias("trace_source"),
     )
+    return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
 
 
 TRACE_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "parent_trace_id",

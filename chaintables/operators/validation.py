@@ -19,7 +19,7 @@ from chaintables.operators.bundle import (
 )
 from chaintables.operators.entities import header_ok, logs_ok, receipts_ok, transactions_ok
 from chaintables.operators.rpc_errors import expected_error, payload_summary_json
-from chaintables.operators.traces import flat_traces_ok, nested_call_nodes
+from chaintables.operators.traces import flat_traces_ok, with_call_nodes
 
 # Entities in processing order, and the response each one parses from.
 ENTITY_ORDER = ("block", "transaction", "receipt", "log", "trace")
@@ -30,7 +30,7 @@ ENTITY_METHOD = {"block": BLOCK_METHOD, "transaction": BLOCK_METHOD, "receipt":
 def _validated(bundle: DataFrame) -> DataFrame:
     """Bundle rows with per-entity validity flags and entity row counts."""
     bv, rv, tv = F.col("_bv"), F.col("_rv"), F.col("_tv")
-    nodes = nested_call_nodes(tv)
+    nodes = F.col("_nodes")
     all_logs = F.flatten(F.transform(
         json_list(rv, ""),
         lambda r: F.coalesce(json_list(r, "logs"), F.array().cast("array<variant>"))))
@@ -41,6 +41,7 @@ def _validated(bundle: DataFrame) -> DataFrame:
         parse_variant("receipts_payload").alias("_rv"),
         parse_variant("traces_payload").alias("_tv"))
     nested = F.col("traces_method") == NESTED_TRACE_METHOD
+    parsed = with_call_nodes(parsed, F.when(nested, tv), "_nodes")
     flat = F.col("traces_method") == FLAT_TRACE_METHOD
     return parsed.select(
         "chain_uid", "block_number", "fetched_at", "traces_method",

@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "chaintables",
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     })
     conf.update(extra or {})
