@@ -28,9 +28,7 @@ MAX_CALL_DEPTH = 1024
 # the first stage; later stages only run for blocks whose frontier is not empty.
 EXPANSION_STAGES = (8, 56, 960)
 
-_NODE = ("struct<tx:string,addr:array<bigint>,from_address:string,to_address:string,"
-         "value_hex:string,input:string,output:string,call_type:string,error:string,"
-         "gas_hex:string,gas_used_hex:string,subtraces:bigint>")
+_NODE = "struct<tx:string,addr:array<bigint>,node:variant>"
 _FRONTIER = "struct<tx:string,addr:array<bigint>,node:variant>"
 _ACC = f"struct<levels:array<array<{_NODE}>>,frontier:array<{_FRONTIER}>,bad:boolean>"
 
@@ -57,17 +55,8 @@ def _truthy_call(r: Column) -> Column:
 
 
 def _node_row(f: Column) -> Column:
-    n = f["node"]
-    calls = json_list(n, "calls")
-    return F.struct(
-        f["tx"].alias("tx"), f["addr"].alias("addr"),
-        json_text(n, "from").alias("from_address"), json_text(n, "to").alias("to_address"),
-        json_string_only(n, "value").alias("value_hex"), json_text(n, "input").alias("input"),
-        json_text(n, "output").alias("output"), json_text(n, "type").alias("call_type"),
-        json_text(n, "error").alias("error"), json_string_only(n, "gas").alias("gas_hex"),
-        json_string_only(n, "gasUsed").alias("gas_used_hex"),
-        F.coalesce(F.size(calls), F.lit(0)).cast("bigint").alias("subtraces"),
-    )
+    # Fields are read after the explode, in a compiled projection.
+    return f
 
 
 def _children(f: Column) -> Column:
@@ -136,7 +125,8 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
     rows = (with_call_nodes(parsed, F.col("_tv"), "_nodes", max_depth)
             .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
     n = F.col("_n")
-    addr = n["addr"]
+    addr, node = n["addr"], n["node"]
+    calls = F.try_variant_get(node, "$.calls", "array<variant>")
     raw = rows.select(
         "chain_uid", "block_number",
         n["tx"].alias("transaction_hash"),
@@ -144,17 +134,17 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
         parent_trace_id(n["tx"], addr).alias("parent_trace_id"),
         F.size(addr).cast("bigint").alias("depth"),
         addr.alias("trace_address"),
-        n["from_address"].alias("from_address"),
-        n["to_address"].alias("to_address"),
-        n["value_hex"].alias("value"),
-        n["input"].alias("input"),
-        n["output"].alias("output"),
-        n["call_type"].alias("call_type"),
+        json_text(node, "from").alias("from_address"),
+        json_text(node, "to").alias("to_address"),
+        json_string_only(node, "value").alias("value"),
+        json_text(node, "input").alias("input"),
+        json_text(node, "output").alias("output"),
+        json_text(node, "type").alias("call_type"),
         F.lit("call").alias("trace_type"),
-        n["error"].alias("error"),
-        n["gas_hex"].alias("gas"),
-        n["gas_used_hex"].alias("gas_used"),
-        n["subtraces"].alias("subtraces"),
+        json_text(node, "error").alias("error"),
+        json_string_only(node, "gas").alias("gas"),
+        json_string_only(node, "gasUsed").alias("gas_used"),
+        F.coalesce(F.size(calls), F.lit(0)).cast("bigint").alias("subtraces"),
         F.lit("geth").alias("trace_source"),
     )
     return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
