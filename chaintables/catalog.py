@@ -381,3 +381,85 @@ def sink_roundtrip(spark, base_dir):
                                                "transaction_hash", "topics")
     _, typed = S.sink_roundtrip(rows, S.new_output_dir(spark, "sink_roundtrip"))
     return typed
+
+
+# ---- jobs and streams ----------------------------------------------------------------------
+
+def dlq_build(spark, base_dir):
+    from chaintables.plans.jobs import failure_records
+    failures = V.capture_failures(_t(spark, base_dir, "rpc_landing"))
+    return failure_records(failures, _t(spark, base_dir, "chain_profiles"), _t(spark, base_dir, "ingest_runs"),
+                           DEFAULT_NOW_MS)
+
+
+def _table_counts(spark, written: dict[str, str]) -> DataFrame:
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table"), "rows") for name, path in sorted(written.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def backfill_ingest(spark, base_dir):
+    from chaintables.plans.jobs import backfill_ingest as job
+    written = job(spark, base_dir, S.new_output_dir(spark, "backfill_ingest"), DEFAULT_NOW_MS)
+    return _table_counts(spark, written)
+
+
+def contract_creations(bundle: DataFrame) -> dict[str, DataFrame]:
+    """Example user processor: contract-creating transactions of complete blocks."""
+    tx = E.parse_transactions(bundle)
+    created = tx.where(F.col("to_address").isNull()).select(
+        "chain_uid", "block_number", "hash", F.col("from_address").alias("creator"),
+        F.greatest((F.length("input") - 2) / 2, F.lit(0)).cast("bigint").alias("init_code_bytes"))
+    return {"creations": created}
+
+
+def custom_processor(spark, base_dir):
+    from chaintables.plans.jobs import run_processors
+    out = run_processors(_bundle(spark, base_dir), {"contracts": contract_creations})
+    return out["contracts_creations"]
+
+
+def stream_ingest(spark, base_dir):
+    from chaintables.streaming.ingest import stream_ingest as run
+    df = run(spark, base_dir, S.new_output_dir(spark, "stream_ingest"))
+    return df.select("chain_uid", "block_number", "transaction_index", "hash", "block_hash",
+                     "receipt_status", "receipt_gas_used")
+
+
+def realtime_ingest_stream(spark, base_dir):
+    from chaintables.streaming.ingest import realtime_ingest
+    tables = realtime_ingest(spark, base_dir, S.new_output_dir(spark, "realtime_ingest"))
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
+             for n, df in sorted(tables.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stream_exactly_once(spark, base_dir):
+    from chaintables.streaming.exactly_once import replay_check
+    return replay_check(spark, base_dir, S.new_output_dir(spark, "exactly_once"))
+
+
+def dlq_latest_stream(spark, base_dir):
+    from chaintables.streaming.state import dlq_latest_stream as run
+    return run(spark, base_dir, S.new_output_dir(spark, "dlq_latest_stream"))
+
+
+def topic_counters_stream(spark, base_dir):
+    from chaintables.streaming.state import topic_counters_stream as run
+    return run(spark, base_dir, S.new_output_dir(spark, "topic_counters_stream"))
+
+
+def head_follow_stream(spark, base_dir):
+    from chaintables.streaming.state import head_follow_stream as run
+    return run(spark, base_dir, S.new_output_dir(spark, "head_follow_stream"))
+
+
+def contiguous_cursor_stream(spark, base_dir):
+    from chaintables.streaming.state import contiguous_cursor_stream as run
+    return run(spark, base_dir, S.new_output_dir(spark, "contiguous_cursor_stream"))

@@ -1,0 +1,55 @@
+"""Idempotent micro-batch commits: entity rows and the cursor written per batch id.
+
+Structured Streaming re-runs a micro-batch whose commit did not complete.
+Every output of a batch here is written under its own ``batch_id``
+partition with dynamic partition overwrite, and the cursor of the batch is
+written last, so a re-run batch replaces exactly what it wrote before: no
+duplicate and no lost rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chaintables.operators import validation as V
+from chaintables.sources import read_table
+from chaintables.streaming.ingest import (
+    KEYS, BlockRecompute, current_version, enriched_transactions, read_stream, run_available,
+)
+
+
+def _tables(bundle: DataFrame) -> dict[str, DataFrame]:
+    done = V.complete_bundle(bundle)
+    atomic = V.atomic_blocks(bundle)
+    # Highest complete block per chain seen by this batch: the batch's cursor row.
+    cursor = (atomic.where(F.col("complete")).groupBy("chain_uid")
+              .agg(F.max("block_number").alias("cursor")))
+    return {"transactions": enriched_transactions(done), "cursor": cursor}
+
+
+def _state(spark: SparkSession, out_dir: str) -> DataFrame:
+    tx = current_version(spark, out_dir, "transactions")
+    return tx.agg(F.count(F.lit(1)).alias("rows"),
+                  F.count_distinct("chain_uid", "block_number", "transaction_index").alias("distinct_keys"))
+
+
+def replay_check(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Run the stream, then re-run its last micro-batch as a restart would, and compare.
+
+    Columns: phase ('first_run' / 'after_replay'), rows, distinct_keys, batches.
+    """
+    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, _tables)
+    landing = read_stream(spark, base_dir, "rpc_landing")
+    run_available(landing.select(*KEYS), handler, f"{out_dir}/_checkpoint")
+    first = _state(spark, out_dir).collect()[0]
+    last_batch = spark.read.parquet(f"{out_dir}/block_versions").agg(F.max("batch_id")).first()[0]
+    # Re-deliver the last batch's input, as the engine does after a failed commit.
+    touched = spark.read.parquet(f"{out_dir}/block_versions").where(F.col("batch_id") == last_batch)
+    handler(touched.select(*KEYS), int(last_batch))
+    second = _state(spark, out_dir).collect()[0]
+    batches = spark.read.parquet(f"{out_dir}/block_versions").select("batch_id").distinct().count()
+    return spark.createDataFrame(
+        [("first_run", first["rows"], first["distinct_keys"], batches),
+         ("after_replay", second["rows"], second["distinct_keys"], batches)],
+        "phase string, rows long, distinct_keys long, batches long")
