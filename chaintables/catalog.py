@@ -25,7 +25,7 @@ from chaintables.operators import validation as V
 from chaintables.plans import cursor as C
 from chaintables.plans import heads as H
 from chaintables.plans import runs as P
-from chaintables.session import ensure_settings
+from chaintables.session import ensure_settings, materialize
 from chaintables.sources import read_table
 
 # Default evaluation time of the retry schedule (2026-01-01T00:00:00Z, epoch ms).
@@ -323,7 +323,8 @@ def stuck_blocks(spark, base_dir):
 def _complete_blocks_with_time(spark, base_dir):
     b = _bundle(spark, base_dir)
     done = V.atomic_blocks(b).where(F.col("complete")).select("chain_uid", "block_number")
-    return b.select("chain_uid", "block_number", "fetched_at").join(done, on=["chain_uid", "block_number"])
+    return materialize(b.select("chain_uid", "block_number", "fetched_at")
+                       .join(done, on=["chain_uid", "block_number"]))
 
 
 def realtime_lag(spark, base_dir):
@@ -463,3 +464,12 @@ def head_follow_stream(spark, base_dir):
 def contiguous_cursor_stream(spark, base_dir):
     from chaintables.streaming.state import contiguous_cursor_stream as run
     return run(spark, base_dir, S.new_output_dir(spark, "contiguous_cursor_stream"))
+
+
+def block_coverage_gaps(spark, base_dir):
+    return C.block_coverage_gaps(_t(spark, base_dir, "ingest_runs"), _t(spark, base_dir, "chain_profiles"),
+                                 V.atomic_blocks(_bundle(spark, base_dir)))
+
+
+def latency_ema(spark, base_dir):
+    return M.latency_ema(_t(spark, base_dir, "rpc_landing"))

@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket_window(keys, order, end=0):
+    return Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+
+
+def _carry(summary: DataFrame, keys: list[str], value: str, fn) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select(*keys, "_bk", fn(value).over(earlier).alias("_carry"))
+
+
 def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column,
                out: str, inclusive: bool = True) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows of the same key up to this row.
@@ -22,33 +31,54 @@ def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: str, buc
     order (e.g. the hour of the ordering timestamp). ``inclusive=False``
     excludes the row itself (the max over strictly earlier rows).
     """
-    b = df.withColumn("_bk", bucket)
-    per_bucket = b.groupBy(*keys, "_bk").agg(F.max(value).alias("_bmax"))
-    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bk", F.max("_bmax").over(earlier).alias("_carry"))
-    end = 0 if inclusive else -1
-    within = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    b = b.withColumn("_within", F.max(value).over(within))
+    whole = Window.partitionBy(*keys, "_bk")
+    b = (df.withColumn("_bk", bucket)
+         .withColumn("_within", F.max(value).over(_bucket_window(keys, order, 0 if inclusive else -1)))
+         .withColumn("_bmax", F.max(value).over(whole)))
+    summary = b.select(*keys, "_bk", "_bmax").dropDuplicates([*keys, "_bk"])
+    carry = _carry(summary, keys, "_bmax", F.max)
     return (b.join(carry, on=[*keys, "_bk"], how="left")
             .withColumn(out, F.greatest("_carry", "_within"))
-            .drop("_bk", "_carry", "_within"))
+            .drop("_bk", "_carry", "_within", "_bmax"))
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column,
                    out: str) -> DataFrame:
     """Add ``out`` = ``value`` of the previous row of the same key (null for the first)."""
-    b = df.withColumn("_bk", bucket)
-    order_struct = F.struct(*order)
-    per_bucket = b.groupBy(*keys, "_bk").agg(F.max_by(F.col(value), order_struct).alias("_blast"))
-    earlier = Window.partitionBy(*keys).orderBy("_bk")
-    carry = per_bucket.select(*keys, "_bk", F.lag("_blast").over(earlier).alias("_carry"))
     within = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    b = b.withColumn("_prev", F.lag(value).over(within)).withColumn("_first", F.row_number().over(within) == 1)
+    whole = Window.partitionBy(*keys, "_bk")
+    b = (df.withColumn("_bk", bucket)
+         .withColumn("_prev", F.lag(value).over(within))
+         .withColumn("_first", F.row_number().over(within) == 1)
+         .withColumn("_blast", F.max_by(F.col(value), F.struct(*order)).over(whole)))
+    summary = b.select(*keys, "_bk", "_blast").dropDuplicates([*keys, "_bk"])
+    earlier = Window.partitionBy(*keys).orderBy("_bk")
+    carry = summary.select(*keys, "_bk", F.lag("_blast").over(earlier).alias("_carry"))
     return (b.join(carry, on=[*keys, "_bk"], how="left")
             .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_bk", "_carry", "_prev", "_first"))
+            .drop("_bk", "_carry", "_prev", "_first", "_blast"))
 
 
 def hour_bucket(ts) -> Column:
     x = F.col(ts) if isinstance(ts, str) else ts
     return F.date_trunc("hour", x)
+
+
+def global_position(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                    out: str) -> DataFrame:
+    """Add ``out`` = 1-based position of each row within its key, in ``order``.
+
+    ``row_number`` inside each (key, bucket) plus the number of rows in the
+    key's earlier buckets (a prefix over the small per-bucket table).
+    ``bucket`` must be non-decreasing along ``order``.
+    """
+    within = Window.partitionBy(*keys, "_bk").orderBy(*order)
+    whole = Window.partitionBy(*keys, "_bk")
+    b = (df.withColumn("_bk", bucket)
+         .withColumn("_rn", F.row_number().over(within))
+         .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    summary = b.select(*keys, "_bk", "_n").dropDuplicates([*keys, "_bk"])
+    carry = _carry(summary, keys, "_n", F.sum)
+    return (b.join(carry, on=[*keys, "_bk"], how="left")
+            .withColumn(out, (F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_rn")).cast("bigint"))
+            .drop("_bk", "_carry", "_rn", "_n"))

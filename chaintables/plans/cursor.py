@@ -107,3 +107,28 @@ def resume_start(runs: DataFrame, profiles: DataFrame, current: DataFrame) -> Da
              .otherwise(F.col("_f")))
     return j.select("run_id", "cursor", start.alias("start_block"),
                     F.when(start.isNull(), F.lit("latest")).otherwise(F.lit("number")).alias("start_mode"))
+
+
+# Blocks per bucket when numbering missing blocks of a chain.
+GAP_BUCKET_BLOCKS = 100_000
+
+
+def block_coverage_gaps(runs: DataFrame, profiles: DataFrame, atomic: DataFrame) -> DataFrame:
+    """Maximal ranges of requested blocks without complete landed data, per chain.
+
+    Missing blocks are numbered per chain (``global_position``); consecutive
+    missing blocks share ``block_number - position``, so each range is one
+    group of a plain aggregation.
+    """
+    from chaintables.operators.ordered import global_position
+    from chaintables.session import materialize
+
+    requested = run_blocks(runs, profiles).select("chain_uid", "block_number").distinct()
+    complete = atomic.where(F.col("complete")).select("chain_uid", "block_number")
+    missing = materialize(requested.join(complete, on=["chain_uid", "block_number"], how="left_anti"))
+    numbered = global_position(missing, ["chain_uid"], ["block_number"],
+                               F.floor(F.col("block_number") / GAP_BUCKET_BLOCKS), "_pos")
+    return (numbered.groupBy("chain_uid", (F.col("block_number") - F.col("_pos")).alias("_island"))
+            .agg(F.min("block_number").alias("gap_start"), F.max("block_number").alias("gap_end"))
+            .select("chain_uid", "gap_start", "gap_end",
+                    (F.col("gap_end") - F.col("gap_start") + 1).alias("blocks")))

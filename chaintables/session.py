@@ -53,3 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where an expensive input feeds several branches of a plan (for
+    example a per-bucket summary and the rows it is joined back to), so it is
+    computed once and survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

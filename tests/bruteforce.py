@@ -273,3 +273,28 @@ def flat_traces(rows):
                         _txt(a.get("rewardType")), _txt(e.get("error")), hbig(a.get("gas")),
                         hbig(res.get("gasUsed")), e.get("subtraces"), "parity"))
     return out
+
+
+def latency_ema(rows):
+    """Sequential EMA per method over distinct request ids in (fetched_at, request_id) order."""
+    seen, uniq = set(), []
+    for r in rows:
+        if r["request_id"] not in seen:
+            seen.add(r["request_id"])
+            uniq.append(r)
+    out = []
+    by_method = {}
+    for r in uniq:
+        by_method.setdefault(r["method"], []).append(r)
+    for method, rs in by_method.items():
+        rs.sort(key=lambda r: (r["fetched_at"], r["request_id"]))
+        lat = qw = None
+        for r in rs:
+            if r["latency_ms"] is None and r["queue_wait_ms"] is None:
+                continue
+            if r["latency_ms"] is not None:
+                lat = r["latency_ms"] if lat is None else 0.2 * r["latency_ms"] + 0.8 * lat
+            if r["queue_wait_ms"] is not None:
+                qw = r["queue_wait_ms"] if qw is None else 0.2 * r["queue_wait_ms"] + 0.8 * qw
+            out.append((r["request_id"], method, lat, qw))
+    return out

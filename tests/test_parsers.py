@@ -65,3 +65,33 @@ def test_header_defaults_absent_versus_null(spark):
     r = E.parse_blocks(bundle).first()
     assert r.number == 16 and r.total_difficulty == "0" and r.size is None
     assert r.nonce is None and r.transaction_count == 0 and r.withdrawals == "[]"
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_latency_ema_matches_sequential_fold(spark, request, folder):
+    from chaintables.operators.metrics import latency_ema
+    base = request.getfixturevalue(folder)
+    got = latency_ema(read_table(spark, base, "rpc_landing")).collect()
+    assert_same_bag(got, BF.latency_ema(BF.load(f"{base}/rpc_landing.parquet")), f"ema@{folder}")
+
+
+def test_latency_ema_long_sequence_crosses_chunks(spark):
+    from datetime import datetime, timedelta
+
+    from chaintables.operators import metrics as M
+    # Made-up landed rows: one method, enough rows to cross several chunks.
+    n = 1200
+    old = (M.EMA_CHUNK, M.EMA_WINDOW)
+    M.EMA_CHUNK, M.EMA_WINDOW = 300, 200
+    try:
+        start = datetime(2026, 1, 1)
+        rows = [(f"r{i:05d}", "m", start + timedelta(seconds=i), float((i * 37) % 101),
+                 None if i % 7 == 0 else float(i % 13)) for i in range(n)]
+        df = spark.createDataFrame(rows, "request_id string, method string, fetched_at timestamp, "
+                                         "latency_ms double, queue_wait_ms double")
+        got = M.latency_ema(df).collect()
+    finally:
+        M.EMA_CHUNK, M.EMA_WINDOW = old
+    exp = BF.latency_ema([{"request_id": r[0], "method": r[1], "fetched_at": r[2], "latency_ms": r[3],
+                           "queue_wait_ms": r[4]} for r in rows])
+    assert_same_bag(got, exp, "ema long")
