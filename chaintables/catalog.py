@@ -95,8 +95,11 @@ def parse_traces(spark, base_dir):
 
 
 def event_ids(spark, base_dir):
-    b = _bundle(spark, base_dir)
-    return I.event_ids(E.parse_blocks(b), E.parse_transactions(b), E.parse_logs(b), T.parse_traces(b))
+    blocks = _bundle(spark, base_dir, [B.BLOCK_METHOD])
+    receipts = _bundle(spark, base_dir, [B.RECEIPTS_METHOD])
+    traces = _bundle(spark, base_dir, _TRACE_METHODS)
+    return I.event_ids(E.parse_blocks(blocks), E.parse_transactions(blocks), E.parse_logs(receipts),
+                       T.parse_traces(traces))
 
 
 def event_time(spark, base_dir):
@@ -104,22 +107,25 @@ def event_time(spark, base_dir):
 
 
 def enrich_transactions(spark, base_dir):
-    b = _bundle(spark, base_dir, [B.BLOCK_METHOD, B.RECEIPTS_METHOD])
-    tx = E.parse_transactions(b)
-    rc = E.parse_receipts(b, with_position=True)
+    # One bundle per method: disjoint scans (pruned to separate partitions when the
+    # landing table is partitioned by method) and each payload shuffled once.
+    tx = E.parse_transactions(_bundle(spark, base_dir, [B.BLOCK_METHOD]))
+    rc = E.parse_receipts(_bundle(spark, base_dir, [B.RECEIPTS_METHOD]), with_position=True)
     return J.enrich_transactions(tx, rc).select(*ENRICHED_TX_COLUMNS)
 
 
 def enrich_logs(spark, base_dir):
-    b = _bundle(spark, base_dir, [B.BLOCK_METHOD, B.RECEIPTS_METHOD])
-    return J.enrich_logs(E.parse_logs(b), E.parse_blocks(b)).select(
+    logs = E.parse_logs(_bundle(spark, base_dir, [B.RECEIPTS_METHOD]))
+    blocks = E.parse_blocks(_bundle(spark, base_dir, [B.BLOCK_METHOD]))
+    return J.enrich_logs(logs, blocks).select(
         "chain_uid", "block_number", "log_index", "transaction_hash", "block_hash", "block_timestamp",
         "address", "topics")
 
 
 def enrich_traces(spark, base_dir):
-    b = _bundle(spark, base_dir)
-    return J.enrich_traces(T.parse_traces(b), E.parse_blocks(b)).select(
+    traces = T.parse_traces(_bundle(spark, base_dir, _TRACE_METHODS))
+    blocks = E.parse_blocks(_bundle(spark, base_dir, [B.BLOCK_METHOD]))
+    return J.enrich_traces(traces, blocks).select(
         "chain_uid", "block_number", "trace_id", "block_hash", "block_timestamp", "trace_type", "depth")
 
 

@@ -56,10 +56,12 @@ def dlq_decode(dlq: DataFrame) -> DataFrame:
         _json_or(F.col("context")).alias("context_json"))
 
 
-def current_records(dlq: DataFrame) -> DataFrame:
-    """The latest message of every id (all message columns) plus ``versions`` and
-    ``first_offset`` (offset of the id's first message)."""
-    cols = [c for c in MESSAGE_COLUMNS if c in dlq.columns]
+def current_records(dlq: DataFrame, columns=None) -> DataFrame:
+    """The latest message of every id plus ``versions`` and ``first_offset`` (offset of
+    the id's first message). ``columns`` limits the carried message columns, so the
+    scan reads only those (a struct inside ``max_by`` is not pruned by the optimizer)."""
+    wanted = set(columns) | {"offset", "id"} if columns else set(MESSAGE_COLUMNS)
+    cols = [c for c in MESSAGE_COLUMNS if c in dlq.columns and c in wanted]
     latest = (dlq.groupBy("id")
               .agg(F.max_by(F.struct(*[c for c in cols if c != "id"]), F.col("offset")).alias("_m"),
                    F.count(F.lit(1)).alias("versions"),
@@ -69,7 +71,8 @@ def current_records(dlq: DataFrame) -> DataFrame:
 
 def dlq_latest(dlq: DataFrame) -> DataFrame:
     """Current state per id, with 0 defaults shown as null and the number of messages."""
-    cur = current_records(dlq)
+    cur = current_records(dlq, ["status", "retry_count", "max_retry", "next_retry_at", "block_number",
+                                "entity", "stage", "first_seen_at", "last_attempt_at"])
     return cur.select("id", "offset", "status", "retry_count", "max_retry",
                       zero_as_null("next_retry_at").alias("next_retry_at"),
                       zero_as_null("block_number").alias("block_number"),
@@ -151,7 +154,7 @@ def delay_ms(now_ms) -> Column:
 
 
 def dlq_eligible(dlq: DataFrame, now_ms: int) -> DataFrame:
-    return current_records(dlq).select("id", "status", eligible(now_ms).alias("eligible"),
+    return current_records(dlq, ["status", "retry_count", "max_retry", "next_retry_at"]).select("id", "status", eligible(now_ms).alias("eligible"),
                                        delay_ms(now_ms).alias("delay_ms"))
 
 
@@ -239,7 +242,7 @@ def build_records(failures: DataFrame, now_ms: int, max_retry: int = DEFAULT_MAX
 
 
 def dlq_backlog_report(dlq: DataFrame, now_ms: int) -> DataFrame:
-    cur = current_records(dlq)
+    cur = current_records(dlq, ["entity", "stage", "status", "block_number", "first_seen_at"])
     return (cur.groupBy("entity", "stage", "status")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct(zero_as_null("block_number")).alias("blocks"),
@@ -252,7 +255,8 @@ def replay_candidates(dlq: DataFrame, **filters) -> DataFrame:
     """Current records matching the filters whose block is neither null nor 0."""
     if not filters:
         filters = {"status": "failed"}
-    return (current_records(dlq).where(record_filter(**filters))
+    return (current_records(dlq, ["entity", "status", "stage", "pipeline", "chain", "block_number"])
+            .where(record_filter(**filters))
             .where(F.col("block_number").isNotNull() & (F.col("block_number") != 0)))
 
 
@@ -275,7 +279,7 @@ def replay_records(dlq: DataFrame, max_records: int = 100, **filters) -> DataFra
 def replay_stats(dlq: DataFrame, max_records: int = 100, **filters) -> DataFrame:
     if not filters:
         filters = {"status": "failed"}
-    cur = current_records(dlq)
+    cur = current_records(dlq, ["entity", "status", "stage", "pipeline", "chain", "block_number"])
     match = record_filter(**filters) & F.col("block_number").isNotNull() & (F.col("block_number") != 0)
     counts = cur.agg(F.sum("versions").cast("bigint").alias("scanned"),
                      F.count(F.lit(1)).alias("latest"),

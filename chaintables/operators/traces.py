@@ -28,7 +28,9 @@ MAX_CALL_DEPTH = 1024
 # the first stage; later stages only run for blocks whose frontier is not empty.
 EXPANSION_STAGES = (8, 56, 960)
 
-_NODE = "struct<tx:string,addr:array<bigint>,node:variant>"
+_NODE = ("struct<tx:string,addr:array<bigint>,from_address:string,to_address:string,"
+         "value:string,input:string,output:string,call_type:string,error:string,"
+         "gas:string,gas_used:string,subtraces:bigint>")
 _FRONTIER = "struct<tx:string,addr:array<bigint>,node:variant>"
 _ACC = f"struct<levels:array<array<{_NODE}>>,frontier:array<{_FRONTIER}>,bad:boolean>"
 
@@ -55,8 +57,17 @@ def _truthy_call(r: Column) -> Column:
 
 
 def _node_row(f: Column) -> Column:
-    # Fields are read after the explode, in a compiled projection.
-    return f
+    """The emitted row of a call: scalar fields only, so no subtree travels further."""
+    n = f["node"]
+    return F.struct(
+        f["tx"].alias("tx"), f["addr"].alias("addr"),
+        json_text(n, "from").alias("from_address"), json_text(n, "to").alias("to_address"),
+        json_string_only(n, "value").alias("value"), json_text(n, "input").alias("input"),
+        json_text(n, "output").alias("output"), json_text(n, "type").alias("call_type"),
+        json_text(n, "error").alias("error"), json_string_only(n, "gas").alias("gas"),
+        json_string_only(n, "gasUsed").alias("gas_used"),
+        F.coalesce(F.size(F.try_variant_get(n, "$.calls", "array<variant>")), F.lit(0))
+         .cast("bigint").alias("subtraces"))
 
 
 def _children(f: Column) -> Column:
@@ -78,7 +89,9 @@ def _expand(acc: Column, _step: Column) -> Column:
         F.concat(acc["levels"], F.array(F.transform(frontier, _node_row))).alias("levels"),
         F.flatten(F.transform(frontier, _children)).alias("frontier"),
         (acc["bad"] | F.exists(frontier, _bad_node)).alias("bad"),
-    ).cast(_ACC)
+    )
+    # Same structure as the accumulator (aggregate ignores nullability), so no
+    # cast: a cast here would deep-copy every level on every step.
     return F.when(F.size(frontier) == 0, acc).otherwise(grown)
 
 
@@ -125,8 +138,7 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
     rows = (with_call_nodes(parsed, F.col("_tv"), "_nodes", max_depth)
             .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
     n = F.col("_n")
-    addr, node = n["addr"], n["node"]
-    calls = F.try_variant_get(node, "$.calls", "array<variant>")
+    addr = n["addr"]
     raw = rows.select(
         "chain_uid", "block_number",
         n["tx"].alias("transaction_hash"),
@@ -134,17 +146,9 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
         parent_trace_id(n["tx"], addr).alias("parent_trace_id"),
         F.size(addr).cast("bigint").alias("depth"),
         addr.alias("trace_address"),
-        json_text(node, "from").alias("from_address"),
-        json_text(node, "to").alias("to_address"),
-        json_string_only(node, "value").alias("value"),
-        json_text(node, "input").alias("input"),
-        json_text(node, "output").alias("output"),
-        json_text(node, "type").alias("call_type"),
+        n["from_address"], n["to_address"], n["value"], n["input"], n["output"], n["call_type"],
         F.lit("call").alias("trace_type"),
-        json_text(node, "error").alias("error"),
-        json_string_only(node, "gas").alias("gas"),
-        json_string_only(node, "gasUsed").alias("gas_used"),
-        F.coalesce(F.size(calls), F.lit(0)).cast("bigint").alias("subtraces"),
+        n["error"], n["gas"], n["gas_used"], n["subtraces"],
         F.lit("geth").alias("trace_source"),
     )
     return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
