@@ -146,9 +146,10 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
         parent_trace_id(n["tx"], addr).alias("parent_trace_id"),
         F.size(addr).cast("bigint").alias("depth"),
         addr.alias("trace_address"),
-        n["from_address"], n["to_address"], n["value"], n["input"], n["output"], n["call_type"],
+        *[n[c].alias(c) for c in ("from_address", "to_address", "value", "input", "output",
+                                  "call_type")],
         F.lit("call").alias("trace_type"),
-        n["error"], n["gas"], n["gas_used"], n["subtraces"],
+        *[n[c].alias(c) for c in ("error", "gas", "gas_used", "subtraces")],
         F.lit("geth").alias("trace_source"),
     )
     return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
