@@ -8,7 +8,7 @@ is true, so "absent" and "null" stay distinguishable, which ``from_json`` cannot
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import hex_to_bigint, hex_to_decimal_text
@@ -23,6 +23,20 @@ def parse_variant(text) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def select_parsed(df: DataFrame, keep: list, **texts) -> DataFrame:
+    """Select ``keep`` plus every JSON text of ``texts`` (name -> column) as VARIANT.
+
+    Each payload is parsed once per row. The parse sits in a one-row
+    generator because Catalyst inlines a projected expression into the filters
+    and projections that read it (a filter pushed below a projection takes the
+    aliased expression with it), which would parse a large payload again for
+    every key tested. A generator's output is a plain attribute, so every later
+    read shares the single parse.
+    """
+    parsed = F.struct(*[parse_variant(t).alias(name) for name, t in texts.items()])
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
 def field(v: Column, key: str) -> Column:
     """The value under ``key`` as a variant (SQL NULL when absent)."""
     return F.try_variant_get(v, _path(key), "variant")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, is_json_null, json_list, json_string_only, json_text, parse_variant,
+    field, has_key, is_json_null, json_list, json_string_only, json_text, select_parsed,
 )
 
 BLOCK_REQUIRED = ("number", "hash", "parentHash")
@@ -97,7 +97,7 @@ BLOCK_COLUMNS = ["chain_uid", "number", "hash", "parent_hash", "miner", "nonce",
 def parse_blocks(bundle: DataFrame) -> DataFrame:
     """One typed header row per block whose payload holds number, hash and parentHash."""
     bv = F.col("_bv")
-    raw = (bundle.select("chain_uid", "block_payload", parse_variant("block_payload").alias("_bv"))
+    raw = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
            .where(header_ok(bv))
            .select("chain_uid", *header_columns(bv, F.col("block_payload"))))
     return decode_hex_columns(raw, HEADER_BIGINT, HEADER_DECIMAL)
@@ -118,7 +118,7 @@ TX_DECIMAL = ("value", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas
 def parse_transactions(bundle: DataFrame) -> DataFrame:
     """One row per full transaction object; ``transaction_index`` is the array position."""
     bv = F.col("_bv")
-    blocks = (bundle.select("chain_uid", parse_variant("block_payload").alias("_bv"))
+    blocks = (select_parsed(bundle, ["chain_uid"], _bv="block_payload")
               .where(header_ok(bv) & has_key(bv, "transactions") & transactions_ok(bv))
               .select("chain_uid",
                       _hex(bv, "number").alias("block_number"),
@@ -210,7 +210,7 @@ def parse_receipts(bundle: DataFrame, with_position: bool = False) -> DataFrame:
     the later of two receipts with one hash win in enrichment.
     """
     rv = F.col("_rv")
-    exploded = (bundle.select("chain_uid", parse_variant("receipts_payload").alias("_rv"))
+    exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
                 .where(receipts_ok(rv))
                 .select("chain_uid", F.posexplode(json_list(rv, "")).alias("_pos", "_r")))
     cols = ["chain_uid", *receipt_columns(F.col("_r"))]
@@ -229,7 +229,7 @@ def parse_logs(bundle: DataFrame) -> DataFrame:
     all_logs = F.flatten(F.transform(
         json_list(rv, ""),
         lambda r: F.coalesce(json_list(r, "logs"), F.array().cast("array<variant>"))))
-    exploded = (bundle.select("chain_uid", parse_variant("receipts_payload").alias("_rv"))
+    exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
                 .where(logs_ok(rv))
                 .select("chain_uid", F.explode(all_logs).alias("_l")))
     lg = F.col("_l")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import hex_to_bigint, hex_to_decimal_text
-from chaintables.functions.jsonv import json_string_only, parse_variant
+from chaintables.functions.jsonv import json_string_only, select_parsed
 from chaintables.operators.entities import header_ok
 from chaintables.operators.identity import transaction_id
 from chaintables.session import checkpoint_dir
@@ -40,7 +40,7 @@ def normalize_entity(bundle: DataFrame) -> DataFrame:
     received), total_difficulty and base_fee_per_gas (decimal text).
     """
     bv = F.col("_bv")
-    parsed = (bundle.select("chain_uid", "block_payload", parse_variant("block_payload").alias("_bv"))
+    parsed = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
               .where(header_ok(bv)))
     nonce_text = json_string_only(bv, "nonce")
     overflow = hex_to_decimal_text(nonce_text).isNotNull() & hex_to_bigint(nonce_text).isNull()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, is_json_null, json_list, json_string_only, json_text, parse_variant,
+    field, has_key, is_json_null, json_list, json_string_only, json_text, select_parsed,
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
@@ -133,8 +133,8 @@ NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "
 
 def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
     """One row per call node of every nested call tree, at any depth."""
-    parsed = (bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD)
-              .select("chain_uid", "block_number", parse_variant("traces_payload").alias("_tv")))
+    parsed = select_parsed(bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD),
+                           ["chain_uid", "block_number"], _tv="traces_payload")
     rows = (with_call_nodes(parsed, F.col("_tv"), "_nodes", max_depth)
             .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
     n = F.col("_n")
@@ -171,8 +171,8 @@ FLAT_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "pa
 def parse_traces_flat(bundle: DataFrame) -> DataFrame:
     """One row per element of a flat trace array; ids and parents from traceAddress."""
     tv = F.col("_tv")
-    rows = (bundle.where(F.col("traces_method") == FLAT_TRACE_METHOD)
-            .select("chain_uid", "block_number", parse_variant("traces_payload").alias("_tv"))
+    rows = (select_parsed(bundle.where(F.col("traces_method") == FLAT_TRACE_METHOD),
+                          ["chain_uid", "block_number"], _tv="traces_payload")
             .where(flat_traces_ok(tv))
             .select("chain_uid", "block_number", F.explode(json_list(tv, "")).alias("_e")))
     e = F.col("_e")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintables.functions.jsonv import has_key, json_list, parse_variant
+from chaintables.functions.jsonv import has_key, json_list, select_parsed
 from chaintables.operators.bundle import (
     ALL_METHODS, BLOCK_METHOD, FLAT_TRACE_METHOD, NESTED_TRACE_METHOD, RECEIPTS_METHOD,
 )
@@ -34,12 +34,10 @@ def _validated(bundle: DataFrame) -> DataFrame:
     all_logs = F.flatten(F.transform(
         json_list(rv, ""),
         lambda r: F.coalesce(json_list(r, "logs"), F.array().cast("array<variant>"))))
-    parsed = bundle.select(
-        "chain_uid", "block_number", "traces_method", "fetched_at",
-        "block_payload", "receipts_payload", "traces_payload",
-        parse_variant("block_payload").alias("_bv"),
-        parse_variant("receipts_payload").alias("_rv"),
-        parse_variant("traces_payload").alias("_tv"))
+    parsed = select_parsed(
+        bundle, ["chain_uid", "block_number", "traces_method", "fetched_at",
+                 "block_payload", "receipts_payload", "traces_payload"],
+        _bv="block_payload", _rv="receipts_payload", _tv="traces_payload")
     nested = F.col("traces_method") == NESTED_TRACE_METHOD
     parsed = with_call_nodes(parsed, F.when(nested, tv), "_nodes")
     flat = F.col("traces_method") == FLAT_TRACE_METHOD
