@@ -2,7 +2,8 @@
 
 A micro-batch of landed rows only says *which blocks changed*. For those
 blocks the job re-reads every landed response from the landing table (a
-semi-join on the changed keys, which are bounded by the trigger size), runs
+height-range filter per chain, which the Parquet scan uses to skip files and
+row groups, then a semi-join on the changed keys), runs
 the same bundle/validate/parse/enrich operators as the batch job, and writes
 the results as a new *version* of those blocks:
 
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintables.operators import bundle as B
@@ -84,6 +85,21 @@ def entity_tables(bundle: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def touched_span(touched: DataFrame) -> Column:
+    """Filter: for each chain in ``touched``, block_number within its min..max.
+
+    ``touched`` holds (chain_uid, block_number) keys; its per-chain summary has
+    one row per chain, so it is small enough to bring to the driver.
+    """
+    spans = touched.groupBy("chain_uid").agg(F.min("block_number").alias("lo"),
+                                             F.max("block_number").alias("hi")).collect()
+    cond = F.lit(False)
+    for r in spans:
+        cond = cond | ((F.col("chain_uid") == r["chain_uid"])
+                       & F.col("block_number").between(r["lo"], r["hi"]))
+    return cond
+
+
 class BlockRecompute:
     """foreachBatch handler: recompute the blocks a micro-batch touched and write versions.
 
@@ -101,8 +117,13 @@ class BlockRecompute:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*KEYS).distinct()
-        # The touched keys of one micro-batch are bounded by the trigger size.
-        landed = self.landing_reader().join(F.broadcast(touched), on=KEYS, how="left_semi")
+        # The height span each chain touched (one row per chain) becomes a
+        # literal range filter, which reaches the Parquet scan: files and row
+        # groups outside the span are skipped instead of read on every batch.
+        landed = self.landing_reader().where(touched_span(touched))
+        # The touched keys grow with the trigger size, so the join strategy is
+        # left to the runtime's measured size (broadcast only when small).
+        landed = landed.join(touched, on=KEYS, how="left_semi")
         bundle = B.raw_bundle(landed).persist()
         try:
             for name, df in self.tables(bundle).items():
