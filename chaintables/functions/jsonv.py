@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintables.functions.hexnum import hex_to_bigint, hex_to_decimal_text
 
 
 def _path(key: str) -> str:
@@ -68,16 +67,6 @@ def json_string_only(v: Column, key: str) -> Column:
     return F.when(is_json_string(f), F.try_variant_get(f, "$", "string"))
 
 
-def hex_bigint(v: Column, key: str) -> Column:
-    """Hex quantity under ``key`` as bigint (non-string JSON and overflow give null)."""
-    return hex_to_bigint(json_string_only(v, key))
-
-
-def hex_decimal(v: Column, key: str) -> Column:
-    """Hex quantity under ``key`` as exact decimal text (non-string JSON gives null)."""
-    return hex_to_decimal_text(json_string_only(v, key))
-
-
 def json_list(v: Column, key: str, element: str = "variant") -> Column:
     """The array under ``key`` typed as ``array<element>``; null when absent or not an array."""
     return F.try_variant_get(v, _path(key), f"array<{element}>")

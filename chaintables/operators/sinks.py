@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintables.functions.hexnum import hex_to_bigint, hex_to_decimal_text
-from chaintables.functions.jsonv import json_string_only, select_parsed
+from chaintables.functions.hexnum import decode_hex_columns
+from chaintables.functions.jsonv import has_key, json_string_only, select_parsed
 from chaintables.operators.entities import header_ok
 from chaintables.operators.identity import transaction_id
 from chaintables.session import checkpoint_dir
@@ -42,17 +42,21 @@ def normalize_entity(bundle: DataFrame) -> DataFrame:
     bv = F.col("_bv")
     parsed = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
               .where(header_ok(bv)))
-    nonce_text = json_string_only(bv, "nonce")
-    overflow = hex_to_decimal_text(nonce_text).isNotNull() & hex_to_bigint(nonce_text).isNull()
-    total = F.when(F.try_variant_get(bv, "$.totalDifficulty", "variant").isNull(), F.lit("0")) \
-        .otherwise(hex_to_decimal_text(json_string_only(bv, "totalDifficulty")))
-    return parsed.select(
+    nonce = json_string_only(bv, "nonce")
+    texts = parsed.select(
         "chain_uid",
-        hex_to_bigint(json_string_only(bv, "number")).alias("number"),
-        (~overflow).alias("nonce_ok"),
+        json_string_only(bv, "number").alias("number"),
+        nonce.alias("_nonce_big"), nonce.alias("_nonce_dec"),
         F.coalesce(F.get_json_object("block_payload", "$.withdrawals"), F.lit("[]")).alias("withdrawals"),
-        total.alias("total_difficulty"),
-        hex_to_decimal_text(json_string_only(bv, "baseFeePerGas")).alias("base_fee_per_gas"))
+        # An absent key counts as zero; an explicit JSON null stays null.
+        F.when(~has_key(bv, "totalDifficulty"), F.lit("0x0"))
+         .otherwise(json_string_only(bv, "totalDifficulty")).alias("total_difficulty"),
+        json_string_only(bv, "baseFeePerGas").alias("base_fee_per_gas"))
+    values = decode_hex_columns(texts, ("number", "_nonce_big"),
+                                ("_nonce_dec", "total_difficulty", "base_fee_per_gas"))
+    overflow = F.col("_nonce_dec").isNotNull() & F.col("_nonce_big").isNull()
+    return values.select("chain_uid", "number", (~overflow).alias("nonce_ok"), "withdrawals",
+                         "total_difficulty", "base_fee_per_gas")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

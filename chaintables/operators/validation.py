@@ -63,9 +63,27 @@ def _complete(v: DataFrame) -> Column:
             & F.col("receipt_ok") & F.col("log_ok") & F.col("trace_ok"))
 
 
+BUNDLE_COLUMNS = ["chain_uid", "block_number", "block_payload", "receipts_payload",
+                  "traces_payload", "traces_method", "fetched_at"]
+
+
+def validate(bundle: DataFrame) -> DataFrame:
+    """The bundle with per-entity validity flags and entity row counts.
+
+    A job that needs several views of validity (complete blocks, block counts,
+    failure records) validates once, cuts lineage on this result, and passes
+    it to ``atomic_from``, ``complete_from`` and ``capture_failures``.
+    """
+    return _validated(bundle)
+
+
 def atomic_blocks(bundle: DataFrame) -> DataFrame:
     """One row per bundled block: complete flag and entity row counts (0 when incomplete)."""
-    v = _validated(bundle)
+    return atomic_from(_validated(bundle))
+
+
+def atomic_from(v: DataFrame) -> DataFrame:
+    """``atomic_blocks`` of an already validated bundle (see ``validate``)."""
     complete = _complete(v)
     return v.select(
         "chain_uid", "block_number", complete.alias("complete"),
@@ -77,8 +95,12 @@ def atomic_blocks(bundle: DataFrame) -> DataFrame:
 
 def complete_bundle(bundle: DataFrame) -> DataFrame:
     """Bundle rows of complete blocks only: the input of published entity tables."""
-    v = _validated(bundle)
-    return v.where(_complete(v)).select(*bundle.columns)
+    return complete_from(_validated(bundle))
+
+
+def complete_from(v: DataFrame) -> DataFrame:
+    """``complete_bundle`` of an already validated bundle (see ``validate``)."""
+    return v.where(_complete(v)).select(*BUNDLE_COLUMNS)
 
 
 def _latest_failure(landing: DataFrame) -> DataFrame:
@@ -97,7 +119,8 @@ def _latest_failure(landing: DataFrame) -> DataFrame:
                           order).alias("failure")))
 
 
-def capture_failures(landing: DataFrame, entities=ENTITY_ORDER) -> DataFrame:
+def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
+                     validated: DataFrame | None = None) -> DataFrame:
     """Failure records of every landed block, in processing order of its entities.
 
     An RPC failure (no successful current response for a needed method)
@@ -105,7 +128,8 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER) -> DataFrame:
     and processing of the block stops there; parse failures yield one record
     per failing entity with stage 'processor'. Columns: chain_uid,
     block_number, entity, stage, error_type, error_message, payload (summary
-    JSON), context (JSON), request_id.
+    JSON), context (JSON), request_id. ``validated`` is the ``validate`` result
+    of the same landing rows' bundle, when the caller already has it.
     """
     from chaintables.operators.bundle import raw_bundle
 
@@ -137,7 +161,7 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER) -> DataFrame:
         F.col("_f.failure.request_id").alias("request_id"),
         F.col("rpc_ord"))
 
-    v = _validated(raw_bundle(landing))
+    v = validated if validated is not None else _validated(raw_bundle(landing))
     checks = []
     for i, e in enumerate(wanted):
         text = {"block": "block_payload", "transaction": "block_payload",

@@ -23,7 +23,8 @@ from chaintables.plans import cursor as C
 from chaintables.plans import runs as P
 from chaintables.session import checkpoint_dir
 from chaintables.sources import read_table
-from chaintables.streaming.ingest import entity_tables
+from chaintables.operators import entities as E
+from chaintables.streaming.ingest import entity_tables, tables_of_complete
 
 # A user processor maps the bundle of complete blocks to extra entity tables.
 Processor = Callable[[DataFrame], dict[str, DataFrame]]
@@ -64,19 +65,30 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     P.require_known_chains(P.chain_profile_lookup(runs, profiles).join(
         P.qualifying_backfills(runs).select("run_id"), on="run_id"))
     landing = planned_landing(read_table(spark, base_dir, "rpc_landing"), runs, profiles)
-    bundle = B.raw_bundle(landing).checkpoint()
+    # Validated once and checkpointed: entity tables, failure records and
+    # cursors all read this snapshot, and the call-tree check runs once.
+    checked = V.validate(B.raw_bundle(landing)).checkpoint()
+    done = V.complete_from(checked)
     written = {}
-    tables = entity_tables(bundle)
-    tables.update(run_processors(bundle, processors or {}))
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> None:
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").partitionBy("chain_uid").parquet(path)
         written[name] = path
-    failures = V.capture_failures(landing)
+
+    # Headers are parsed once; logs and traces take block context from the
+    # written table.
+    write("blocks", E.parse_blocks(done))
+    tables = tables_of_complete(done, spark.read.parquet(written["blocks"]))
+    del tables["blocks"]
+    tables.update(run_processors(done, processors or {}, complete=True))
+    for name, df in tables.items():
+        write(name, df)
+    failures = V.capture_failures(landing, validated=checked)
     dlq_path = f"{out_dir}/dlq"
     failure_records(failures, profiles, runs, now_ms).write.mode("append").parquet(dlq_path)
     written["dlq"] = dlq_path
-    atomic = V.atomic_blocks(bundle)
+    atomic = V.atomic_from(checked)
     rows = C.checkpoint_row(runs, profiles, atomic, now_ms)
     current = C.checkpoint_load(read_table(spark, base_dir, "cursor_log"))
     cursor_path = f"{out_dir}/cursor"
@@ -85,9 +97,11 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     return written
 
 
-def run_processors(bundle: DataFrame, processors: dict[str, Processor]) -> dict[str, DataFrame]:
-    """Apply user processors to the complete blocks of a bundle."""
-    done = V.complete_bundle(bundle)
+def run_processors(bundle: DataFrame, processors: dict[str, Processor],
+                   complete: bool = False) -> dict[str, DataFrame]:
+    """Apply user processors to the complete blocks of a bundle
+    (``complete=True`` when ``bundle`` holds complete blocks only)."""
+    done = bundle if complete else V.complete_bundle(bundle)
     out = {}
     for name, fn in processors.items():
         out.update({f"{name}_{k}": v for k, v in fn(done).items()})

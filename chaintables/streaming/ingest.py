@@ -76,12 +76,22 @@ def enriched_transactions(bundle: DataFrame) -> DataFrame:
 
 def entity_tables(bundle: DataFrame) -> dict[str, DataFrame]:
     """Published entity tables of the complete blocks of a bundle."""
-    done = V.complete_bundle(bundle)
+    return tables_of_complete(V.complete_bundle(bundle))
+
+
+def tables_of_complete(done: DataFrame, blocks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Entity tables of a bundle of complete blocks.
+
+    ``blocks`` is the parsed block table when the caller has already written
+    it; logs and traces then take their block context from it instead of
+    parsing every header again.
+    """
+    blocks = E.parse_blocks(done) if blocks is None else blocks
     return {
-        "blocks": E.parse_blocks(done),
+        "blocks": blocks,
         "transactions": enriched_transactions(done),
-        "logs": J.enrich_logs(E.parse_logs(done), E.parse_blocks(done)),
-        "traces": J.enrich_traces(T.parse_traces(done, full=True), E.parse_blocks(done)),
+        "logs": J.enrich_logs(E.parse_logs(done), blocks),
+        "traces": J.enrich_traces(T.parse_traces(done, full=True), blocks),
     }
 
 
