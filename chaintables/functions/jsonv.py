@@ -67,6 +67,35 @@ def json_string_only(v: Column, key: str) -> Column:
     return F.when(is_json_string(f), F.try_variant_get(f, "$", "string"))
 
 
+# The same access rules as SQL expression text over a variant reference ``v``
+# (a column or lambda variable name), for expressions built in one piece.
+
+def sql_field(v: str, key: str) -> str:
+    return f"try_variant_get({v}, '{_path(key)}', 'variant')"
+
+
+def sql_has_key(v: str, key: str) -> str:
+    return f"({sql_field(v, key)} IS NOT NULL)"
+
+
+def sql_is_json_null(v: str, key: str) -> str:
+    f = sql_field(v, key)
+    return f"({f} IS NOT NULL AND is_variant_null({f}))"
+
+
+def sql_text(v: str, key: str) -> str:
+    return f"try_variant_get({v}, '{_path(key)}', 'string')"
+
+
+def sql_string_only(v: str, key: str) -> str:
+    f = sql_field(v, key)
+    return f"CASE WHEN schema_of_variant({f}) = 'STRING' THEN try_variant_get({f}, '$', 'string') END"
+
+
+def sql_list(v: str, key: str, element: str = "variant") -> str:
+    return f"try_variant_get({v}, '{_path(key)}', 'array<{element}>')"
+
+
 def json_list(v: Column, key: str, element: str = "variant") -> Column:
     """The array under ``key`` typed as ``array<element>``; null when absent or not an array."""
     return F.try_variant_get(v, _path(key), f"array<{element}>")

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, is_json_null, json_list, json_string_only, json_text, select_parsed,
+    field, is_json_null, json_list, json_string_only, json_text, select_parsed, sql_field,
+    sql_has_key, sql_is_json_null, sql_list, sql_string_only, sql_text,
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
@@ -47,82 +48,82 @@ def parent_trace_id(tx: Column, addr: Column) -> Column:
                   trace_id(tx, F.slice(addr, 1, F.greatest(F.size(addr) - 1, F.lit(0)))))
 
 
-def _truthy_call(r: Column) -> Column:
-    """A call result that is neither absent, JSON null nor an empty object."""
-    keys = ("type", "from", "to", "calls", "input", "output", "gas", "gasUsed", "value", "error")
-    any_key = F.lit(False)
-    for k in keys:
-        any_key = any_key | has_key(r, k)
-    return r.isNotNull() & ~F.is_variant_null(r) & any_key
-
-
-def _node_row(f: Column) -> Column:
-    """The emitted row of a call: scalar fields only, so no subtree travels further."""
-    n = f["node"]
-    return F.struct(
-        f["tx"].alias("tx"), f["addr"].alias("addr"),
-        json_text(n, "from").alias("from_address"), json_text(n, "to").alias("to_address"),
-        json_string_only(n, "value").alias("value"), json_text(n, "input").alias("input"),
-        json_text(n, "output").alias("output"), json_text(n, "type").alias("call_type"),
-        json_text(n, "error").alias("error"), json_string_only(n, "gas").alias("gas"),
-        json_string_only(n, "gasUsed").alias("gas_used"),
-        F.coalesce(F.size(F.try_variant_get(n, "$.calls", "array<variant>")), F.lit(0))
-         .cast("bigint").alias("subtraces"))
-
-
-def _children(f: Column) -> Column:
-    calls = F.coalesce(json_list(f["node"], "calls"), F.array().cast("array<variant>"))
-    return F.transform(calls, lambda c, i: F.struct(
-        f["tx"].alias("tx"),
-        F.concat(f["addr"], F.array(i.cast("bigint"))).alias("addr"),
-        c.alias("node")))
-
-
-def _bad_node(f: Column) -> Column:
-    n = f["node"]
-    return F.is_variant_null(n) | is_json_null(n, "calls")
-
-
-def _expand(acc: Column, _step: Column) -> Column:
-    frontier = acc["frontier"]
-    grown = F.struct(
-        F.concat(acc["levels"], F.array(F.transform(frontier, _node_row))).alias("levels"),
-        F.flatten(F.transform(frontier, _children)).alias("frontier"),
-        (acc["bad"] | F.exists(frontier, _bad_node)).alias("bad"),
-    )
-    # Same structure as the accumulator (aggregate ignores nullability), so no
-    # cast: a cast here would deep-copy every level on every step.
-    return F.when(F.size(frontier) == 0, acc).otherwise(grown)
+_CALL_KEYS = ("type", "from", "to", "calls", "input", "output", "gas", "gasUsed", "value", "error")
+
+
+def _truthy_call(r: str) -> str:
+    """SQL: a call result that is neither absent, JSON null nor an empty object."""
+    any_key = " OR ".join(sql_has_key(r, k) for k in _CALL_KEYS)
+    return f"({r} IS NOT NULL AND NOT is_variant_null({r}) AND ({any_key}))"
+
+
+def _node_row(f: str) -> str:
+    """SQL: the emitted row of a call: scalar fields only, so no subtree travels further."""
+    n = f"{f}.node"
+    calls = sql_list(n, "calls")
+    return (f"named_struct('tx', {f}.tx, 'addr', {f}.addr, "
+            f"'from_address', {sql_text(n, 'from')}, 'to_address', {sql_text(n, 'to')}, "
+            f"'value', {sql_string_only(n, 'value')}, 'input', {sql_text(n, 'input')}, "
+            f"'output', {sql_text(n, 'output')}, 'call_type', {sql_text(n, 'type')}, "
+            f"'error', {sql_text(n, 'error')}, 'gas', {sql_string_only(n, 'gas')}, "
+            f"'gas_used', {sql_string_only(n, 'gasUsed')}, "
+            f"'subtraces', CAST(coalesce(size({calls}), 0) AS BIGINT))")
+
+
+def _children(f: str) -> str:
+    """SQL: the frontier entries of a call's subcalls, with their tree addresses."""
+    calls = f"coalesce({sql_list(f + '.node', 'calls')}, CAST(array() AS ARRAY<VARIANT>))"
+    return (f"transform({calls}, (tc_c, tc_i) -> named_struct('tx', {f}.tx, "
+            f"'addr', concat({f}.addr, array(CAST(tc_i AS BIGINT))), 'node', tc_c))")
 
 
-def with_call_nodes(df: DataFrame, tv: Column, out: str = "_nodes",
+def _bad_node(f: str) -> str:
+    return f"(is_variant_null({f}.node) OR {sql_is_json_null(f + '.node', 'calls')})"
+
+
+def _expand(acc: str) -> str:
+    """SQL: one breadth-first step; a finished accumulator is returned unchanged.
+
+    The grown value has the accumulator's structure (aggregate ignores
+    nullability), so no cast: a cast would deep-copy every level on every step.
+    """
+    fr = f"{acc}.frontier"
+    grown = (f"named_struct('levels', concat({acc}.levels, array(transform({fr}, tc_f -> "
+             f"{_node_row('tc_f')}))), "
+             f"'frontier', flatten(transform({fr}, tc_f -> {_children('tc_f')})), "
+             f"'bad', {acc}.bad OR exists({fr}, tc_f -> {_bad_node('tc_f')}))")
+    return f"CASE WHEN size({fr}) = 0 THEN {acc} ELSE {grown} END"
+
+
+def with_call_nodes(df: DataFrame, tv: str, out: str = "_nodes",
                     max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
-    """Add ``out``: all call nodes of the parsed call-tracer array ``tv``, or null
-    when the block is invalid (a null entry, ``calls`` explicitly null, or deeper
-    than ``max_depth``). Each stage is its own projection, so it runs once per row
-    and only for rows whose frontier is not yet empty."""
-    entries = json_list(tv, "")
-    roots = F.transform(
-        F.filter(entries, lambda e: _truthy_call(field(e, "result"))),
-        lambda e: F.struct(
-            F.coalesce(F.nullif(json_text(e, "txHash"), F.lit("")),
-                       json_text(e, "transactionHash")).alias("tx"),
-            F.array().cast("array<bigint>").alias("addr"),
-            field(e, "result").alias("node")))
-    zero = F.struct(F.array().cast(f"array<array<{_NODE}>>").alias("levels"),
-                    roots.alias("frontier"),
-                    F.exists(entries, lambda e: F.is_variant_null(e)).alias("bad")).cast(_ACC)
-    df = df.withColumn("_entries_ok", entries.isNotNull()).withColumn("_acc", zero)
-    acc, budget = F.col("_acc"), max_depth
+    """Add ``out``: all call nodes of the parsed call-tracer array ``tv`` (SQL text
+    of a variant), or null when the block is invalid (a null entry, ``calls``
+    explicitly null, or deeper than ``max_depth``). Each stage is its own
+    projection, so it runs once per row and only for rows whose frontier is not
+    yet empty. The expansion is written as one SQL expression per stage."""
+    entries = sql_list(f"({tv})", "")
+    result = sql_field("tc_e", "result")
+    tx = (f"coalesce(nullif({sql_text('tc_e', 'txHash')}, ''), "
+          f"{sql_text('tc_e', 'transactionHash')})")
+    roots = (f"transform(filter({entries}, tc_e -> {_truthy_call(result)}), tc_e -> "
+             f"named_struct('tx', {tx}, 'addr', CAST(array() AS ARRAY<BIGINT>), 'node', {result}))")
+    zero = (f"CAST(named_struct('levels', CAST(array() AS ARRAY<ARRAY<{_NODE}>>), "
+            f"'frontier', {roots}, 'bad', exists({entries}, tc_e -> is_variant_null(tc_e))) "
+            f"AS {_ACC})")
+    df = (df.withColumn("_entries_ok", F.expr(f"{entries} IS NOT NULL"))
+            .withColumn("_acc", F.expr(zero)))
+    budget = max_depth
     for levels in EXPANSION_STAGES:
         levels = min(levels, budget)
         if levels <= 0:
             break
         budget -= levels
-        stage = F.aggregate(F.sequence(F.lit(1), F.lit(levels)), acc, _expand)
-        df = df.withColumn("_acc", F.when(F.size(acc["frontier"]) == 0, acc).otherwise(stage))
-    ok = F.col("_entries_ok") & ~acc["bad"] & (F.size(acc["frontier"]) == 0)
-    return df.withColumn(out, F.when(ok, F.flatten(acc["levels"]))).drop("_acc", "_entries_ok")
+        stage = f"aggregate(sequence(1, {levels}), _acc, (tc_acc, tc_step) -> {_expand('tc_acc')})"
+        df = df.withColumn("_acc", F.expr(f"CASE WHEN size(_acc.frontier) = 0 THEN _acc ELSE {stage} END"))
+    ok = "_entries_ok AND NOT _acc.bad AND size(_acc.frontier) = 0"
+    return (df.withColumn(out, F.expr(f"CASE WHEN {ok} THEN flatten(_acc.levels) END"))
+            .drop("_acc", "_entries_ok"))
 
 
 NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "parent_trace_id",
@@ -135,7 +136,7 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
     """One row per call node of every nested call tree, at any depth."""
     parsed = select_parsed(bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD),
                            ["chain_uid", "block_number"], _tv="traces_payload")
-    rows = (with_call_nodes(parsed, F.col("_tv"), "_nodes", max_depth)
+    rows = (with_call_nodes(parsed, "_tv", "_nodes", max_depth)
             .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
     n = F.col("_n")
     addr = n["addr"]

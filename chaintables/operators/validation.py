@@ -39,7 +39,8 @@ def _validated(bundle: DataFrame) -> DataFrame:
                  "block_payload", "receipts_payload", "traces_payload"],
         _bv="block_payload", _rv="receipts_payload", _tv="traces_payload")
     nested = F.col("traces_method") == NESTED_TRACE_METHOD
-    parsed = with_call_nodes(parsed, F.when(nested, tv), "_nodes")
+    parsed = with_call_nodes(parsed, f"CASE WHEN traces_method = '{NESTED_TRACE_METHOD}' THEN _tv END",
+                             "_nodes")
     flat = F.col("traces_method") == FLAT_TRACE_METHOD
     return parsed.select(
         "chain_uid", "block_number", "fetched_at", "traces_method",
