@@ -136,8 +136,12 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
     """One row per call node of every nested call tree, at any depth."""
     parsed = select_parsed(bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD),
                            ["chain_uid", "block_number"], _tv="traces_payload")
+    # explode_outer plus a filter on its output: a plain explode lets Catalyst
+    # infer "nodes not empty" and push it below the expansion, which would
+    # then be evaluated twice per block.
     rows = (with_call_nodes(parsed, "_tv", "_nodes", max_depth)
-            .select("chain_uid", "block_number", F.explode("_nodes").alias("_n")))
+            .select("chain_uid", "block_number", F.explode_outer("_nodes").alias("_n"))
+            .where(F.col("_n").isNotNull()))
     n = F.col("_n")
     addr = n["addr"]
     raw = rows.select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintables.functions.jsonv import has_key, json_list, select_parsed
+from chaintables.functions.settle import settle
 from chaintables.operators.bundle import (
     ALL_METHODS, BLOCK_METHOD, FLAT_TRACE_METHOD, NESTED_TRACE_METHOD, RECEIPTS_METHOD,
 )
@@ -42,7 +43,7 @@ def _validated(bundle: DataFrame) -> DataFrame:
     parsed = with_call_nodes(parsed, f"CASE WHEN traces_method = '{NESTED_TRACE_METHOD}' THEN _tv END",
                              "_nodes")
     flat = F.col("traces_method") == FLAT_TRACE_METHOD
-    return parsed.select(
+    return settle(parsed.select(
         "chain_uid", "block_number", "fetched_at", "traces_method",
         "block_payload", "receipts_payload", "traces_payload",
         F.coalesce(header_ok(bv), F.lit(False)).alias("block_ok"),
@@ -55,7 +56,7 @@ def _validated(bundle: DataFrame) -> DataFrame:
         F.coalesce(F.size(all_logs), F.lit(0)).cast("bigint").alias("_nlogs"),
         F.coalesce(F.when(nested, F.size(nodes)).when(flat, F.size(json_list(tv, ""))),
                    F.lit(0)).cast("bigint").alias("_ntraces"),
-    )
+    ))
 
 
 def _complete(v: DataFrame) -> Column:
