@@ -342,16 +342,23 @@ def e2e_latency(spark, base_dir):
     return M.e2e_latency(_t(spark, base_dir, "delivery_log"))
 
 
+def _checked(spark, base_dir) -> DataFrame:
+    """The validated bundle, cut to the checkpoint folder: queries that parse several
+    entities from complete blocks validate (and expand call trees) once."""
+    return materialize(V.validate(_bundle(spark, base_dir)))
+
+
 def chain_daily_activity(spark, base_dir):
-    b = V.complete_bundle(_bundle(spark, base_dir))
+    checked = _checked(spark, base_dir)
+    b = V.complete_from(checked)
     enriched = J.enrich_transactions(E.parse_transactions(b), E.parse_receipts(b, with_position=True))
-    return M.chain_daily_activity(E.parse_blocks(b), V.atomic_blocks(b), enriched)
+    return M.chain_daily_activity(E.parse_blocks(b), V.atomic_from(checked), enriched)
 
 
 # ---- delivery ----------------------------------------------------------------------------
 
 def _routed(spark, base_dir):
-    b = V.complete_bundle(_bundle(spark, base_dir))
+    b = V.complete_from(_checked(spark, base_dir))
     ids = I.event_ids(E.parse_blocks(b), E.parse_transactions(b), E.parse_logs(b), T.parse_traces(b))
     profiles = _t(spark, base_dir, "chain_profiles")
     return DL.route_entities(ids, P.topic_route(profiles), profiles)
