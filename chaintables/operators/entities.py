@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, is_json_null, json_list, json_string_only, json_text, select_parsed,
+    field, has_key, is_json_null, json_list, select_parsed, sql_has_key, sql_list,
+    sql_string_only, sql_text,
 )
 
 BLOCK_REQUIRED = ("number", "hash", "parentHash")
@@ -33,14 +34,17 @@ def _all_keys(v: Column, keys) -> Column:
     return cond
 
 
-def _hex(v: Column, key: str) -> Column:
-    """Raw hex text of ``key`` (null for absent or non-string JSON); decoded later."""
-    return json_string_only(v, key)
+# Column lists below are SQL text over the variant column or generator output
+# named ``v``, handed to ``selectExpr`` in one call per projection.
 
+def _hex(v: str, key: str) -> str:
+    """SQL: raw hex text of ``key`` (null for absent or non-string JSON); decoded later."""
+    return sql_string_only(v, key)
 
-def _hex_defaulted(v: Column, key: str) -> Column:
-    """Raw hex text of ``key``, or '0x0' when the key is absent (JSON null stays null)."""
-    return F.when(~has_key(v, key), F.lit("0x0")).otherwise(json_string_only(v, key))
+
+def _hex_defaulted(v: str, key: str) -> str:
+    """SQL: raw hex text of ``key``, or '0x0' when the key is absent (JSON null stays null)."""
+    return f"CASE WHEN NOT {sql_has_key(v, key)} THEN '0x0' ELSE {sql_string_only(v, key)} END"
 
 
 def header_ok(bv: Column) -> Column:
@@ -61,30 +65,30 @@ HEADER_BIGINT = ("number", "nonce", "size", "gas_limit", "gas_used", "timestamp"
 HEADER_DECIMAL = ("difficulty", "total_difficulty", "base_fee_per_gas")
 
 
-def header_columns(bv: Column, payload: Column) -> list[Column]:
-    """Header columns of a parsed block payload ``bv``; quantities still as hex text
-    (finish with ``decode_hex_columns(df, HEADER_BIGINT, HEADER_DECIMAL)``)."""
-    withdrawals = F.get_json_object(payload, "$.withdrawals")
-    txs = json_list(bv, "transactions")
+def header_columns(bv: str, payload: str) -> list[str]:
+    """SQL header columns of the parsed block payload ``bv`` (its text is ``payload``);
+    quantities still as hex text (finish with
+    ``decode_hex_columns(df, HEADER_BIGINT, HEADER_DECIMAL)``)."""
+    count = (f"CASE WHEN NOT {sql_has_key(bv, 'transactions')} THEN CAST(0 AS BIGINT) "
+             f"ELSE CAST(size({sql_list(bv, 'transactions')}) AS BIGINT) END")
     return [
-        _hex(bv, "number").alias("number"),
-        json_text(bv, "hash").alias("hash"),
-        json_text(bv, "parentHash").alias("parent_hash"),
-        json_text(bv, "miner").alias("miner"),
-        _hex(bv, "nonce").alias("nonce"),
-        _hex_defaulted(bv, "difficulty").alias("difficulty"),
-        _hex_defaulted(bv, "totalDifficulty").alias("total_difficulty"),
-        _hex(bv, "baseFeePerGas").alias("base_fee_per_gas"),
-        _hex_defaulted(bv, "size").alias("size"),
-        _hex_defaulted(bv, "gasLimit").alias("gas_limit"),
-        _hex_defaulted(bv, "gasUsed").alias("gas_used"),
-        _hex_defaulted(bv, "timestamp").alias("timestamp"),
-        _hex(bv, "blobGasUsed").alias("blob_gas_used"),
-        _hex(bv, "excessBlobGas").alias("excess_blob_gas"),
-        F.when(~has_key(bv, "transactions"), F.lit(0).cast("bigint"))
-         .otherwise(F.size(txs).cast("bigint")).alias("transaction_count"),
-        F.coalesce(withdrawals, F.lit("[]")).alias("withdrawals"),
-        json_text(bv, "extraData").alias("extra_data"),
+        f"{_hex(bv, 'number')} AS number",
+        f"{sql_text(bv, 'hash')} AS hash",
+        f"{sql_text(bv, 'parentHash')} AS parent_hash",
+        f"{sql_text(bv, 'miner')} AS miner",
+        f"{_hex(bv, 'nonce')} AS nonce",
+        f"{_hex_defaulted(bv, 'difficulty')} AS difficulty",
+        f"{_hex_defaulted(bv, 'totalDifficulty')} AS total_difficulty",
+        f"{_hex(bv, 'baseFeePerGas')} AS base_fee_per_gas",
+        f"{_hex_defaulted(bv, 'size')} AS size",
+        f"{_hex_defaulted(bv, 'gasLimit')} AS gas_limit",
+        f"{_hex_defaulted(bv, 'gasUsed')} AS gas_used",
+        f"{_hex_defaulted(bv, 'timestamp')} AS timestamp",
+        f"{_hex(bv, 'blobGasUsed')} AS blob_gas_used",
+        f"{_hex(bv, 'excessBlobGas')} AS excess_blob_gas",
+        f"{count} AS transaction_count",
+        f"coalesce(get_json_object({payload}, '$.withdrawals'), '[]') AS withdrawals",
+        f"{sql_text(bv, 'extraData')} AS extra_data",
     ]
 
 
@@ -99,7 +103,7 @@ def parse_blocks(bundle: DataFrame) -> DataFrame:
     bv = F.col("_bv")
     raw = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
            .where(header_ok(bv))
-           .select("chain_uid", *header_columns(bv, F.col("block_payload"))))
+           .selectExpr("chain_uid", *header_columns("_bv", "block_payload")))
     return decode_hex_columns(raw, HEADER_BIGINT, HEADER_DECIMAL)
 
 
@@ -120,31 +124,31 @@ def parse_transactions(bundle: DataFrame) -> DataFrame:
     bv = F.col("_bv")
     blocks = (select_parsed(bundle, ["chain_uid"], _bv="block_payload")
               .where(header_ok(bv) & has_key(bv, "transactions") & transactions_ok(bv))
-              .select("chain_uid",
-                      _hex(bv, "number").alias("block_number"),
-                      json_text(bv, "hash").alias("block_hash"),
-                      _hex_defaulted(bv, "timestamp").alias("block_timestamp"),
-                      F.posexplode(json_list(bv, "transactions")).alias("_pos", "_tx")))
-    t = F.col("_tx")
-    blob_hashes = json_list(t, "blobVersionedHashes", "string")
-    raw = blocks.select(
+              .selectExpr("chain_uid",
+                          f"{_hex('_bv', 'number')} AS block_number",
+                          f"{sql_text('_bv', 'hash')} AS block_hash",
+                          f"{_hex_defaulted('_bv', 'timestamp')} AS block_timestamp",
+                          f"posexplode({sql_list('_bv', 'transactions')}) AS (_pos, _tx)"))
+    t = "_tx"
+    blob_hashes = sql_list(t, "blobVersionedHashes", "string")
+    raw = blocks.selectExpr(
         "chain_uid", "block_number",
-        F.col("_pos").cast("bigint").alias("transaction_index"),
-        json_text(t, "hash").alias("hash"),
+        "CAST(_pos AS BIGINT) AS transaction_index",
+        f"{sql_text(t, 'hash')} AS hash",
         "block_hash", "block_timestamp",
-        json_text(t, "from").alias("from_address"),
-        json_text(t, "to").alias("to_address"),
-        _hex(t, "nonce").alias("nonce"),
-        _hex(t, "value").alias("value"),
-        _hex(t, "gas").alias("gas"),
-        _hex(t, "gasPrice").alias("gas_price"),
-        _hex(t, "maxFeePerGas").alias("max_fee_per_gas"),
-        _hex(t, "maxPriorityFeePerGas").alias("max_priority_fee_per_gas"),
-        _hex(t, "maxFeePerBlobGas").alias("max_fee_per_blob_gas"),
-        _hex(t, "type").alias("transaction_type"),
-        _hex(t, "chainId").alias("chain_id"),
-        json_text(t, "input").alias("input"),
-        F.coalesce(blob_hashes, F.array().cast("array<string>")).alias("blob_versioned_hashes"),
+        f"{sql_text(t, 'from')} AS from_address",
+        f"{sql_text(t, 'to')} AS to_address",
+        f"{_hex(t, 'nonce')} AS nonce",
+        f"{_hex(t, 'value')} AS value",
+        f"{_hex(t, 'gas')} AS gas",
+        f"{_hex(t, 'gasPrice')} AS gas_price",
+        f"{_hex(t, 'maxFeePerGas')} AS max_fee_per_gas",
+        f"{_hex(t, 'maxPriorityFeePerGas')} AS max_priority_fee_per_gas",
+        f"{_hex(t, 'maxFeePerBlobGas')} AS max_fee_per_blob_gas",
+        f"{_hex(t, 'type')} AS transaction_type",
+        f"{_hex(t, 'chainId')} AS chain_id",
+        f"{sql_text(t, 'input')} AS input",
+        f"coalesce({blob_hashes}, CAST(array() AS ARRAY<STRING>)) AS blob_versioned_hashes",
     )
     return decode_hex_columns(raw, TX_BIGINT, TX_DECIMAL)
 
@@ -179,27 +183,28 @@ RECEIPT_BIGINT = ("block_number", "transaction_index", "status", "gas_used", "cu
 RECEIPT_DECIMAL = ("effective_gas_price", "l1_fee", "l1_gas_price", "blob_gas_price")
 
 
-def receipt_columns(r: Column) -> list[Column]:
-    """Receipt columns with quantities still as hex text (see ``decode_hex_columns``)."""
+def receipt_columns(r: str) -> list[str]:
+    """SQL receipt columns of the receipt variant ``r``, quantities still as hex text
+    (see ``decode_hex_columns``)."""
     return [
-        _hex(r, "blockNumber").alias("block_number"),
-        json_text(r, "transactionHash").alias("transaction_hash"),
-        _hex(r, "transactionIndex").alias("transaction_index"),
-        json_text(r, "blockHash").alias("block_hash"),
-        json_text(r, "from").alias("from_address"),
-        json_text(r, "to").alias("to_address"),
-        json_text(r, "contractAddress").alias("contract_address"),
-        _hex(r, "status").alias("status"),
-        _hex(r, "gasUsed").alias("gas_used"),
-        _hex(r, "cumulativeGasUsed").alias("cumulative_gas_used"),
-        _hex(r, "effectiveGasPrice").alias("effective_gas_price"),
-        _hex(r, "type").alias("transaction_type"),
-        _hex(r, "l1Fee").alias("l1_fee"),
-        _hex(r, "l1GasUsed").alias("l1_gas_used"),
-        _hex(r, "l1GasPrice").alias("l1_gas_price"),
-        json_text(r, "l1FeeScalar").alias("l1_fee_scalar"),
-        _hex(r, "blobGasPrice").alias("blob_gas_price"),
-        _hex(r, "blobGasUsed").alias("blob_gas_used"),
+        f"{_hex(r, 'blockNumber')} AS block_number",
+        f"{sql_text(r, 'transactionHash')} AS transaction_hash",
+        f"{_hex(r, 'transactionIndex')} AS transaction_index",
+        f"{sql_text(r, 'blockHash')} AS block_hash",
+        f"{sql_text(r, 'from')} AS from_address",
+        f"{sql_text(r, 'to')} AS to_address",
+        f"{sql_text(r, 'contractAddress')} AS contract_address",
+        f"{_hex(r, 'status')} AS status",
+        f"{_hex(r, 'gasUsed')} AS gas_used",
+        f"{_hex(r, 'cumulativeGasUsed')} AS cumulative_gas_used",
+        f"{_hex(r, 'effectiveGasPrice')} AS effective_gas_price",
+        f"{_hex(r, 'type')} AS transaction_type",
+        f"{_hex(r, 'l1Fee')} AS l1_fee",
+        f"{_hex(r, 'l1GasUsed')} AS l1_gas_used",
+        f"{_hex(r, 'l1GasPrice')} AS l1_gas_price",
+        f"{sql_text(r, 'l1FeeScalar')} AS l1_fee_scalar",
+        f"{_hex(r, 'blobGasPrice')} AS blob_gas_price",
+        f"{_hex(r, 'blobGasUsed')} AS blob_gas_used",
     ]
 
 
@@ -212,11 +217,11 @@ def parse_receipts(bundle: DataFrame, with_position: bool = False) -> DataFrame:
     rv = F.col("_rv")
     exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
                 .where(receipts_ok(rv))
-                .select("chain_uid", F.posexplode(json_list(rv, "")).alias("_pos", "_r")))
-    cols = ["chain_uid", *receipt_columns(F.col("_r"))]
+                .selectExpr("chain_uid", f"posexplode({sql_list('_rv', '')}) AS (_pos, _r)"))
+    cols = ["chain_uid", *receipt_columns("_r")]
     if with_position:
-        cols.append(F.col("_pos").cast("bigint").alias("receipt_pos"))
-    return decode_hex_columns(exploded.select(*cols), RECEIPT_BIGINT, RECEIPT_DECIMAL)
+        cols.append("CAST(_pos AS BIGINT) AS receipt_pos")
+    return decode_hex_columns(exploded.selectExpr(*cols), RECEIPT_BIGINT, RECEIPT_DECIMAL)
 
 
 LOG_COLUMNS = ["chain_uid", "block_number", "log_index", "transaction_hash", "transaction_index",
@@ -232,21 +237,21 @@ def parse_logs(bundle: DataFrame) -> DataFrame:
     exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
                 .where(logs_ok(rv))
                 .select("chain_uid", F.explode(all_logs).alias("_l")))
-    lg = F.col("_l")
-    removed = F.when(~has_key(lg, "removed"), F.lit(False)).otherwise(
-        F.try_variant_get(lg, "$.removed", "boolean"))
-    raw = exploded.select(
+    lg = "_l"
+    removed = (f"CASE WHEN NOT {sql_has_key(lg, 'removed')} THEN false "
+               f"ELSE try_variant_get({lg}, '$.removed', 'boolean') END")
+    raw = exploded.selectExpr(
         "chain_uid",
-        _hex(lg, "blockNumber").alias("block_number"),
-        _hex(lg, "logIndex").alias("log_index"),
-        json_text(lg, "transactionHash").alias("transaction_hash"),
-        _hex(lg, "transactionIndex").alias("transaction_index"),
-        json_text(lg, "blockHash").alias("block_hash"),
-        json_text(lg, "address").alias("address"),
-        json_text(lg, "data").alias("data"),
-        json_list(lg, "topics", "string").alias("topics"),
-        removed.alias("removed"),
-        F.lit(None).cast("bigint").alias("block_timestamp"),
+        f"{_hex(lg, 'blockNumber')} AS block_number",
+        f"{_hex(lg, 'logIndex')} AS log_index",
+        f"{sql_text(lg, 'transactionHash')} AS transaction_hash",
+        f"{_hex(lg, 'transactionIndex')} AS transaction_index",
+        f"{sql_text(lg, 'blockHash')} AS block_hash",
+        f"{sql_text(lg, 'address')} AS address",
+        f"{sql_text(lg, 'data')} AS data",
+        f"{sql_list(lg, 'topics', 'string')} AS topics",
+        f"{removed} AS removed",
+        "CAST(NULL AS BIGINT) AS block_timestamp",
     )
     return decode_hex_columns(raw, ("block_number", "log_index", "transaction_index"))
 

@@ -19,9 +19,9 @@ from chaintables.streaming.ingest import (
 )
 
 
-def _tables(bundle: DataFrame) -> dict[str, DataFrame]:
-    done = V.complete_bundle(bundle)
-    atomic = V.atomic_blocks(bundle)
+def _tables(checked: DataFrame) -> dict[str, DataFrame]:
+    done = V.complete_from(checked)
+    atomic = V.atomic_from(checked)
     # Highest complete block per chain seen by this batch: the batch's cursor row.
     cursor = (atomic.where(F.col("complete")).groupBy("chain_uid")
               .agg(F.max("block_number").alias("cursor")))
@@ -39,7 +39,8 @@ def replay_check(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
 
     Columns: phase ('first_run' / 'after_replay'), rows, distinct_keys, batches.
     """
-    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, _tables)
+    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, _tables,
+                             validated=True)
     landing = read_stream(spark, base_dir, "rpc_landing")
     run_available(landing.select(*KEYS), handler, f"{out_dir}/_checkpoint")
     first = _state(spark, out_dir).collect()[0]

@@ -116,14 +116,17 @@ class BlockRecompute:
     ``tables`` maps the bundle of the touched blocks to the DataFrames to
     write (one folder each). ``landing_reader`` returns the landed table as a
     batch DataFrame; it is read on every micro-batch, so newly landed files
-    are visible.
+    are visible. With ``validated=True`` the bundle handed to ``tables`` is
+    already validated (``validation.validate``), so tables that need
+    complete blocks and block counts share one validation per batch.
     """
 
     def __init__(self, landing_reader: Callable[[], DataFrame], out_dir: str,
-                 tables: Callable[[DataFrame], dict[str, DataFrame]]):
+                 tables: Callable[[DataFrame], dict[str, DataFrame]], validated: bool = False):
         self.landing_reader = landing_reader
         self.out_dir = out_dir.rstrip("/")
         self.tables = tables
+        self.validated = validated
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(*KEYS).distinct()
@@ -134,7 +137,10 @@ class BlockRecompute:
         # The touched keys grow with the trigger size, so the join strategy is
         # left to the runtime's measured size (broadcast only when small).
         landed = landed.join(touched, on=KEYS, how="left_semi")
-        bundle = B.raw_bundle(landed).persist()
+        bundle = B.raw_bundle(landed)
+        if self.validated:
+            bundle = V.validate(bundle)
+        bundle = bundle.persist()
         try:
             for name, df in self.tables(bundle).items():
                 write_version(df, f"{self.out_dir}/{name}", batch_id)
@@ -167,12 +173,13 @@ def realtime_ingest(spark: SparkSession, base_dir: str, out_dir: str,
     """Entity tables and failure records of complete blocks, maintained by a stream."""
     landing = read_stream(spark, base_dir, "rpc_landing", max_files_per_trigger)
 
-    def tables(b: DataFrame) -> dict[str, DataFrame]:
-        out = entity_tables(b)
-        out["atomic_blocks"] = V.atomic_blocks(b)
+    def tables(checked: DataFrame) -> dict[str, DataFrame]:
+        out = tables_of_complete(V.complete_from(checked))
+        out["atomic_blocks"] = V.atomic_from(checked)
         return out
 
-    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, tables)
+    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, tables,
+                             validated=True)
     run_available(landing.select(*KEYS), handler, f"{out_dir}/_checkpoint")
     names = ["blocks", "transactions", "logs", "traces", "atomic_blocks"]
     return {n: current_version(spark, out_dir, n) for n in names}
