@@ -27,11 +27,9 @@ LOG_REQUIRED = ("logIndex", "transactionHash", "transactionIndex", "blockHash",
 HEADER_DEFAULTED = ("difficulty", "totalDifficulty", "size", "gasLimit", "gasUsed", "timestamp")
 
 
-def _all_keys(v: Column, keys) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & has_key(v, k)
-    return cond
+def _all_keys(v: str, keys) -> str:
+    """SQL: the object ``v`` holds every key of ``keys``."""
+    return "(" + " AND ".join(sql_has_key(v, k) for k in keys) + ")"
 
 
 # Column lists below are SQL text over the variant column or generator output
@@ -47,17 +45,20 @@ def _hex_defaulted(v: str, key: str) -> str:
     return f"CASE WHEN NOT {sql_has_key(v, key)} THEN '0x0' ELSE {sql_string_only(v, key)} END"
 
 
-def header_ok(bv: Column) -> Column:
+# Validity checks take the name of a parsed variant column and return one
+# expression each.
+
+def header_ok(bv: str) -> Column:
     """Block payload is an object holding number, hash and parentHash."""
-    return _all_keys(bv, BLOCK_REQUIRED)
+    return F.expr(_all_keys(bv, BLOCK_REQUIRED))
 
 
-def transactions_ok(bv: Column) -> Column:
+def transactions_ok(bv: str) -> Column:
     """transactions is absent or an array of objects (JSON null or hashes fail)."""
-    txs = json_list(bv, "transactions")
-    return (~has_key(bv, "transactions")
-            | (txs.isNotNull() & F.forall(txs, lambda t: has_key(t, "hash") | has_key(t, "from")
-                                          | has_key(t, "nonce"))))
+    txs = sql_list(bv, "transactions")
+    is_object = " OR ".join(sql_has_key("en_t", k) for k in ("hash", "from", "nonce"))
+    return F.expr(f"(NOT {sql_has_key(bv, 'transactions')} "
+                  f"OR ({txs} IS NOT NULL AND forall({txs}, en_t -> {is_object})))")
 
 
 HEADER_BIGINT = ("number", "nonce", "size", "gas_limit", "gas_used", "timestamp", "blob_gas_used",
@@ -102,7 +103,7 @@ def parse_blocks(bundle: DataFrame) -> DataFrame:
     """One typed header row per block whose payload holds number, hash and parentHash."""
     bv = F.col("_bv")
     raw = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
-           .where(header_ok(bv))
+           .where(header_ok("_bv"))
            .selectExpr("chain_uid", *header_columns("_bv", "block_payload")))
     return decode_hex_columns(raw, HEADER_BIGINT, HEADER_DECIMAL)
 
@@ -123,7 +124,7 @@ def parse_transactions(bundle: DataFrame) -> DataFrame:
     """One row per full transaction object; ``transaction_index`` is the array position."""
     bv = F.col("_bv")
     blocks = (select_parsed(bundle, ["chain_uid"], _bv="block_payload")
-              .where(header_ok(bv) & has_key(bv, "transactions") & transactions_ok(bv))
+              .where(header_ok("_bv") & has_key(bv, "transactions") & transactions_ok("_bv"))
               .selectExpr("chain_uid",
                           f"{_hex('_bv', 'number')} AS block_number",
                           f"{sql_text('_bv', 'hash')} AS block_hash",
@@ -153,22 +154,19 @@ def parse_transactions(bundle: DataFrame) -> DataFrame:
     return decode_hex_columns(raw, TX_BIGINT, TX_DECIMAL)
 
 
-def receipts_ok(rv: Column) -> Column:
+def receipts_ok(rv: str) -> Column:
     """Receipts payload is an array whose elements all hold the required keys."""
-    arr = json_list(rv, "")
-    return arr.isNotNull() & F.forall(arr, lambda r: _all_keys(r, RECEIPT_REQUIRED))
+    arr = sql_list(rv, "")
+    return F.expr(f"({arr} IS NOT NULL AND forall({arr}, en_r -> {_all_keys('en_r', RECEIPT_REQUIRED)}))")
 
 
-def logs_ok(rv: Column) -> Column:
+def logs_ok(rv: str) -> Column:
     """Every receipt's logs is absent or an array, and every log holds the required keys."""
-    arr = json_list(rv, "")
-
-    def receipt_logs_ok(r):
-        logs = json_list(r, "logs")
-        return (~has_key(r, "logs")
-                | (logs.isNotNull() & F.forall(logs, lambda lg: _all_keys(lg, LOG_REQUIRED))))
-
-    return arr.isNotNull() & F.forall(arr, receipt_logs_ok)
+    arr = sql_list(rv, "")
+    logs = sql_list("en_r", "logs")
+    receipt_logs_ok = (f"(NOT {sql_has_key('en_r', 'logs')} OR ({logs} IS NOT NULL AND "
+                       f"forall({logs}, en_l -> {_all_keys('en_l', LOG_REQUIRED)})))")
+    return F.expr(f"({arr} IS NOT NULL AND forall({arr}, en_r -> {receipt_logs_ok}))")
 
 
 RECEIPT_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "transaction_index",
@@ -216,7 +214,7 @@ def parse_receipts(bundle: DataFrame, with_position: bool = False) -> DataFrame:
     """
     rv = F.col("_rv")
     exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
-                .where(receipts_ok(rv))
+                .where(receipts_ok("_rv"))
                 .selectExpr("chain_uid", f"posexplode({sql_list('_rv', '')}) AS (_pos, _r)"))
     cols = ["chain_uid", *receipt_columns("_r")]
     if with_position:
@@ -235,7 +233,7 @@ def parse_logs(bundle: DataFrame) -> DataFrame:
         json_list(rv, ""),
         lambda r: F.coalesce(json_list(r, "logs"), F.array().cast("array<variant>"))))
     exploded = (select_parsed(bundle, ["chain_uid"], _rv="receipts_payload")
-                .where(logs_ok(rv))
+                .where(logs_ok("_rv"))
                 .select("chain_uid", F.explode(all_logs).alias("_l")))
     lg = "_l"
     removed = (f"CASE WHEN NOT {sql_has_key(lg, 'removed')} THEN false "

@@ -41,7 +41,7 @@ def normalize_entity(bundle: DataFrame) -> DataFrame:
     """
     bv = F.col("_bv")
     parsed = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
-              .where(header_ok(bv)))
+              .where(header_ok("_bv")))
     nonce = json_string_only(bv, "nonce")
     texts = parsed.select(
         "chain_uid",

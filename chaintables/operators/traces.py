@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, is_json_null, json_list, json_string_only, json_text, select_parsed, sql_field,
+    field, json_list, json_string_only, json_text, select_parsed, sql_field,
     sql_has_key, sql_is_json_null, sql_list, sql_string_only, sql_text,
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
@@ -160,11 +160,12 @@ def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> D
     return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
 
 
-def flat_traces_ok(tv: Column) -> Column:
-    """A JSON array with no null element and no traceAddress explicitly null."""
-    entries = json_list(tv, "")
-    return entries.isNotNull() & ~F.exists(
-        entries, lambda e: F.is_variant_null(e) | is_json_null(e, "traceAddress"))
+def flat_traces_ok(tv: str) -> Column:
+    """The variant column ``tv`` is a JSON array with no null element and no
+    traceAddress explicitly null."""
+    entries = sql_list(tv, "")
+    return F.expr(f"({entries} IS NOT NULL AND NOT exists({entries}, en_e -> "
+                  f"is_variant_null(en_e) OR {sql_is_json_null('en_e', 'traceAddress')}))")
 
 
 FLAT_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "parent_trace_id",
@@ -178,7 +179,7 @@ def parse_traces_flat(bundle: DataFrame) -> DataFrame:
     tv = F.col("_tv")
     rows = (select_parsed(bundle.where(F.col("traces_method") == FLAT_TRACE_METHOD),
                           ["chain_uid", "block_number"], _tv="traces_payload")
-            .where(flat_traces_ok(tv))
+            .where(flat_traces_ok("_tv"))
             .select("chain_uid", "block_number", F.explode(json_list(tv, "")).alias("_e")))
     e = F.col("_e")
     action, result = field(e, "action"), field(e, "result")

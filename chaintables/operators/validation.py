@@ -46,11 +46,11 @@ def _validated(bundle: DataFrame) -> DataFrame:
     return settle(parsed.select(
         "chain_uid", "block_number", "fetched_at", "traces_method",
         "block_payload", "receipts_payload", "traces_payload",
-        F.coalesce(header_ok(bv), F.lit(False)).alias("block_ok"),
-        F.coalesce(header_ok(bv) & transactions_ok(bv), F.lit(False)).alias("transaction_ok"),
-        F.coalesce(receipts_ok(rv), F.lit(False)).alias("receipt_ok"),
-        F.coalesce(logs_ok(rv), F.lit(False)).alias("log_ok"),
-        F.coalesce(F.when(nested, nodes.isNotNull()).when(flat, flat_traces_ok(tv)),
+        F.coalesce(header_ok("_bv"), F.lit(False)).alias("block_ok"),
+        F.coalesce(header_ok("_bv") & transactions_ok("_bv"), F.lit(False)).alias("transaction_ok"),
+        F.coalesce(receipts_ok("_rv"), F.lit(False)).alias("receipt_ok"),
+        F.coalesce(logs_ok("_rv"), F.lit(False)).alias("log_ok"),
+        F.coalesce(F.when(nested, nodes.isNotNull()).when(flat, flat_traces_ok("_tv")),
                    F.lit(False)).alias("trace_ok"),
         F.coalesce(F.size(json_list(bv, "transactions")), F.lit(0)).cast("bigint").alias("_ntx"),
         F.coalesce(F.size(all_logs), F.lit(0)).cast("bigint").alias("_nlogs"),
