@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, json_list, json_string_only, json_text, select_parsed, sql_field,
-    sql_has_key, sql_is_json_null, sql_list, sql_string_only, sql_text,
+    select_parsed, sql_field, sql_has_key, sql_is_json_null, sql_list, sql_string_only, sql_text,
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
@@ -176,36 +175,42 @@ FLAT_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "pa
 
 def parse_traces_flat(bundle: DataFrame) -> DataFrame:
     """One row per element of a flat trace array; ids and parents from traceAddress."""
-    tv = F.col("_tv")
     rows = (select_parsed(bundle.where(F.col("traces_method") == FLAT_TRACE_METHOD),
                           ["chain_uid", "block_number"], _tv="traces_payload")
             .where(flat_traces_ok("_tv"))
-            .select("chain_uid", "block_number", F.explode(json_list(tv, "")).alias("_e")))
-    e = F.col("_e")
-    action, result = field(e, "action"), field(e, "result")
-    tx = json_text(e, "transactionHash")
-    addr = F.coalesce(json_list(e, "traceAddress", "bigint"), F.array().cast("array<bigint>"))
-    raw = rows.select(
+            .selectExpr("chain_uid", "block_number", f"explode({sql_list('_tv', '')}) AS _e"))
+    # Entry fields first (SQL text, one call), then ids from the address.
+    e = "_e"
+    action, result = sql_field(e, "action"), sql_field(e, "result")
+    fields = rows.selectExpr(
         "chain_uid", "block_number",
-        tx.alias("transaction_hash"),
+        f"{sql_text(e, 'transactionHash')} AS transaction_hash",
+        f"try_variant_get({e}, '$.transactionPosition', 'bigint') AS trace_index",
+        f"coalesce({sql_list(e, 'traceAddress', 'bigint')}, CAST(array() AS ARRAY<BIGINT>))"
+        " AS trace_address",
+        f"{sql_text(action, 'from')} AS from_address",
+        f"{sql_text(action, 'to')} AS to_address",
+        f"{sql_string_only(action, 'value')} AS value",
+        f"{sql_text(action, 'input')} AS input",
+        f"{sql_text(result, 'output')} AS output",
+        f"{sql_text(action, 'callType')} AS call_type",
+        f"{sql_text(e, 'type')} AS trace_type",
+        f"{sql_text(action, 'rewardType')} AS reward_type",
+        f"{sql_text(e, 'error')} AS error",
+        f"{sql_string_only(action, 'gas')} AS gas",
+        f"{sql_string_only(result, 'gasUsed')} AS gas_used",
+        f"try_variant_get({e}, '$.subtraces', 'bigint') AS subtraces",
+        "'parity' AS trace_source",
+    )
+    tx, addr = F.col("transaction_hash"), F.col("trace_address")
+    raw = fields.select(
+        "chain_uid", "block_number", "transaction_hash",
         trace_id(tx, addr).alias("trace_id"),
         parent_trace_id(tx, addr).alias("parent_trace_id"),
-        F.try_variant_get(e, "$.transactionPosition", "bigint").alias("trace_index"),
+        "trace_index",
         F.size(addr).cast("bigint").alias("depth"),
-        addr.alias("trace_address"),
-        json_text(action, "from").alias("from_address"),
-        json_text(action, "to").alias("to_address"),
-        json_string_only(action, "value").alias("value"),
-        json_text(action, "input").alias("input"),
-        json_text(result, "output").alias("output"),
-        json_text(action, "callType").alias("call_type"),
-        json_text(e, "type").alias("trace_type"),
-        json_text(action, "rewardType").alias("reward_type"),
-        json_text(e, "error").alias("error"),
-        json_string_only(action, "gas").alias("gas"),
-        json_string_only(result, "gasUsed").alias("gas_used"),
-        F.try_variant_get(e, "$.subtraces", "bigint").alias("subtraces"),
-        F.lit("parity").alias("trace_source"),
+        "trace_address", "from_address", "to_address", "value", "input", "output", "call_type",
+        "trace_type", "reward_type", "error", "gas", "gas_used", "subtraces", "trace_source",
     )
     return decode_hex_columns(raw, ("gas", "gas_used"), ("value",))
 
