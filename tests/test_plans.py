@@ -5,8 +5,12 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from chaintables import catalog
 from chaintables.operators.traces import EXPANSION_STAGES
+from chaintables.sources import read_table
+from chaintables.streaming.ingest import touched_span
 
 
 def _physical(df) -> str:
@@ -29,3 +33,21 @@ def test_call_tree_expansion_is_not_duplicated(spark, sf001):
     plan = _physical(catalog.parse_traces_nested(spark, sf001))
     # One aggregate per expansion stage, plus the two of the wide hex decoder.
     assert plan.count("aggregate(") <= len(EXPANSION_STAGES) + 2
+
+
+def test_touched_span_reaches_the_scan(spark, sf001):
+    """The per-chain height span of a micro-batch is pushed to the Parquet scan and
+    keeps exactly the rows inside each chain's span."""
+    landing = read_table(spark, sf001, "rpc_landing")
+    keys = landing.select("chain_uid", "block_number").distinct().orderBy("chain_uid", "block_number")
+    touched = keys.limit(3)
+    spans = {r["chain_uid"]: (r["lo"], r["hi"]) for r in touched.groupBy("chain_uid").agg(
+        F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()}
+    read = read_table(spark, sf001, "rpc_landing").where(touched_span(touched))
+    plan = _physical(read)
+    assert "PushedFilters" in plan and "block_number" in plan.split("PushedFilters", 1)[1].split("\n")[0]
+    got = read.select("chain_uid", "block_number").collect()
+    want = [r for r in landing.select("chain_uid", "block_number").collect()
+            if r["chain_uid"] in spans
+            and spans[r["chain_uid"]][0] <= r["block_number"] <= spans[r["chain_uid"]][1]]
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
