@@ -129,25 +129,30 @@ class BlockRecompute:
         self.validated = validated
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*KEYS).distinct()
-        # The height span each chain touched (one row per chain) becomes a
-        # literal range filter, which reaches the Parquet scan: files and row
-        # groups outside the span are skipped instead of read on every batch.
-        landed = self.landing_reader().where(touched_span(touched))
-        # The touched keys grow with the trigger size, so the join strategy is
-        # left to the runtime's measured size (broadcast only when small).
-        landed = landed.join(touched, on=KEYS, how="left_semi")
-        bundle = B.raw_bundle(landed)
-        if self.validated:
-            bundle = V.validate(bundle)
-        bundle = bundle.persist()
+        # The key set is read three times (span, semi-join, versions); kept in
+        # cache so the batch's new files are scanned once.
+        touched = batch.select(*KEYS).distinct().persist()
+        bundle = None
         try:
+            # The height span each chain touched (one row per chain) becomes a
+            # literal range filter, which reaches the Parquet scan: files and row
+            # groups outside the span are skipped instead of read on every batch.
+            landed = self.landing_reader().where(touched_span(touched))
+            # The touched keys grow with the trigger size, so the join strategy is
+            # left to the runtime's measured size (broadcast only when small).
+            landed = landed.join(touched, on=KEYS, how="left_semi")
+            bundle = B.raw_bundle(landed)
+            if self.validated:
+                bundle = V.validate(bundle)
+            bundle = bundle.persist()
             for name, df in self.tables(bundle).items():
                 write_version(df, f"{self.out_dir}/{name}", batch_id)
             # Written last: a version becomes current only once its rows are in place.
             write_version(touched, f"{self.out_dir}/block_versions", batch_id)
         finally:
-            bundle.unpersist()
+            if bundle is not None:
+                bundle.unpersist()
+            touched.unpersist()
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
