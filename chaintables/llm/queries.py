@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintables.llm import credentials, mixing, packing, quality, simhash
+from chaintables.llm import credentials, mixing, neighbours, packing, paragraphs, quality, rules, simhash, toxicity
 from chaintables.llm.common import fold, read
 
 #: The tree in which sources are mixed. Long and short texts count as two domains of use.
@@ -72,3 +72,27 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 1,024 tokens."""
     return packing.pack(read(spark, base_dir, "documents"), tokenizer_file(), capacity=1024, end_id=2)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of about 50 words and more that several documents have, and in which documents to remove them."""
+    return paragraphs.repeated_passages(read(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each whose id is a multiple of 100, by exact search."""
+    vectors = read(spark, base_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, relax=1.0)
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its language's threshold flags it; one quarter of documents stays unseen."""
+    docs = read(spark, base_dir, "documents")
+    net = toxicity.fit(docs, read(spark, base_dir, "labels").where(fold("doc_id", 4) != 2))
+    return toxicity.score(docs, net).select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+                                            (F.col("score") >= F.col("threshold")).alias("flagged"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every document that the quality rules use, and their verdict."""
+    return rules.judge(read(spark, base_dir, "documents"))
