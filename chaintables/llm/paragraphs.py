@@ -1,11 +1,12 @@
 """Passages that repeat across documents, found by MinHash over short paragraphs.
 
 Repeated passages begin anywhere in a text, so paragraphs are cut by content: of each
-run of ``WORDS`` neighbouring five-word shingles the one with the smallest hash starts
-a paragraph of ``WORDS`` words (winnowing). A passage of ``2 * WORDS - 1`` words, or 51,
-always holds a whole paragraph that is the same wherever it stands.
+run of ``REACH`` neighbouring five-word shingles the one with the smallest hash starts
+a paragraph of ``WORDS`` words (winnowing). A passage of ``REACH + WORDS - 1`` words, or
+51, always holds a whole paragraph that is the same wherever it stands.
 
-Paragraphs with a common MinHash band are compared by the exact Jaccard similarity of
+Like paragraphs start with the same shingle. Those that also agree in one of a few
+MinHashes share a band and are compared by the exact Jaccard similarity of
 their shingles. Equal paragraphs count once in this. Within a band each text is compared
 with the most frequent ones that no earlier text was similar to, so a template with
 thousands of variants takes no more than a few comparisons for each. Similar paragraphs
@@ -24,15 +25,15 @@ from pyspark.sql import functions as F
 
 from chaintables.llm import common
 
-WORDS, SHINGLE = 26, 5
+WORDS, REACH, SHINGLE = 20, 32, 5
 SIMILARITY, RECALL = 0.8, 0.95
 WIDTH = WORDS - SHINGLE + 1
 MIX = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
-    """Fewest bands of ``rows`` MinHashes that let pairs of this similarity meet with chance ``recall``."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
+def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Fewest MinHashes of which two texts of this similarity share at least one with chance ``recall``."""
+    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity)))
 
 
 BANDS = tune_bands()
@@ -56,7 +57,7 @@ def cut(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts = len(codes) - WIDTH + 1
     if starts < 1:
         return np.zeros(0, np.int64), np.zeros((0, WIDTH), np.uint64)
-    runs = np.lib.stride_tricks.sliding_window_view(codes[:starts], min(WORDS, starts))
+    runs = np.lib.stride_tricks.sliding_window_view(codes[:starts], min(REACH, starts))
     at = np.unique(runs.argmin(1) + np.arange(len(runs)))
     return at, np.lib.stride_tricks.sliding_window_view(codes, WIDTH)[at]
 
@@ -67,12 +68,9 @@ def identity(sets: np.ndarray) -> np.ndarray:
 
 
 def bands(sets: np.ndarray) -> list[np.ndarray]:
-    """Band keys of each paragraph, from two MinHashes a band."""
-    found = []
-    for b in range(BANDS):
-        a, c = (((sets ^ MIX[30 + 2 * b + k]) * MIX[40 + 2 * b + k]).min(1) for k in (0, 1))
-        found.append(((a ^ (a >> np.uint64(32))) * MIX[50 + b] + c).view(np.int64))
-    return found
+    """Band keys of each paragraph: its first shingle with one MinHash each."""
+    lowest = (((sets ^ MIX[30 + b]) * MIX[40 + b]).min(1) for b in range(BANDS))
+    return [((sets[:, 0] ^ (low >> np.uint64(32))) * MIX[50 + b] + low).view(np.int64) for b, low in enumerate(lowest)]
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -115,7 +113,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     or with null text are not searched; rows that repeat an id count as one document.
     """
     docs = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) doc_id", "text")
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    keys = [f"band{b}" for b in range(BANDS)]
+    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64()), *((k, pa.int64()) for k in keys)])
 
     def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,17 +122,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 part = batch.slice(low, 500)
                 found = [cut(t) for t in common.utf8(part.column(1))]
                 sets = np.concatenate([s for _, s in found])
-                keys = pa.ListArray.from_arrays(np.arange(0, BANDS * len(sets) + 1, BANDS, dtype=np.int32), np.column_stack(bands(sets)).ravel())
-                yield common.rows_of(schema, (np.repeat(part.column(0).to_numpy(), [len(a) for a, _ in found]), np.concatenate([a for a, _ in found]).astype(np.int32), identity(sets), keys))
+                ids = np.repeat(part.column(0).to_numpy(), [len(a) for a, _ in found])
+                yield common.rows_of(schema, (ids, np.concatenate([a for a, _ in found]).astype(np.int32), identity(sets), *bands(sets)))
 
-    cuts = common.checkpointed(docs.mapInArrow(paragraphs, "doc_id long, at int, content long, bands array<long>"))
+    cuts = docs.mapInArrow(paragraphs, "doc_id long, at int, content long, " + ", ".join(f"{k} long" for k in keys))
+    # Cutting again is cheaper than keeping all places; only the different paragraphs are written.
+    contents = common.stored(cuts.groupBy("content", *keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min_by("at", "doc_id").alias("at"), F.count("*").alias("times")))
     # Bands in which different paragraphs meet, and those paragraphs.
-    banded = cuts.selectExpr("content", "explode(bands) band")
-    met = banded.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high").select("band")
-    members = common.checkpointed(banded.join(met, "band").groupBy("band", "content").agg(F.count("*").alias("times")))
-    # One place of each gives its shingles.
-    wanted = cuts.join(members.select("content").distinct(), "content").groupBy("content").agg(F.min(F.struct("doc_id", "at")).alias("p"))
-    places = wanted.groupBy(F.col("p.doc_id").alias("place_id")).agg(F.collect_set("p.at").alias("places"))
+    banded = contents.selectExpr("content", f"explode(array({', '.join(keys)})) band")
+    alike = banded.withColumn("many", F.count("*").over(Window.partitionBy("band"))).where("many > 1").select("band", "content")
+    members = common.stored(alike.join(contents.select("content", "times", "low", "at"), "content"))
+    # The first place of each gives its shingles.
+    places = members.groupBy(F.col("low").alias("place_id")).agg(F.collect_set("at").alias("places"))
     pairs = pa.schema([("content", pa.int64()), ("hashes", pa.binary())])
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +146,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield common.rows_of(pairs, (identity(sets), [s.tobytes() for s in sets]))
 
     shown = docs.join(places, F.col("doc_id") == F.col("place_id")).select("text", "places").mapInArrow(hashes, "content long, hashes binary").dropDuplicates(["content"])
-    roots = common.components(_similar(members.join(shown, "content")))
-    contents = cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    roots = common.components(_similar(members.select("band", "times", "content").join(shown, "content")))
     rooted = common.checkpointed(contents.join(roots, F.col("content") == F.col("node"), "left").where("low <> high or root is not null")
                                  .selectExpr("content", "coalesce(root, content) root", "low", "high"))
     spread = rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id <> high")
