@@ -73,10 +73,9 @@ def bands(sets: np.ndarray) -> list[np.ndarray]:
     return [((sets[:, 0] ^ (low >> np.uint64(32))) * MIX[50 + b] + low).view(np.int64) for b, low in enumerate(lowest)]
 
 
-def jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Exact similarity of two sets of hashes; repeats within one count once."""
-    both = len(np.intersect1d(a, b))
-    return both / (len(np.unique(a)) + len(np.unique(b)) - both)
+def jaccard(a: set[int], b: set[int]) -> float:
+    """Exact similarity of two sets of hashes."""
+    return len(a & b) / len(a | b)
 
 
 def _similar(members: DataFrame) -> DataFrame:
@@ -84,19 +83,23 @@ def _similar(members: DataFrame) -> DataFrame:
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, leaders = None, []
+        band, leaders, having = None, [], {}
         for batch in batches:
             left, right = [], []
             for key, content, data in zip(*(batch.column(c).to_pylist() for c in ("band", "content", "hashes"))):
                 if key != band:
-                    band, leaders = key, []
-                hashes = np.frombuffer(data, np.uint64)
-                for leader, its in leaders:
-                    if jaccard(hashes, its) >= SIMILARITY:
+                    band, leaders, having = key, [], {}
+                hashes = set(np.frombuffer(data, np.uint64).tolist())
+                # Sets this similar share one of their largest members; only leaders with one are compared.
+                marks = sorted(hashes)[int(np.ceil(SIMILARITY * len(hashes))) - 1:]
+                for leader in sorted({n for m in marks for n in having.get(m, ())}):
+                    if jaccard(hashes, leaders[leader][1]) >= SIMILARITY:
                         left.append(content)
-                        right.append(leader)
+                        right.append(leaders[leader][0])
                         break
                 else:
+                    for m in marks:
+                        having.setdefault(m, []).append(len(leaders))
                     leaders.append((content, hashes))
             yield common.rows_of(schema, (left, right))
 
