@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+$"
+# For SQL text: the doubled backslash is one in the pattern. ``\\z`` is the very end; ``$`` would let a last newline pass.
+HEX_PATTERN = r"^(0[xX])?[0-9a-fA-F]+\\z"
 
 # 16^15, the weight of the high limb in the middle tier.
 _SIXTEEN_POW_15 = "1152921504606846976"

@@ -1,6 +1,6 @@
 """JSON access on VARIANT columns with the wire's absent-versus-null rules.
 
-Payloads are parsed once to VARIANT (``try_parse_json``: malformed or too deep
+Payloads are parsed once to VARIANT (malformed or too deep
 text gives null) and read with ``variant_get``. A key that is absent gives SQL
 NULL, while an explicit JSON null gives a variant for which ``is_variant_null``
 is true, so "absent" and "null" stay distinguishable, which ``from_json`` cannot do.
@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Reading a nested value copies it recursively. With the usual thread stack of 1 MB that
+# overflows, and ends the executor, from about 1,200 levels on (600 nested calls), so deeper
+# payloads are not read. Deployments that start executors with a larger stack may raise this.
+MAX_NESTING = 1_000
 
 
 def _path(key: str) -> str:
     return "$" if key in ("", "$") else f"$.{key}"
 
 
-def parse_variant(text) -> Column:
-    """JSON text to VARIANT; null for malformed text or nesting beyond the parser limit."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+def parse_variant(text, nesting: int | None = None) -> Column:
+    """JSON text to VARIANT; null for malformed text or more levels than ``nesting`` (``MAX_NESTING`` unless given)."""
+    return F.from_json(F.col(text) if isinstance(text, str) else text, "variant", {"maxNestingDepth": str(nesting or MAX_NESTING)})
 
 
 def select_parsed(df: DataFrame, keep: list, **texts) -> DataFrame:
@@ -83,6 +87,15 @@ def sql_is_json_null(v: str, key: str) -> str:
     return f"({f} IS NOT NULL AND is_variant_null({f}))"
 
 
+def sql_members(v: str) -> str:
+    """SQL: the members of an object as a map; null for any other JSON value."""
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"
+
+
+def sql_is_object(v: str) -> str:
+    return f"({sql_members(v)} IS NOT NULL)"
+
+
 def sql_text(v: str, key: str) -> str:
     return f"try_variant_get({v}, '{_path(key)}', 'string')"
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintables.functions.jsonv import parse_variant
+
 BLOCK_METHOD = "eth_getBlockByNumber"
 RECEIPTS_METHOD = "eth_getBlockReceipts"
 NESTED_TRACE_METHOD = "debug_traceBlockByNumber"
@@ -78,7 +80,8 @@ def landing_quarantine(landing: DataFrame) -> DataFrame:
     (payload and error both null), 'not_json' (payload is not JSON text),
     'null_result' (payload is JSON null); null when usable.
     """
-    v = F.try_parse_json("payload")
+    # Whether it is JSON at all is a question that nesting does not decide; no value is read from it.
+    v = parse_variant("payload", nesting=2_500)
     reason = (F.when(F.col("error").isNotNull(), "rpc_error")
               .when(F.col("payload").isNull(), "empty_response")
               .when(v.isNull(), "not_json")

@@ -10,12 +10,12 @@ def route_entities(event_ids: DataFrame, routes: DataFrame, profiles: DataFrame)
     """(topic, id, chain_uid, block_number) for every row of an entity its chain requests.
 
     ``routes`` has a handful of rows per chain (one per entity), so it is
-    broadcast together with the per-chain requested entity lists.
+    joined together with the per-chain requested entity lists.
     """
     wanted = profiles.select("chain_uid", F.explode(F.transform("entities", lambda e: F.lower(F.trim(e))))
                              .alias("entity")).distinct()
     dest = routes.join(wanted, on=["chain_uid", "entity"])
-    return (event_ids.join(F.broadcast(dest), on=["chain_uid", "entity"])
+    return (event_ids.join(dest, on=["chain_uid", "entity"])
             .select("topic", "id", "chain_uid", "block_number"))
 
 

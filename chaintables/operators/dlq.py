@@ -42,7 +42,7 @@ def _json_or(text: Column) -> Column:
     v = F.try_parse_json(text)
     is_obj = v.isNotNull() & text.rlike(r"^\s*\{")
     return (F.when(is_obj, text)
-            .when(text.isNull() | (F.trim(text) == ""), F.lit("{}"))
+            .when(text.isNull() | (text == ""), F.lit("{}"))
             .otherwise(F.concat(F.lit('{"raw":'), json_string_literal(text), F.lit("}"))))
 
 
@@ -261,18 +261,17 @@ def replay_candidates(dlq: DataFrame, **filters) -> DataFrame:
 
 
 def replay_blocks(dlq: DataFrame, max_records: int = 100, **filters) -> DataFrame:
-    """Distinct blocks of matching records in first-seen order, capped at ``max_records``."""
+    """The first ``max_records`` distinct blocks of matching records as first seen, by ascending number."""
     kept = replay_candidates(dlq, **filters)
     per_block = kept.groupBy("block_number").agg(F.min("first_offset").alias("first_offset"))
-    return per_block.orderBy("first_offset").limit(max_records)
+    return per_block.orderBy("first_offset").limit(max_records).orderBy("block_number")
 
 
 def replay_records(dlq: DataFrame, max_records: int = 100, **filters) -> DataFrame:
     """Every matching current record of each replayed block (the cap counts blocks)."""
     kept = replay_candidates(dlq, **filters)
     blocks = replay_blocks(dlq, max_records, **filters).select("block_number")
-    # At most max_records rows: a bounded broadcast.
-    return (kept.join(F.broadcast(blocks), on="block_number", how="left_semi")
+    return (kept.join(blocks, on="block_number", how="left_semi")
             .select("block_number", "id", "status", "entity", "stage"))
 
 

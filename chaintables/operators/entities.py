@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    field, has_key, is_json_null, json_list, select_parsed, sql_has_key, sql_list,
+    field, has_key, is_json_null, json_list, select_parsed, sql_has_key, sql_is_object, sql_list,
     sql_string_only, sql_text,
 )
 
@@ -56,7 +56,7 @@ def header_ok(bv: str) -> Column:
 def transactions_ok(bv: str) -> Column:
     """transactions is absent or an array of objects (JSON null or hashes fail)."""
     txs = sql_list(bv, "transactions")
-    is_object = " OR ".join(sql_has_key("en_t", k) for k in ("hash", "from", "nonce"))
+    is_object = sql_is_object("en_t")
     return F.expr(f"(NOT {sql_has_key(bv, 'transactions')} "
                   f"OR ({txs} IS NOT NULL AND forall({txs}, en_t -> {is_object})))")
 

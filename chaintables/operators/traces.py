@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from chaintables.functions.hexnum import decode_hex_columns
 from chaintables.functions.jsonv import (
-    select_parsed, sql_field, sql_has_key, sql_is_json_null, sql_list, sql_string_only, sql_text,
+    select_parsed, sql_field, sql_is_json_null, sql_list, sql_members, sql_string_only, sql_text,
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
-# The EVM limits call depth to 1024 frames.
-MAX_CALL_DEPTH = 1024
+# The EVM limits call depth to 1024 frames below the first. The JSON reader stops earlier (``jsonv.MAX_NESTING``).
+MAX_CALL_DEPTH = 1025
 # Levels expanded per stage. Real trees are shallow, so most blocks finish in
 # the first stage; later stages only run for blocks whose frontier is not empty.
-EXPANSION_STAGES = (8, 56, 960)
+EXPANSION_STAGES = (8, 56, 961)
 
 _NODE = ("struct<tx:string,addr:array<bigint>,from_address:string,to_address:string,"
          "value:string,input:string,output:string,call_type:string,error:string,"
@@ -47,13 +47,9 @@ def parent_trace_id(tx: Column, addr: Column) -> Column:
                   trace_id(tx, F.slice(addr, 1, F.greatest(F.size(addr) - 1, F.lit(0)))))
 
 
-_CALL_KEYS = ("type", "from", "to", "calls", "input", "output", "gas", "gasUsed", "value", "error")
-
-
 def _truthy_call(r: str) -> str:
     """SQL: a call result that is neither absent, JSON null nor an empty object."""
-    any_key = " OR ".join(sql_has_key(r, k) for k in _CALL_KEYS)
-    return f"({r} IS NOT NULL AND NOT is_variant_null({r}) AND ({any_key}))"
+    return f"coalesce(size({sql_members(r)}) > 0, false)"
 
 
 def _node_row(f: str) -> str:
@@ -132,7 +128,7 @@ NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "
 
 
 def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
-    """One row per call node of every nested call tree, at any depth."""
+    """One row per call node of every nested call tree."""
     parsed = select_parsed(bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD),
                            ["chain_uid", "block_number"], _tv="traces_payload")
     # explode_outer plus a filter on its output: a plain explode lets Catalyst

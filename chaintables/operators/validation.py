@@ -19,7 +19,7 @@ from chaintables.operators.bundle import (
     ALL_METHODS, BLOCK_METHOD, FLAT_TRACE_METHOD, NESTED_TRACE_METHOD, RECEIPTS_METHOD,
 )
 from chaintables.operators.entities import header_ok, logs_ok, receipts_ok, transactions_ok
-from chaintables.operators.rpc_errors import expected_error, payload_summary_json
+from chaintables.operators.rpc_errors import error_summary_text, expected_error, payload_summary_json
 from chaintables.operators.traces import flat_traces_ok, with_call_nodes
 
 # Entities in processing order, and the response each one parses from.
@@ -117,7 +117,7 @@ def _latest_failure(landing: DataFrame) -> DataFrame:
             .groupBy("chain_uid", "block_number", "kind")
             .agg(F.max(F.col("_ok").cast("int")).alias("has_success"),
                  F.max_by(F.struct("method", "request_id", "error", "outcome",
-                                   F.substring("payload", 1, 600).alias("payload")),
+                                   "payload"),
                           order).alias("failure")))
 
 
@@ -152,8 +152,7 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
     rpc_rows = rpc_first.select(
         "chain_uid", "block_number", F.col("_f.entity").alias("entity"),
         F.lit("rpc").alias("stage"), F.lit("RpcError").alias("error_type"),
-        F.concat(F.lit("rpc_response_error(method="), F.col("_f.failure.method"),
-                 F.lit(", outcome="), F.col("_f.failure.outcome"), F.lit(")")).alias("error_message"),
+        error_summary_text(F.col("_f.failure.method"), err, F.col("block_number")).alias("error_message"),
         payload_summary_json(F.col("_f.failure.payload")).alias("payload"),
         F.to_json(F.struct(F.col("_f.failure.method").alias("method"),
                            F.col("_f.failure.request_id").alias("request_id"),
@@ -174,7 +173,7 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
             F.lit(e).alias("entity"), F.lit(i).alias("ord"),
             F.lit("PayloadInvalid").alias("error_type"),
             F.concat(F.lit(f"{e} payload is malformed or misses a required key")).alias("error_message"),
-            payload_summary_json(F.substring(F.col(text), 1, 600)).alias("payload"))))
+            payload_summary_json(F.col(text)).alias("payload"))))
     parse_rows = (v.select("chain_uid", "block_number",
                            F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_p"))
                   .join(rpc_first.select("chain_uid", "block_number", "rpc_ord"),

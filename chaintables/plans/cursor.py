@@ -82,7 +82,13 @@ def checkpoint_row(runs: DataFrame, profiles: DataFrame, atomic: DataFrame, now_
 
 
 def checkpoint_flush(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Cursor rows worth writing: new key, moved cursor, or a first end-of-stream status."""
+    """Cursor rows worth writing: new key, moved cursor, or a first end-of-stream status.
+
+    Runs that share a key write one row, that of the furthest cursor, so a
+    second flush of the same rows finds nothing to write.
+    """
+    furthest = F.struct(F.coalesce("cursor", F.lit(-1)), F.col("status") == "eos")
+    rows = rows.groupBy("msg_key").agg(F.max_by(F.struct(*rows.columns), furthest).alias("_r")).select("_r.*")
     cur = current.select("msg_key", F.col("cursor").alias("_cur"), F.col("status").alias("_st"),
                          F.lit(True).alias("_has"))
     j = rows.join(cur, on="msg_key", how="left")
@@ -96,7 +102,7 @@ def resume_start(runs: DataFrame, profiles: DataFrame, current: DataFrame) -> Da
     keys = run_keys(runs, profiles).select("run_id", "run_key")
     cur = current.select(F.col("msg_key").alias("run_key"), "cursor")
     f = F.trim(F.col("from_block"))
-    numeric = F.when(f.rlike(r"^[0-9]+$"), f.try_cast("bigint"))
+    numeric = F.when(f.rlike(r"^[0-9]+\z"), f.try_cast("bigint"))
     mode = F.lower(F.trim(F.col("mode")))
     j = runs.select("run_id", numeric.alias("_f"), mode.alias("_mode")).join(keys, on="run_id") \
         .join(cur, on="run_key", how="left")

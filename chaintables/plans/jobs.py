@@ -44,7 +44,7 @@ def failure_records(failures: DataFrame, profiles: DataFrame, runs: DataFrame, n
                 .groupBy("chain_uid", "block_number").agg(F.min("pipeline_name").alias("pipeline")))
     prof = profiles.select("chain_uid", F.col("chain_type").alias("chain"),
                            F.lower(F.trim("network")).alias("network"))
-    tagged = (failures.join(F.broadcast(prof), on="chain_uid", how="left")
+    tagged = (failures.join(prof, on="chain_uid", how="left")
               .join(covering, on=["chain_uid", "block_number"], how="left")
               .withColumn("pipeline", F.coalesce(F.col("pipeline"), F.lit("unknown"))))
     return Q.build_records(tagged, now_ms, max_retry)
@@ -136,8 +136,7 @@ def dlq_replay_job(spark: SparkSession, base_dir: str, out_dir: str, now_ms: int
     resolved.write.mode("append").parquet(f"{out_dir}/dlq_resolved")
     chosen = Q.replay_blocks(dlq, max_records, **filters).select("block_number")
     _reingest(bundle, chosen, out_dir)
-    # At most max_records blocks: a bounded broadcast.
-    landing = read_table(spark, base_dir, "rpc_landing").join(F.broadcast(chosen), on="block_number",
+    landing = read_table(spark, base_dir, "rpc_landing").join(chosen, on="block_number",
                                                               how="left_semi")
     again = V.capture_failures(landing)
     runs = read_table(spark, base_dir, "ingest_runs")

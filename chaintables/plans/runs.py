@@ -41,12 +41,12 @@ def _profile_key(name: str, network: str) -> list[Column]:
 def chain_profile_lookup(runs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach the matching chain profile to each run; flag 'missing' and 'duplicate' chains.
 
-    The chain dimension holds one row per chain, so it is broadcast.
+    The chain dimension holds one row per chain; Spark broadcasts it when its size allows.
     """
     prof = profiles.select(*_profile_key("chain_name", "network"), "chain_uid", "chain_type",
                            "interval_seconds", "primary_unit", "finality_blocks")
     r = runs.select("run_id", *_profile_key("chain_name", "network"))
-    j = r.join(F.broadcast(prof), on=["_k_name", "_k_net"], how="left")
+    j = r.join(prof, on=["_k_name", "_k_net"], how="left")
     agg = j.groupBy("run_id").agg(
         F.count("chain_uid").alias("_n"),
         F.first(F.struct("chain_uid", "chain_type", "interval_seconds", "primary_unit",
@@ -61,16 +61,17 @@ def chain_profile_lookup(runs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def require_known_chains(lookup: DataFrame) -> None:
     """Fail when any run names a missing or ambiguous chain (one small aggregate)."""
-    bad = lookup.where(F.col("lookup_status") != "ok").select("run_id", "lookup_status").limit(20).collect()
+    bad = lookup.where(F.col("lookup_status") != "ok").select("run_id", "lookup_status").limit(21).collect()
     if bad:
         raise ValueError("runs with unknown or ambiguous chains: "
-                         + ", ".join(f"{r.run_id}:{r.lookup_status}" for r in bad))
+                         + ", ".join(f"{r.run_id}:{r.lookup_status}" for r in bad[:20])
+                         + (", and more" if len(bad) > 20 else ""))
 
 
 def qualifying_backfills(runs: DataFrame) -> DataFrame:
     """Backfill runs whose from/to are decimal digits with from <= to; adds from_n, to_n."""
     f, t = F.trim(F.col("from_block")), F.trim(F.col("to_block"))
-    digits = r"^[0-9]+$"
+    digits = r"^[0-9]+\z"
     out = runs.withColumns({
         "from_n": F.when(f.rlike(digits), f.try_cast("bigint")),
         "to_n": F.when(t.rlike(digits), t.try_cast("bigint")),
@@ -86,8 +87,9 @@ def block_range(runs: DataFrame, chunk_blocks: int = DEFAULT_CHUNK_BLOCKS,
     chunks = q.select("run_id", *extra_cols, "to_n",
                       F.explode(F.sequence("from_n", "to_n", F.lit(chunk_blocks).cast("bigint")))
                       .alias("_start"))
-    if partitions:
-        chunks = chunks.repartition(partitions, "run_id", "_start")
+    # A fixed number of partitions: chunks are tiny rows that would otherwise be coalesced into one task.
+    partitions = partitions or int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = chunks.repartition(partitions, "run_id", "_start")
     end = F.least(F.col("_start") + F.lit(chunk_blocks - 1).cast("bigint"), F.col("to_n"))
     return chunks.select("run_id", *extra_cols,
                          F.explode(F.sequence("_start", end)).alias("block_number"))
@@ -163,7 +165,8 @@ def run_keys(runs: DataFrame, profiles: DataFrame) -> DataFrame:
     ``pipeline=..|chain=..|network=..|mode=..|unit=..|entities=a,b`` where unit
     is 'checkpoint' for move chains and 'block' otherwise.
     """
-    names = normalize_names(runs)
+    # Keys carry the mode as typed, in lower case: a restart finds the cursor of the run before it.
+    names = normalize_names(runs).drop("mode").join(runs.select("run_id", _mode().alias("mode")), on="run_id")
     lookup = chain_profile_lookup(runs, profiles)
     ents = runs.select("run_id", requested_entities().alias("entities"))
     j = names.join(lookup, on="run_id").join(ents, on="run_id")

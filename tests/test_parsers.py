@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import bruteforce as BF
 import pytest
 from helpers import assert_same_bag
@@ -30,19 +32,28 @@ def test_parser_matches_bruteforce(spark, request, folder, name, spark_fn, pytho
     assert_same_bag(spark_fn(bundle).collect(), python_fn(rows), f"{name}@{folder}")
 
 
-def test_nested_sample_two_calls(spark):
-    # Made-up call tree for the test: one root call with one sub-call.
-    payload = ('[{"txHash":"0xabc","result":{"type":"CALL","from":"0x1","to":"0x2","value":"0x10",'
-               '"gas":"0x5","gasUsed":"0x3","input":"0x","calls":[{"type":"STATICCALL","from":"0x2",'
-               '"to":"0x3","gas":"0x2","gasUsed":"0x1","input":"0x"}]}}]')
+def test_nested_trees_of_a_block(spark):
+    # Made up for the test: a transaction that fans out over three levels, and one without subcalls.
+    def call(kind, value=None, *calls):
+        return {"type": kind, "from": "0xa1", "to": "0xb2", "gas": "0xff"} | ({"value": value} if value else {}) | (
+            {"calls": list(calls)} if calls else {})
+
+    deep = call("CALL", "0x2a", call("DELEGATECALL", None, call("CREATE", "0x0"), call("CALL", "0x7")), call("STATICCALL"))
+    payload = json.dumps([{"txHash": "0xf00d", "result": deep}, {"transactionHash": "0xbeef", "result": call("CALL", "0x100")}])
     bundle = spark.createDataFrame(
-        [("c", 1, None, None, payload, "debug_traceBlockByNumber", None)],
+        [("c", 7, None, None, payload, "debug_traceBlockByNumber", None)],
         "chain_uid string, block_number long, block_payload string, receipts_payload string, "
         "traces_payload string, traces_method string, fetched_at timestamp")
-    rows = {r.trace_id: r for r in T.parse_traces_nested(bundle).collect()}
-    assert set(rows) == {"0xabc_root", "0xabc_0"}
-    assert rows["0xabc_0"].parent_trace_id == "0xabc_root"
-    assert rows["0xabc_root"].subtraces == 1 and rows["0xabc_root"].value == "16"
+    found = {r.trace_id: (r.parent_trace_id, r.depth, r.call_type, r.value and int(r.value), r.subtraces)
+             for r in T.parse_traces_nested(bundle).collect()}
+    assert found == {
+        "0xf00d_root": (None, 0, "CALL", 42, 2),
+        "0xf00d_0": ("0xf00d_root", 1, "DELEGATECALL", None, 2),
+        "0xf00d_0_0": ("0xf00d_0", 2, "CREATE", 0, 0),
+        "0xf00d_0_1": ("0xf00d_0", 2, "CALL", 7, 0),
+        "0xf00d_1": ("0xf00d_root", 1, "STATICCALL", None, 0),
+        "0xbeef_root": (None, 0, "CALL", 256, 0),
+    }
 
 
 def test_calls_null_voids_block(spark):
@@ -81,17 +92,12 @@ def test_latency_ema_long_sequence_crosses_chunks(spark):
     from chaintables.operators import metrics as M
     # Made-up landed rows: one method, enough rows to cross several chunks.
     n = 1200
-    old = (M.EMA_CHUNK, M.EMA_WINDOW)
-    M.EMA_CHUNK, M.EMA_WINDOW = 300, 200
-    try:
-        start = datetime(2026, 1, 1)
-        rows = [(f"r{i:05d}", "m", start + timedelta(seconds=i), float((i * 37) % 101),
-                 None if i % 7 == 0 else float(i % 13)) for i in range(n)]
-        df = spark.createDataFrame(rows, "request_id string, method string, fetched_at timestamp, "
-                                         "latency_ms double, queue_wait_ms double")
-        got = M.latency_ema(df).collect()
-    finally:
-        M.EMA_CHUNK, M.EMA_WINDOW = old
+    start = datetime(2026, 1, 1)
+    rows = [(f"r{i:05d}", "m", start + timedelta(seconds=i), float((i * 37) % 101),
+             None if i % 7 == 0 else float(i % 13)) for i in range(n)]
+    df = spark.createDataFrame(rows, "request_id string, method string, fetched_at timestamp, "
+                                     "latency_ms double, queue_wait_ms double")
+    got = M.latency_ema(df).collect()
     exp = BF.latency_ema([{"request_id": r[0], "method": r[1], "fetched_at": r[2], "latency_ms": r[3],
                            "queue_wait_ms": r[4]} for r in rows])
     assert_same_bag(got, exp, "ema long")
