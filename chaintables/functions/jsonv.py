@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Reading a nested value copies it recursively. With the usual thread stack of 1 MB that
-# overflows, and ends the executor, from about 1,200 levels on (600 nested calls), so deeper
-# payloads are not read. Deployments that start executors with a larger stack may raise this.
-MAX_NESTING = 1_000
-
 
 def _path(key: str) -> str:
     return "$" if key in ("", "$") else f"$.{key}"
 
 
 def parse_variant(text, nesting: int | None = None) -> Column:
-    """JSON text to VARIANT; null for malformed text or more levels than ``nesting`` (``MAX_NESTING`` unless given)."""
-    return F.from_json(F.col(text) if isinstance(text, str) else text, "variant", {"maxNestingDepth": str(nesting or MAX_NESTING)})
+    """JSON text to VARIANT; null for malformed text or more than 1,000 levels of nesting.
+
+    ``nesting`` raises that limit for callers that read no nested value: reading
+    one copies it recursively, which overflows a thread's usual stack of 1 MB, and
+    ends the executor, from about 1,200 levels on.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    if nesting is None:
+        return F.try_parse_json(text)
+    return F.from_json(text, "variant", {"maxNestingDepth": str(nesting)})
 
 
 def select_parsed(df: DataFrame, keep: list, **texts) -> DataFrame:

@@ -22,7 +22,7 @@ from chaintables.functions.jsonv import (
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
-# The EVM limits call depth to 1024 frames below the first. The JSON reader stops earlier (``jsonv.MAX_NESTING``).
+# The EVM limits call depth to 1024 frames below the first. The JSON reader stops earlier (see ``jsonv.parse_variant``).
 MAX_CALL_DEPTH = 1025
 # Levels expanded per stage. Real trees are shallow, so most blocks finish in
 # the first stage; later stages only run for blocks whose frontier is not empty.
