@@ -6,11 +6,12 @@ a paragraph of ``WORDS`` words (winnowing). A passage of ``REACH + WORDS - 1`` w
 51, always holds a whole paragraph that is the same wherever it stands.
 
 Like paragraphs start with the same shingle. Those that also agree in one of a few
-MinHashes share a band and are compared by the exact Jaccard similarity of
-their shingles. Equal paragraphs count once in this. Within a band each text is compared
-with the most frequent ones that no earlier text was similar to, so a template with
-thousands of variants takes no more than a few comparisons for each. Similar paragraphs
-form components; a component that spans documents is a repeated passage.
+MinHashes share a band and are compared by the exact Jaccard similarity of their
+shingles, repeats counted. At ``SIMILARITY`` two paragraphs of ``WIDTH`` shingles may
+differ in one. So each shows what it holds without one shingle, and in a band equal
+rests are exactly the similar pairs. The comparison is a join by key: every link of a
+template with thousands of variants is found, and no pair is visited. Similar
+paragraphs form components; a component that spans documents is a repeated passage.
 """
 
 from __future__ import annotations
@@ -39,27 +40,32 @@ def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
 BANDS = tune_bands()
 
 
-def shingles(text: bytes) -> np.ndarray:
-    """Hashes of all runs of five words, A-Z in lower case."""
+def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of five words, A-Z in lower case, and of all runs of four."""
     words = text.lower().split()
     if len(words) < SHINGLE:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     codes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
-    found = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    found = np.zeros(len(codes), np.uint64)
     for k in range(SHINGLE):
-        found = (found ^ (found >> np.uint64(31))) * MIX[0] + codes[k: k + len(found)]
-    return (found ^ (found >> np.uint64(29))) * MIX[1]
+        shorter, size = found, len(codes) - k
+        found = (found[:size] ^ (found[:size] >> np.uint64(31))) * MIX[0] + codes[k:]
+    return (found ^ (found >> np.uint64(29))) * MIX[1], shorter
 
 
-def cut(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First words of the paragraphs of a text, and the shingle hashes of each. Texts under ``WORDS`` words have none."""
-    codes = shingles(text)
+def cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of the paragraphs of a text, the shingle hashes of each, and whether four words in a row come twice in it.
+
+    Texts under ``WORDS`` words have no paragraphs.
+    """
+    codes, shorter = shingles(text)
     starts = len(codes) - WIDTH + 1
     if starts < 1:
-        return np.zeros(0, np.int64), np.zeros((0, WIDTH), np.uint64)
+        return np.zeros(0, np.int64), np.zeros((0, WIDTH), np.uint64), np.zeros(0, bool)
     runs = np.lib.stride_tricks.sliding_window_view(codes[:starts], min(REACH, starts))
     at = np.unique(runs.argmin(1) + np.arange(len(runs)))
-    return at, np.lib.stride_tricks.sliding_window_view(codes, WIDTH)[at]
+    inner = np.sort(np.lib.stride_tricks.sliding_window_view(shorter, WIDTH + 1)[at], 1)
+    return at, np.lib.stride_tricks.sliding_window_view(codes, WIDTH)[at], (inner[:, 1:] == inner[:, :-1]).any(1)
 
 
 def identity(sets: np.ndarray) -> np.ndarray:
@@ -73,37 +79,17 @@ def bands(sets: np.ndarray) -> list[np.ndarray]:
     return [((sets[:, 0] ^ (low >> np.uint64(32))) * MIX[50 + b] + low).view(np.int64) for b, low in enumerate(lowest)]
 
 
-def jaccard(a: set[int], b: set[int]) -> float:
-    """Exact similarity of two sets of hashes."""
-    return len(a & b) / len(a | b)
-
-
-def _similar(members: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` among the rows ``(band, times, content, hashes)`` of each band that are similar."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def rests(sets: np.ndarray, looped: np.ndarray) -> pa.Array:
+    """Hashes of what each paragraph holds without one shingle, in any order.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, leaders, having = None, [], {}
-        for batch in batches:
-            left, right = [], []
-            for key, content, data in zip(*(batch.column(c).to_pylist() for c in ("band", "content", "hashes"))):
-                if key != band:
-                    band, leaders, having = key, [], {}
-                hashes = set(np.frombuffer(data, np.uint64).tolist())
-                # Sets this similar share one of their largest members; only leaders with one are compared.
-                marks = sorted(hashes)[int(np.ceil(SIMILARITY * len(hashes))) - 1:]
-                for leader in sorted({n for m in marks for n in having.get(m, ())}):
-                    if jaccard(hashes, leaders[leader][1]) >= SIMILARITY:
-                        left.append(content)
-                        right.append(leaders[leader][0])
-                        break
-                else:
-                    for m in marks:
-                        having.setdefault(m, []).append(len(leaders))
-                    leaders.append((content, hashes))
-            yield common.rows_of(schema, (left, right))
-
-    return members.repartition("band").sortWithinPartitions("band", F.desc("times"), "content").mapInArrow(run, "a long, b long")
+    Paragraphs with the same first shingle and ``WIDTH - 1`` common ones share a rest. Shingles
+    overlap, so where no four words come twice only the last can differ, and its rest is enough.
+    """
+    mixed = (sets ^ (sets >> np.uint64(32))) * MIX[60]
+    without = (mixed.sum(1, dtype=np.uint64)[:, None] - mixed).view(np.int64)
+    needed = np.repeat(looped[:, None], WIDTH, 1)
+    needed[:, -1] = True
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(needed.sum(1))).astype(np.int32), without[needed])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -117,39 +103,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) doc_id", "text")
     keys = [f"band{b}" for b in range(BANDS)]
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64()), *((k, pa.int64()) for k in keys)])
+    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64()), ("rests", pa.list_(pa.int64())), *((k, pa.int64()) for k in keys)])
 
     def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                found = [cut(t) for t in common.utf8(part.column(1))]
-                sets = np.concatenate([s for _, s in found])
-                ids = np.repeat(part.column(0).to_numpy(), [len(a) for a, _ in found])
-                yield common.rows_of(schema, (ids, np.concatenate([a for a, _ in found]).astype(np.int32), identity(sets), *bands(sets)))
+                at, sets, looped = zip(*map(cut, common.utf8(part.column(1))))
+                ids = np.repeat(part.column(0).to_numpy(), list(map(len, at)))
+                sets = np.concatenate(sets)
+                yield common.rows_of(schema, (ids, np.concatenate(at).astype(np.int32), identity(sets), rests(sets, np.concatenate(looped)), *bands(sets)))
 
-    cuts = docs.mapInArrow(paragraphs, "doc_id long, at int, content long, " + ", ".join(f"{k} long" for k in keys))
+    cuts = docs.mapInArrow(paragraphs, "doc_id long, at int, content long, rests array<long>, " + ", ".join(f"{k} long" for k in keys))
     # Cutting again is cheaper than keeping all places; only the different paragraphs are written.
-    contents = common.stored(cuts.groupBy("content", *keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min_by("at", "doc_id").alias("at"), F.count("*").alias("times")))
-    # Bands in which different paragraphs meet, and those paragraphs.
-    banded = contents.selectExpr("content", f"explode(array({', '.join(keys)})) band")
-    alike = banded.withColumn("many", F.count("*").over(Window.partitionBy("band"))).where("many > 1").select("band", "content")
-    members = common.stored(alike.join(contents.select("content", "times", "low", "at"), "content"))
-    # The first place of each gives its shingles.
-    places = members.groupBy(F.col("low").alias("place_id")).agg(F.collect_set("at").alias("places"))
-    pairs = pa.schema([("content", pa.int64()), ("hashes", pa.binary())])
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.zeros((0, WIDTH), np.uint64)]
-            for text, places in zip(common.utf8(batch.column(0)), batch.column(1).to_pylist()):
-                at, own = cut(text)
-                sets.append(own[np.isin(at, places)])
-            sets = np.concatenate(sets)
-            yield common.rows_of(pairs, (identity(sets), [s.tobytes() for s in sets]))
-
-    shown = docs.join(places, F.col("doc_id") == F.col("place_id")).select("text", "places").mapInArrow(hashes, "content long, hashes binary").dropDuplicates(["content"])
-    roots = common.components(_similar(members.select("band", "times", "content").join(shown, "content")))
+    contents = common.stored(cuts.groupBy("content", "rests", *keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    shown = contents.selectExpr("content", "rests", f"explode(array({', '.join(keys)})) band").selectExpr("content", "band", "explode(rests) rest")
+    met = shown.groupBy("band", "rest").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first <> last")
+    roots = common.components(shown.join(met, ["band", "rest"]).selectExpr("content a", "first b"))
     rooted = common.checkpointed(contents.join(roots, F.col("content") == F.col("node"), "left").where("low <> high or root is not null")
                                  .selectExpr("content", "coalesce(root, content) root", "low", "high"))
     spread = rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id <> high")
