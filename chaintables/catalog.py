@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintables.operators import audit as A
 from chaintables.operators import bundle as B
 from chaintables.operators import delivery as DL
 from chaintables.operators import dlq as Q
@@ -486,3 +487,23 @@ def block_coverage_gaps(spark, base_dir):
 
 def latency_ema(spark, base_dir):
     return M.latency_ema(_t(spark, base_dir, "rpc_landing"))
+
+
+# ---- audits ------------------------------------------------------------------------------
+
+def block_audit(spark, base_dir):
+    b = V.complete_from(_checked(spark, base_dir))
+    return A.block_audit(E.parse_blocks(b), E.parse_transactions(b), E.parse_receipts(b), E.parse_logs(b), T.parse_traces(b))
+
+
+def address_value_flows(spark, base_dir):
+    return A.address_value_flows(T.parse_traces(V.complete_bundle(_bundle(spark, base_dir)), full=True))
+
+
+def block_interval_report(spark, base_dir):
+    blocks = materialize(E.parse_blocks(V.complete_bundle(_bundle(spark, base_dir))).select("chain_uid", "number", "timestamp"))
+    return A.block_interval_report(blocks, _t(spark, base_dir, "chain_profiles"))
+
+
+def reorg_depth_report(spark, base_dir):
+    return A.reorg_depth_report(H.reorg_versions(_t(spark, base_dir, "rpc_landing")), _t(spark, base_dir, "chain_profiles"))
