@@ -195,13 +195,15 @@ def dlq_backlog_report(spark, base_dir):
 
 
 def dlq_retry_pass(spark, base_dir):
-    return Q.dlq_retry_pass(_t(spark, base_dir, "dlq_log"), V.atomic_blocks(_bundle(spark, base_dir)),
-                            _dlq_now(spark, base_dir))
+    from chaintables.plans.jobs import dlq_retry_job
+    return dlq_retry_job(spark, base_dir, S.new_output_dir(spark, "dlq_retry"), _dlq_now(spark, base_dir)).select(
+        "id", "status", "retry_count", "next_retry_at", "last_attempt_at")
 
 
 def dlq_replay_pass(spark, base_dir):
-    return Q.dlq_replay_pass(_t(spark, base_dir, "dlq_log"), V.atomic_blocks(_bundle(spark, base_dir)),
-                             _dlq_now(spark, base_dir))
+    from chaintables.plans.jobs import dlq_replay_job
+    messages = dlq_replay_job(spark, base_dir, S.new_output_dir(spark, "dlq_replay"), _dlq_now(spark, base_dir))
+    return messages.where("status = 'resolved'").select("id", "block_number", "status", "last_attempt_at")
 
 
 def replay_blocks(spark, base_dir):
@@ -283,9 +285,10 @@ def checkpoint_row(spark, base_dir):
 
 
 def checkpoint_flush(spark, base_dir):
-    rows = checkpoint_row(spark, base_dir)
-    current = C.checkpoint_load(_t(spark, base_dir, "cursor_log"))
-    return C.checkpoint_flush(rows, current).select("msg_key", "cursor", "status")
+    from chaintables.plans.jobs import flush_cursors
+    atomic = V.atomic_blocks(_bundle(spark, base_dir))
+    return flush_cursors(spark, base_dir, S.new_output_dir(spark, "checkpoint_flush"), atomic, DEFAULT_NOW_MS).select(
+        "msg_key", "cursor", "status")
 
 
 # ---- reports ---------------------------------------------------------------------------
@@ -408,7 +411,8 @@ def dlq_build(spark, base_dir):
 
 
 def _table_counts(spark, written: dict[str, str]) -> DataFrame:
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+    # A table without rows has no files to take a schema from.
+    parts = [spark.read.schema("batch_id long").parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table"), "rows") for name, path in sorted(written.items())]
     out = parts[0]
     for p in parts[1:]:

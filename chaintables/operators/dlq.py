@@ -205,17 +205,22 @@ def dlq_resolve(dlq: DataFrame, atomic: DataFrame, now_ms: int) -> DataFrame:
         "ingest_timestamp")
 
 
-def dlq_retry_pass(dlq: DataFrame, atomic: DataFrame, now_ms: int) -> DataFrame:
-    """Messages a retry pass appends: due records resolve when their block is complete,
+def retry_messages(dlq: DataFrame, atomic: DataFrame, now_ms: int) -> DataFrame:
+    """Complete messages a retry pass appends: due records resolve when their block is complete,
     otherwise they take the retry/failed transition. Records not yet due are untouched."""
     due = current_records(dlq).where(eligible(now_ms))
     done = _completed_block_numbers(atomic).withColumn("_recovered", F.lit(True))
     marked = due.join(done, on="block_number", how="left")
     recovered = F.col("_recovered").isNotNull() & (F.col("block_number") != 0)
     resolved = resolve_transition(marked.where(recovered), now_ms)
-    retried = retry_transition(marked.where(~recovered), now_ms)
-    cols = ["id", "status", "retry_count", "next_retry_at", "last_attempt_at"]
-    return resolved.select(*cols).unionByName(retried.select(*cols))
+    return resolved.unionByName(retry_transition(marked.where(~recovered), now_ms))
+
+
+def unrecorded(records: DataFrame, dlq: DataFrame) -> DataFrame:
+    """New records without those that the log already holds open, whenever they were first seen."""
+    same = ["chain", "network", "pipeline", "entity", "block_number", "stage", "error_type", "error_message"]
+    known = current_records(dlq, [*same, "status"]).where(F.col("status").isin(*OPEN_STATUSES))
+    return records.join(known.select(*same).distinct(), on=same, how="left_anti")
 
 
 def build_records(failures: DataFrame, now_ms: int, max_retry: int = DEFAULT_MAX_RETRY) -> DataFrame:
@@ -288,9 +293,10 @@ def replay_stats(dlq: DataFrame, max_records: int = 100, **filters) -> DataFrame
     return counts.join(blocks, on="_k").select("scanned", "latest", "matched", "blocks")
 
 
-def dlq_replay_pass(dlq: DataFrame, atomic: DataFrame, now_ms: int, max_records: int = 100,
+def replay_messages(dlq: DataFrame, atomic: DataFrame, now_ms: int, max_records: int = 100,
                     **filters) -> DataFrame:
-    """Resolved message for each replayed record whose block is now complete."""
-    recs = replay_records(dlq, max_records, **filters)
-    hits = recs.join(_completed_block_numbers(atomic), on="block_number", how="left_semi")
-    return resolve_transition(hits, now_ms).select("id", "block_number", "status", "last_attempt_at")
+    """Complete resolved message of each replayed record whose block is now complete."""
+    recs = replay_records(dlq, max_records, **filters).select("id")
+    hits = (current_records(dlq).join(recs, on="id", how="left_semi")
+            .join(_completed_block_numbers(atomic), on="block_number", how="left_semi"))
+    return resolve_transition(hits, now_ms)

@@ -1,8 +1,11 @@
 """Batch jobs: backfill ingest, dead-letter retry and replay passes.
 
 Each job reads the landed tables, runs the operators, and writes its outputs
-below ``out_dir``: entity tables partitioned by chain, dead-letter messages
-and cursor messages appended as new files. The bundle of current responses
+below ``out_dir``: entity tables with a version per run, so that a block that
+is ingested again replaces its rows (``streaming.ingest.current_version`` reads
+them), and the ``dlq_log`` and ``cursor_log`` messages to append to the input
+tables of those names. A later run over the same ``out_dir`` continues from both,
+so running a job twice adds nothing. The bundle of current responses
 is computed once per job and checkpointed to the shared checkpoint folder,
 so every entity table, the failure records and the cursors are derived from
 the same snapshot without re-reading the landing table, and a lost executor
@@ -13,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,15 +25,38 @@ from chaintables.operators import dlq as Q
 from chaintables.operators import validation as V
 from chaintables.plans import cursor as C
 from chaintables.plans import runs as P
-from chaintables.session import checkpoint_dir
+from chaintables.session import checkpoint_dir, materialize
 from chaintables.sources import read_table
 from chaintables.operators import entities as E
-from chaintables.streaming.ingest import entity_tables, tables_of_complete
+from chaintables.streaming.ingest import tables_of_complete, write_version
 
 # A user processor maps the bundle of complete blocks to extra entity tables.
 Processor = Callable[[DataFrame], dict[str, DataFrame]]
 
 
+def message_log(spark: SparkSession, base_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Messages of a landed log table and those that earlier runs appended below ``out_dir``."""
+    landed = read_table(spark, base_dir, name)
+    try:
+        return landed.unionByName(spark.read.parquet(f"{out_dir}/{name}"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return landed
+
+
+def append_messages(messages: DataFrame, log: DataFrame, path: str) -> DataFrame:
+    """Append messages with all columns of ``log``; returns them as written.
+
+    Offsets rise from the last one of ``log``, with gaps between the parts of a run.
+    """
+    last = log.agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+    rows = messages.withColumn("offset", F.monotonically_increasing_id() + F.lit(last + 1))
+    rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                  for f in log.schema]).write.mode("append").parquet(path)
+    return log.sparkSession.read.parquet(path).where(F.col("offset") > last)
+
+
 def planned_landing(landing: DataFrame, runs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Landed rows of the blocks the backfill runs requested (with a resolved chain)."""
     planned = C.run_blocks(runs, profiles).select("chain_uid", "block_number").distinct()
@@ -72,31 +99,36 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     written = {}
 
     def write(name: str, df: DataFrame) -> None:
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").partitionBy("chain_uid").parquet(path)
-        written[name] = path
+        written[name] = f"{out_dir}/{name}"
+        write_version(df, written[name], now_ms)
 
     # Headers are parsed once; logs and traces take block context from the
     # written table.
-    write("blocks", E.parse_blocks(done))
-    tables = tables_of_complete(done, spark.read.parquet(written["blocks"]))
+    headers = E.parse_blocks(done)
+    write("blocks", headers)
+    stored = spark.read.schema(headers.withColumn("batch_id", F.lit(now_ms).cast("bigint")).schema).parquet(written["blocks"])
+    tables = tables_of_complete(done, stored.where(F.col("batch_id") == now_ms).drop("batch_id"))
     del tables["blocks"]
     tables.update(run_processors(done, processors or {}, complete=True))
     for name, df in tables.items():
         write(name, df)
-    failures = V.capture_failures(landing, validated=checked)
-    dlq_path = f"{out_dir}/dlq"
-    failure_records(failures, profiles, runs, now_ms).write.mode("append").parquet(dlq_path)
-    written["dlq"] = dlq_path
-    atomic = V.atomic_from(checked)
-    rows = C.checkpoint_row(runs, profiles, atomic, now_ms)
-    current = C.checkpoint_load(read_table(spark, base_dir, "cursor_log"))
-    cursor_path = f"{out_dir}/cursor"
-    C.checkpoint_flush(rows, current).write.mode("append").parquet(cursor_path)
-    written["cursor"] = cursor_path
+    write_version(done.select("chain_uid", "block_number"), f"{out_dir}/block_versions", now_ms)
+    log = message_log(spark, base_dir, out_dir, "dlq_log")
+    records = failure_records(V.capture_failures(landing, validated=checked), profiles, runs, now_ms)
+    written["dlq"] = f"{out_dir}/dlq_log"
+    append_messages(materialize(Q.unrecorded(records, log)), log, written["dlq"])
+    written["cursor"] = f"{out_dir}/cursor_log"
+    flush_cursors(spark, base_dir, out_dir, V.atomic_from(checked), now_ms)
     return written
 
 
+def flush_cursors(spark: SparkSession, base_dir: str, out_dir: str, atomic: DataFrame, now_ms: int) -> DataFrame:
+    """Append the cursor messages of backfill runs whose cursor moved or that ended; returns them."""
+    log = message_log(spark, base_dir, out_dir, "cursor_log")
+    rows = C.checkpoint_row(read_table(spark, base_dir, "ingest_runs"), read_table(spark, base_dir, "chain_profiles"), atomic, now_ms)
+    return append_messages(materialize(C.checkpoint_flush(rows, C.checkpoint_load(log))), log, f"{out_dir}/cursor_log")
+
+
 def run_processors(bundle: DataFrame, processors: dict[str, Processor],
                    complete: bool = False) -> dict[str, DataFrame]:
     """Apply user processors to the complete blocks of a bundle
@@ -109,44 +141,37 @@ def run_processors(bundle: DataFrame, processors: dict[str, Processor],
 
 
 def dlq_retry_job(spark: SparkSession, base_dir: str, out_dir: str, now_ms: int) -> DataFrame:
-    """Retry pass: append resolved / retry / failed messages and re-ingest recovered blocks.
-
-    The cursor is never moved by a retry.
-    """
-    dlq = read_table(spark, base_dir, "dlq_log")
-    bundle = B.raw_bundle(read_table(spark, base_dir, "rpc_landing")).checkpoint()
-    atomic = V.atomic_blocks(bundle)
-    messages = Q.dlq_retry_pass(dlq, atomic, now_ms)
-    messages.write.mode("append").parquet(f"{out_dir}/dlq")
-    recovered = (messages.where(F.col("status") == "resolved")
-                 .join(Q.current_records(dlq).select("id", "block_number"), on="id")
-                 .select("block_number").distinct())
-    _reingest(bundle, recovered, out_dir)
-    return spark.read.parquet(f"{out_dir}/dlq")
+    """Retry pass: re-ingest the recovered blocks of due records, then append and return
+    their resolved / retry / failed messages. The cursor is never moved by a retry."""
+    log = message_log(spark, base_dir, out_dir, "dlq_log")
+    due = (Q.current_records(log, ["status", "retry_count", "max_retry", "next_retry_at", "block_number"])
+           .where(Q.eligible(now_ms)).select("block_number").distinct())
+    landing = read_table(spark, base_dir, "rpc_landing").join(due, on="block_number", how="left_semi")
+    checked = materialize(V.validate(B.raw_bundle(landing)))
+    messages = materialize(Q.retry_messages(log, V.atomic_from(checked), now_ms))
+    _reingest(V.complete_from(checked), out_dir, now_ms)
+    return append_messages(messages, log, f"{out_dir}/dlq_log")
 
 
 def dlq_replay_job(spark: SparkSession, base_dir: str, out_dir: str, now_ms: int,
                    max_records: int = 100, **filters) -> DataFrame:
-    """Replay pass: re-ingest selected blocks, resolve the records of blocks that succeed,
-    and write a new pending record for a block that fails again. The cursor never moves."""
-    dlq = read_table(spark, base_dir, "dlq_log")
-    bundle = B.raw_bundle(read_table(spark, base_dir, "rpc_landing")).checkpoint()
-    atomic = V.atomic_blocks(bundle)
-    resolved = Q.dlq_replay_pass(dlq, atomic, now_ms, max_records, **filters)
-    resolved.write.mode("append").parquet(f"{out_dir}/dlq_resolved")
-    chosen = Q.replay_blocks(dlq, max_records, **filters).select("block_number")
-    _reingest(bundle, chosen, out_dir)
-    landing = read_table(spark, base_dir, "rpc_landing").join(chosen, on="block_number",
-                                                              how="left_semi")
-    again = V.capture_failures(landing)
-    runs = read_table(spark, base_dir, "ingest_runs")
-    failure_records(again, read_table(spark, base_dir, "chain_profiles"), runs, now_ms) \
-        .write.mode("append").parquet(f"{out_dir}/dlq")
-    return resolved
-
-
-def _reingest(bundle: DataFrame, blocks: DataFrame, out_dir: str) -> None:
-    """Write the entity rows of the given (recovered) blocks."""
-    chosen = bundle.join(blocks, on="block_number", how="left_semi")
-    for name, df in entity_tables(chosen).items():
-        df.write.mode("append").partitionBy("chain_uid").parquet(f"{out_dir}/reingested_{name}")
+    """Replay pass: re-ingest selected blocks, then append and return the resolved messages of
+    the blocks that succeed and a new pending record for each failure that has none open.
+    The cursor never moves."""
+    log = message_log(spark, base_dir, out_dir, "dlq_log")
+    chosen = materialize(Q.replay_blocks(log, max_records, **filters).select("block_number"))
+    landing = read_table(spark, base_dir, "rpc_landing").join(chosen, on="block_number", how="left_semi")
+    checked = materialize(V.validate(B.raw_bundle(landing)))
+    resolved = Q.replay_messages(log, V.atomic_from(checked), now_ms, max_records, **filters)
+    again = failure_records(V.capture_failures(landing, validated=checked), read_table(spark, base_dir, "chain_profiles"),
+                            read_table(spark, base_dir, "ingest_runs"), now_ms)
+    messages = materialize(resolved.unionByName(Q.unrecorded(again, log), allowMissingColumns=True))
+    _reingest(V.complete_from(checked), out_dir, now_ms)
+    return append_messages(messages, log, f"{out_dir}/dlq_log")
+
+
+def _reingest(done: DataFrame, out_dir: str, version: int) -> None:
+    """Write the entity rows of complete blocks as their newest version."""
+    for name, df in tables_of_complete(done).items():
+        write_version(df, f"{out_dir}/{name}", version)
+    write_version(done.select("chain_uid", "block_number"), f"{out_dir}/block_versions", version)
