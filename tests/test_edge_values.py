@@ -94,3 +94,12 @@ def test_second_flush_writes_nothing(spark):
     written = cursor.checkpoint_flush(rows, current)
     assert [tuple(r) for r in written.collect()] == [("k", 9, "eos")]
     assert cursor.checkpoint_flush(rows, current.union(written)).count() == 0
+
+
+def test_head_jump_over_many_blocks(spark):
+    from chaintables.plans.heads import head_follow
+    # Made-up polls: the head jumps by 25,000 blocks.
+    polls = spark.sql("select id poll_id, 'c' chain_uid, 'u' upstream, timestamp_seconds(id) observed_at, "
+                      "if(id = 0, '0x5', '0x61ad') head_hex from range(2)")
+    found = [(r.block_number, r.poll_id) for r in head_follow(polls).collect()]
+    assert sorted(found) == [(5, 0)] + [(n, 1) for n in range(6, 25_006)]
