@@ -253,6 +253,15 @@ def reorg_versions(spark, base_dir):
     return H.reorg_versions(_t(spark, base_dir, "rpc_landing"))
 
 
+def reorg_reconcile(spark, base_dir):
+    from chaintables.plans import jobs, reorg
+    out_dir = S.new_output_dir(spark, "reorg_reconcile")
+    versions = materialize(reorg.reconcile(reorg.block_versions(_t(spark, base_dir, "rpc_landing"))))
+    jobs.publish(V.complete_from(_checked(spark, base_dir)), out_dir, 0)
+    jobs.withdraw_orphans(spark, out_dir, versions, 1)
+    return versions
+
+
 def upstream_head_lag(spark, base_dir):
     return H.upstream_head_lag(_t(spark, base_dir, "head_polls"))
 
@@ -391,7 +400,10 @@ def sink_envelope(spark, base_dir):
 
 
 def normalize_entity(spark, base_dir):
-    return S.normalize_entity(_bundle(spark, base_dir, [B.BLOCK_METHOD]))
+    from chaintables.plans.jobs import record_overflows
+    bundle = _bundle(spark, base_dir, [B.BLOCK_METHOD])
+    record_overflows(spark, base_dir, S.new_output_dir(spark, "normalize_entity"), bundle, DEFAULT_NOW_MS)
+    return S.normalize_entity(bundle)
 
 
 def sink_roundtrip(spark, base_dir):
@@ -449,19 +461,17 @@ def stream_ingest(spark, base_dir):
 
 
 def realtime_ingest_stream(spark, base_dir):
-    from chaintables.streaming.ingest import realtime_ingest
-    tables = realtime_ingest(spark, base_dir, S.new_output_dir(spark, "realtime_ingest"))
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
-             for n, df in sorted(tables.items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    from chaintables.streaming import realtime
+    out_dir = S.new_output_dir(spark, "realtime_ingest")
+    realtime.realtime_ingest(spark, base_dir, out_dir)
+    return realtime.table_rows(spark, out_dir)
 
 
 def stream_exactly_once(spark, base_dir):
-    from chaintables.streaming.exactly_once import replay_check
-    return replay_check(spark, base_dir, S.new_output_dir(spark, "exactly_once"))
+    from chaintables.streaming import realtime
+    out_dir = S.new_output_dir(spark, "exactly_once")
+    realtime.realtime_ingest(spark, base_dir, out_dir)
+    return realtime.committed_batches(spark, out_dir)
 
 
 def dlq_latest_stream(spark, base_dir):

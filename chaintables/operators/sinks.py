@@ -59,6 +59,15 @@ def normalize_entity(bundle: DataFrame) -> DataFrame:
                          "total_difficulty", "base_fee_per_gas")
 
 
+def overflow_failures(bundle: DataFrame) -> DataFrame:
+    """Failure rows (as ``validation.capture_failures``) of headers whose nonce overflows int64."""
+    return normalize_entity(bundle).where("not nonce_ok").select(
+        "chain_uid", F.col("number").alias("block_number"), F.lit("block").alias("entity"), F.lit("sink").alias("stage"),
+        F.lit("ValueOverflow").alias("error_type"), F.lit("nonce exceeds a signed 64-bit integer").alias("error_message"),
+        F.to_json(F.struct("number", F.lit("nonce").alias("field"))).alias("payload"), F.lit("{}").alias("context"),
+        F.lit(None).cast("string").alias("request_id"))
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_dir(spark)}/{name}/{uuid.uuid4().hex}"

@@ -115,6 +115,17 @@ def resume_start(runs: DataFrame, profiles: DataFrame, current: DataFrame) -> Da
                     F.when(start.isNull(), F.lit("latest")).otherwise(F.lit("number")).alias("start_mode"))
 
 
+def remaining(runs: DataFrame, profiles: DataFrame, current: DataFrame) -> DataFrame:
+    """The run requests, each backfill starting behind its saved cursor.
+
+    A backfill that has reached its end starts above it, and so no longer qualifies.
+    """
+    starts = resume_start(runs, profiles, current).select("run_id", F.col("start_block").cast("string").alias("_start"))
+    backfill = (F.lower(F.trim("mode")) == "backfill") & F.col("_start").isNotNull()
+    return (runs.join(starts, on="run_id", how="left")
+            .withColumn("from_block", F.when(backfill, F.col("_start")).otherwise(F.col("from_block"))).drop("_start"))
+
+
 # Blocks per bucket when numbering missing blocks of a chain.
 GAP_BUCKET_BLOCKS = 100_000
 

@@ -95,16 +95,23 @@ def tables_of_complete(done: DataFrame, blocks: DataFrame | None = None) -> dict
     }
 
 
+#: Height ranges that a micro-batch may read per chain.
+RANGES_PER_CHAIN = 32
+
+
 def touched_span(touched: DataFrame) -> Column:
-    """Filter: for each chain in ``touched``, block_number within its min..max.
+    """Filter: block_number within the height ranges of its chain that ``touched`` falls into.
 
-    ``touched`` holds (chain_uid, block_number) keys; its per-chain summary has
-    one row per chain, so it is small enough to bring to the driver.
+    A chain's touched heights are cut into ``RANGES_PER_CHAIN`` equal parts, each narrowed to
+    what it holds, so one late row for an old block does not add all blocks since. The driver
+    gets one row per part.
     """
-    spans = touched.groupBy("chain_uid").agg(F.min("block_number").alias("lo"),
-                                             F.max("block_number").alias("hi")).collect()
+    ends = touched.groupBy("chain_uid").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
+    part = F.floor((F.col("block_number") - F.col("lo")) * RANGES_PER_CHAIN / (F.col("hi") - F.col("lo") + 1))
+    parts = touched.join(ends, on="chain_uid").groupBy("chain_uid", part.alias("part")).agg(
+        F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()
     cond = F.lit(False)
-    for r in spans:
+    for r in parts:
         cond = cond | ((F.col("chain_uid") == r["chain_uid"])
                        & F.col("block_number").between(r["lo"], r["hi"]))
     return cond
@@ -113,42 +120,47 @@ def touched_span(touched: DataFrame) -> Column:
 class BlockRecompute:
     """foreachBatch handler: recompute the blocks a micro-batch touched and write versions.
 
-    ``tables`` maps the bundle of the touched blocks to the DataFrames to
-    write (one folder each). ``landing_reader`` returns the landed table as a
-    batch DataFrame; it is read on every micro-batch, so newly landed files
-    are visible. With ``validated=True`` the bundle handed to ``tables`` is
-    already validated (``validation.validate``), so tables that need
-    complete blocks and block counts share one validation per batch.
+    ``tables`` maps the bundle of the touched blocks, their landed rows and the
+    batch id to the DataFrames to write (one folder each). ``landing_reader`` returns the
+    landed table as a batch DataFrame; it is read on every micro-batch, so newly landed files
+    are visible. ``methods`` limits the bundle to the responses that the tables need. With
+    ``validated=True`` the bundle handed to ``tables`` is already validated
+    (``validation.validate``), so tables that need complete blocks and block counts share one
+    validation per batch. ``finish`` gets the batch id once the batch's rows are current.
     """
 
     def __init__(self, landing_reader: Callable[[], DataFrame], out_dir: str,
-                 tables: Callable[[DataFrame], dict[str, DataFrame]], validated: bool = False):
+                 tables: Callable[[DataFrame, DataFrame, int], dict[str, DataFrame]], methods=B.ALL_METHODS,
+                 validated: bool = False, finish: Callable[[int], None] | None = None):
         self.landing_reader = landing_reader
         self.out_dir = out_dir.rstrip("/")
         self.tables = tables
+        self.methods = methods
         self.validated = validated
+        self.finish = finish
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The key set is read three times (span, semi-join, versions); kept in
+        # The key set is read several times (ranges, semi-join, versions); kept in
         # cache so the batch's new files are scanned once.
         touched = batch.select(*KEYS).distinct().persist()
         bundle = None
         try:
-            # The height span each chain touched (one row per chain) becomes a
-            # literal range filter, which reaches the Parquet scan: files and row
-            # groups outside the span are skipped instead of read on every batch.
+            # Touched height ranges become a literal filter, which reaches the Parquet
+            # scan: files and row groups outside them are skipped instead of read.
             landed = self.landing_reader().where(touched_span(touched))
             # The touched keys grow with the trigger size, so the join strategy is
             # left to the runtime's measured size (broadcast only when small).
             landed = landed.join(touched, on=KEYS, how="left_semi")
-            bundle = B.raw_bundle(landed)
+            bundle = B.raw_bundle(landed, self.methods)
             if self.validated:
                 bundle = V.validate(bundle)
             bundle = bundle.persist()
-            for name, df in self.tables(bundle).items():
+            for name, df in self.tables(bundle, landed, batch_id).items():
                 write_version(df, f"{self.out_dir}/{name}", batch_id)
-            # Written last: a version becomes current only once its rows are in place.
+            # Written after them: a version becomes current only once its rows are in place.
             write_version(touched, f"{self.out_dir}/block_versions", batch_id)
+            if self.finish is not None:
+                self.finish(batch_id)
         finally:
             if bundle is not None:
                 bundle.unpersist()
@@ -166,25 +178,10 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 def stream_ingest(spark: SparkSession, base_dir: str, out_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Enriched transactions maintained by a stream over the landing table."""
-    landing = read_stream(spark, base_dir, "rpc_landing", max_files_per_trigger)
+    methods = [B.BLOCK_METHOD, B.RECEIPTS_METHOD]
+    # Only responses that count can change a transaction; failed fetches start no work.
+    landing = B.counting_responses(read_stream(spark, base_dir, "rpc_landing", max_files_per_trigger), methods)
     handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir,
-                             lambda b: {"transactions": enriched_transactions(b)})
+                             lambda b, *_: {"transactions": enriched_transactions(b)}, methods)
     run_available(landing.select(*KEYS), handler, f"{out_dir}/_checkpoint")
     return current_version(spark, out_dir, "transactions")
-
-
-def realtime_ingest(spark: SparkSession, base_dir: str, out_dir: str,
-                    max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Entity tables and failure records of complete blocks, maintained by a stream."""
-    landing = read_stream(spark, base_dir, "rpc_landing", max_files_per_trigger)
-
-    def tables(checked: DataFrame) -> dict[str, DataFrame]:
-        out = tables_of_complete(V.complete_from(checked))
-        out["atomic_blocks"] = V.atomic_from(checked)
-        return out
-
-    handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, tables,
-                             validated=True)
-    run_available(landing.select(*KEYS), handler, f"{out_dir}/_checkpoint")
-    names = ["blocks", "transactions", "logs", "traces", "atomic_blocks"]
-    return {n: current_version(spark, out_dir, n) for n in names}

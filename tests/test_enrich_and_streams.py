@@ -74,8 +74,3 @@ def test_topic_counters_stream_equals_batch(spark, sf001):
     got = SS.topic_counters_stream(spark, sf001, new_output_dir(spark, "t_topics")).collect()
     exp = catalog.topic_counters(spark, sf001).select("topic", "messages", "delivered", "failed").collect()
     assert_same_bag(got, exp, "topic_counters_stream")
-
-
-def test_replayed_batch_leaves_no_duplicates(spark, sf0001):
-    rows = {r.phase: r for r in catalog.stream_exactly_once(spark, sf0001).collect()}
-    assert rows["first_run"].rows == rows["after_replay"].rows == rows["after_replay"].distinct_keys

@@ -52,3 +52,43 @@ def test_flushed_cursors_are_loaded_again(spark, sf001, atomic):
     assert first and jobs.flush_cursors(spark, sf001, out, atomic, 6).count() == 0
     loaded = cursor.checkpoint_load(jobs.message_log(spark, sf001, out, "cursor_log")).where(F.col("updated_at_ms") == 5)
     assert {(r.msg_key, r.cursor, r.status) for r in loaded.collect()} == {(r.msg_key, r.cursor, r.status) for r in first}
+
+
+def test_backfill_writes_what_was_asked_and_resumes(spark, sf0001):
+    # Made-up runs over the landed blocks of one chain: headers of all, transactions of the first.
+    landing = read_table(spark, sf0001, "rpc_landing")
+    done = validation.atomic_blocks(bundle.raw_bundle(landing)).where("complete").collect()
+    chain = max({r.chain_uid for r in done}, key=lambda c: sum(r.chain_uid == c for r in done))
+    blocks = sorted(r.block_number for r in done if r.chain_uid == chain)
+    base, out = sinks.new_output_dir(spark, "base"), sinks.new_output_dir(spark, "backfill")
+    for t in ("rpc_landing", "chain_profiles", "dlq_log", "cursor_log"):
+        read_table(spark, sf0001, t).write.parquet(f"{base}/{t}.parquet")
+    runs = read_table(spark, sf0001, "ingest_runs")
+    profile = read_table(spark, sf0001, "chain_profiles").where(F.col("chain_uid") == chain).first()
+    asked = [(1, "headers", blocks[0], blocks[-1], ["block"]), (2, "transfers", blocks[0], blocks[0], ["transaction"])]
+    rows = [(i, None, p, profile.chain_name, profile.network, "backfill", str(a), str(b), e, 0) for i, p, a, b, e in asked]
+    assert runs.columns == ["run_id", "requested_at", "pipeline", "chain_name", "network", "mode", "from_block", "to_block", "entities", "delay_ms"]
+    spark.createDataFrame(rows, runs.schema).write.parquet(f"{base}/ingest_runs.parquet")
+
+    jobs.backfill_ingest(spark, base, out, 5)
+    assert {r.number for r in current_version(spark, out, "blocks").collect()} == set(blocks)
+    assert {r.block_number for r in current_version(spark, out, "transactions").collect()} <= {blocks[0]}
+    log = jobs.message_log(spark, base, out, "cursor_log").where("updated_at_ms = 5")
+    reached = {r.pipeline: r.cursor for r in log.collect()}
+    assert reached["transfers"] == blocks[0] and reached["headers"] >= blocks[0]
+    left = cursor.remaining(read_table(spark, base, "ingest_runs"), read_table(spark, base, "chain_profiles"), cursor.checkpoint_load(log))
+    assert {r.pipeline: int(r.from_block) for r in left.collect()} == {p: c + 1 for p, c in reached.items()}
+
+
+def test_orphaned_blocks_leave_all_tables(spark, sf0001):
+    out = sinks.new_output_dir(spark, "orphans")
+    jobs.publish(validation.complete_bundle(bundle.raw_bundle(read_table(spark, sf0001, "rpc_landing"))), out, 0)
+    before = current_version(spark, out, "blocks").collect()
+    gone = before[0]
+    # Made-up verdict: one published block is orphaned.
+    verdict = spark.createDataFrame([(r.chain_uid, r.number, r.hash, r != gone) for r in before],
+                                    "chain_uid string, block_number long, hash string, canonical boolean")
+    jobs.withdraw_orphans(spark, out, verdict, 1)
+    for t, height in (("blocks", "number"), ("transactions", "block_number"), ("traces", "block_number")):
+        assert (gone.chain_uid, gone.number) not in {(r.chain_uid, r[height]) for r in current_version(spark, out, t).collect()}
+    assert current_version(spark, out, "blocks").count() == len(before) - 1
