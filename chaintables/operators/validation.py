@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintables.functions.jsonv import has_key, json_list, select_parsed
+from chaintables.functions.jsonv import json_list, select_parsed
 from chaintables.functions.settle import settle
 from chaintables.operators.bundle import (
     ALL_METHODS, BLOCK_METHOD, FLAT_TRACE_METHOD, NESTED_TRACE_METHOD, RECEIPTS_METHOD,
