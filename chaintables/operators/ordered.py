@@ -2,10 +2,11 @@
 
 A plain ``Window.partitionBy(chain).orderBy(time)`` sends every row of a chain
 to one task; a busy chain can hold a large share of all rows. These helpers
-split each key's sequence into time buckets (e.g. hours): the running value
-inside a bucket is a window over (key, bucket), and the carry from earlier
-buckets is a prefix over the small per-bucket summary table. Both windows
-are bounded by bucket size or bucket count, never by the key's full history.
+split each key's sequence into buckets (ranges of about equally many rows, see
+``in_ranges``, or fixed ranges of heights): the running value inside a bucket
+is a window over (key, bucket), and the carry from earlier buckets is a prefix
+over the small per-bucket summary table. Both windows are bounded by bucket
+size or bucket count, never by the key's full history.
 """
 
 from __future__ import annotations
@@ -13,6 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintables.session import materialize
+
+
+def in_ranges(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """``df`` with ``range``: a bucket that rises along ``order`` within each key.
+
+    All ranges hold about the same number of rows, however fast a key's rows come, and
+    there are as many as shuffle partitions. They are drawn from a sample of the rows, so the
+    result is checkpointed to stay the same for every reader.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(parts, *keys, *order).withColumn("range", F.spark_partition_id()))
+
 
 def _bucket_window(keys, order, end=0):
     return Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -28,7 +42,7 @@ def prefix_max(df: DataFrame, keys: list[str], order: list[str], value: str, buc
     """Add ``out`` = max of ``value`` over rows of the same key up to this row.
 
     Rows are ordered by ``order``; ``bucket`` must be non-decreasing along that
-    order (e.g. the hour of the ordering timestamp). ``inclusive=False``
+    order (e.g. the range of ``in_ranges``). ``inclusive=False``
     excludes the row itself (the max over strictly earlier rows).
     """
     whole = Window.partitionBy(*keys, "_bk")
@@ -59,11 +73,6 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
             .drop("_bk", "_carry", "_prev", "_first", "_blast"))
 
 
-def hour_bucket(ts) -> Column:
-    x = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", x)
-
-
 def global_position(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
                     out: str) -> DataFrame:
     """Add ``out`` = 1-based position of each row within its key, in ``order``.
