@@ -102,16 +102,25 @@ RANGES_PER_CHAIN = 32
 def touched_span(touched: DataFrame) -> Column:
     """Filter: block_number within the height ranges of its chain that ``touched`` falls into.
 
-    A chain's touched heights are cut into ``RANGES_PER_CHAIN`` equal parts, each narrowed to
+    ``touched`` holds distinct keys. A chain gives one range if at least half of it was touched.
+    Otherwise its heights are cut into ``RANGES_PER_CHAIN`` equal parts, each narrowed to
     what it holds, so one late row for an old block does not add all blocks since. The driver
-    gets one row per part.
+    gets one row per range.
     """
-    ends = touched.groupBy("chain_uid").agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
-    part = F.floor((F.col("block_number") - F.col("lo")) * RANGES_PER_CHAIN / (F.col("hi") - F.col("lo") + 1))
-    parts = touched.join(ends, on="chain_uid").groupBy("chain_uid", part.alias("part")).agg(
-        F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).collect()
+    def ranges(*by) -> list:
+        return touched.groupBy("chain_uid", *by).agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"),
+                                                     F.count("*").alias("n")).collect()
+
+    found = ranges()
+    sparse = [r for r in found if r["hi"] - r["lo"] + 1 > 2 * r["n"]]
+    if sparse:
+        part = F.lit(0)
+        for r in sparse:
+            width = -(-(r["hi"] - r["lo"] + 1) // RANGES_PER_CHAIN)
+            part = F.when(F.col("chain_uid") == r["chain_uid"], F.floor((F.col("block_number") - r["lo"]) / width)).otherwise(part)
+        found = ranges(part.alias("part"))
     cond = F.lit(False)
-    for r in parts:
+    for r in found:
         cond = cond | ((F.col("chain_uid") == r["chain_uid"])
                        & F.col("block_number").between(r["lo"], r["hi"]))
     return cond

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
 from chaintables import catalog
@@ -51,3 +52,9 @@ def test_touched_span_reaches_the_scan(spark, sf001):
             if r["chain_uid"] in spans
             and spans[r["chain_uid"]][0] <= r["block_number"] <= spans[r["chain_uid"]][1]]
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_a_late_row_adds_only_its_own_heights(spark):
+    keys = spark.createDataFrame([("a", 7)] + [("a", 1_000_000 + i) for i in range(20)] + [("b", 5)], "chain_uid string, block_number long")
+    blocks = spark.range(0, 1_000_030).selectExpr("'a' chain_uid", "id block_number").union(spark.range(10).selectExpr("'b'", "id"))
+    assert_same_bag(blocks.where(touched_span(keys)).collect(), keys.collect())
