@@ -106,7 +106,8 @@ def find(text: str, strong_bits: float = STRONG_BITS) -> list[tuple[int, int, st
     """``(start, end, kind)`` of every secret, by start and then kind as listed in ``KINDS``.
 
     Offsets count code points, the end is exclusive. A ``guess`` span covers the
-    value only, and none comes out where the patterns have a span already.
+    whole value and may overlap a pattern's span, as where a password starts with plain
+    characters and goes on with other signs. None comes out for a value that a pattern covers.
     """
     spans = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -116,7 +117,9 @@ def find(text: str, strong_bits: float = STRONG_BITS) -> list[tuple[int, int, st
         taken = [(a, b) for a, _, b in spans]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in taken) and not _wordlike(text[start:end]) and guess_bits(text[start:end]) >= strong_bits:
+            # Behind a value without quotes, closing punctuation belongs to the text around it.
+            least = end if text[start - 1] in "\"'" else start + len(text[start:end].rstrip(",;:.)]}>"))
+            if not any(a <= start and least <= b for a, b in taken) and not _wordlike(text[start:end]) and guess_bits(text[start:end]) >= strong_bits:
                 spans.append((start, 3, end))
     return [(a, b, KINDS[k]) for a, k, b in sorted(spans)]
 
