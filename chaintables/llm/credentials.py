@@ -28,7 +28,7 @@ HEX = re.compile("[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
 #: Contexts wider than the pattern's: more names, ``is`` as the link, any signs in a quoted value.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\s{0,3}(?:[:=]{1,2}>?|\bis\b:?)\s{0,3}(?:"([^"\n]{8,})"|'([^'\n]{8,})'|([^\s"']{8,}))""", re.I | re.A)
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|credentials?)["']?\s{0,3}(?:[:=]{1,2}>?|\b(is)\b:?)\s{0,3}(?:"([^"\n]{8,})"|'([^'\n]{8,})'|([^\s"']{8,}))""", re.I | re.A)
 HINTS = ("passw", "secret", "token", "apikey", "api_key", "api-key", "passphrase", "passcode", "pwd", "credential")
 STRONG_BITS = 40.0
 
@@ -97,7 +97,7 @@ COMMON = {w: rank for rank, w in enumerate(dict.fromkeys(COMMON_WORDS), 1)}
 
 
 def _wordlike(value: str) -> bool:
-    """Letters that read like a word or name: prose after ``password is`` is no secret."""
+    """Letters that read like a word or name. Without quotes after ``password is``, that is prose and no secret."""
     bare = value.strip(".,;:!?()")
     return all(part.isalpha() and part[1:] == part[1:].lower() for part in re.split("[ '-]", bare) if part)
 
@@ -119,7 +119,7 @@ def find(text: str, strong_bits: float = STRONG_BITS) -> list[tuple[int, int, st
             start, end = m.span(m.lastindex)
             # Behind a value without quotes, closing punctuation belongs to the text around it.
             least = end if text[start - 1] in "\"'" else start + len(text[start:end].rstrip(",;:.)]}>"))
-            if not any(a <= start and least <= b for a, b in taken) and not _wordlike(text[start:end]) and guess_bits(text[start:end]) >= strong_bits:
+            if not any(a <= start and least <= b for a, b in taken) and not (m[1] and m.lastindex == 4 and _wordlike(text[start:end])) and guess_bits(text[start:end]) >= strong_bits:
                 spans.append((start, 3, end))
     return [(a, b, KINDS[k]) for a, k, b in sorted(spans)]
 
