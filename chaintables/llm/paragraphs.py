@@ -1,17 +1,12 @@
-"""Passages that repeat across documents, found by MinHash over short paragraphs.
-
-Repeated passages begin anywhere in a text, so paragraphs are cut by content: of each
-run of ``REACH`` neighbouring five-word shingles the one with the smallest hash starts
-a paragraph of ``WORDS`` words (winnowing). A passage of ``REACH + WORDS - 1`` words, or
-51, always holds a whole paragraph that is the same wherever it stands.
-
-Like paragraphs start with the same shingle. Those that also agree in one of a few
-MinHashes share a band and are compared by the exact Jaccard similarity of their
-shingles, repeats counted. At ``SIMILARITY`` two paragraphs of ``WIDTH`` shingles may
-differ in one. So each shows what it holds without one shingle, and in a band equal
-rests are exactly the similar pairs. The comparison is a join by key: every link of a
-template with thousands of variants is found, and no pair is visited. Similar
-paragraphs form components; a component that spans documents is a repeated passage.
+"""Passages that documents share, from their first word to their last.
+
+Seeds find the documents to compare: of each run of ``REACH`` neighbouring runs of
+``WORDS`` words the one with the smallest hash is a seed (winnowing). So any ``LEAST``
+words that two texts share hold a seed that both have, wherever they stand.
+
+Each document is compared with the first and the last document that have one of its
+seeds, not with all, so the work grows with the text and not with the square of a
+group. From each seed the match is extended word by word in both texts.
 """
 
 from __future__ import annotations
@@ -26,107 +21,166 @@ from pyspark.sql import functions as F
 
 from chaintables.llm import common
 
-WORDS, REACH, SHINGLE = 20, 32, 5
-SIMILARITY, RECALL = 0.8, 0.95
-WIDTH = WORDS - SHINGLE + 1
-MIX = np.random.default_rng(5).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def tune_bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Fewest MinHashes of which two texts of this similarity share at least one with chance ``recall``."""
-    return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity)))
-
+WORDS, REACH, SHINGLE = 10, 10, 5
+LEAST = REACH + WORDS - 1
+SIMILARITY = 0.8
+#: Words that may be changed, added or missing in one place.
+CHANGED = 0
+MIX = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Ways to go on behind a difference: words to skip in either text, fewest first.
+SKIPS = sorted(((x, y) for x in range(CHANGED + 1) for y in range(CHANGED + 1) if x or y), key=lambda s: (sum(s), abs(s[0] - s[1])))
 
-BANDS = tune_bands()
 
+def hashes(text: bytes) -> np.ndarray:
+    """Hash of each word, A-Z in lower case."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.lower().split())), ">u8").astype(np.uint64)
 
-def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of five words, A-Z in lower case, and of all runs of four."""
-    words = text.lower().split()
-    if len(words) < SHINGLE:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    codes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
-    found = np.zeros(len(codes), np.uint64)
-    for k in range(SHINGLE):
-        shorter, size = found, len(codes) - k
-        found = (found[:size] ^ (found[:size] >> np.uint64(31))) * MIX[0] + codes[k:]
-    return (found ^ (found >> np.uint64(29))) * MIX[1], shorter
 
-
-def cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words of the paragraphs of a text, the shingle hashes of each, and whether four words in a row come twice in it.
-
-    Texts under ``WORDS`` words have no paragraphs.
-    """
-    codes, shorter = shingles(text)
-    starts = len(codes) - WIDTH + 1
+def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the seeds of a text. Texts under ``WORDS`` words have none."""
+    codes = hashes(text)
+    starts = len(codes) - WORDS + 1
     if starts < 1:
-        return np.zeros(0, np.int64), np.zeros((0, WIDTH), np.uint64), np.zeros(0, bool)
-    runs = np.lib.stride_tricks.sliding_window_view(codes[:starts], min(REACH, starts))
-    at = np.unique(runs.argmin(1) + np.arange(len(runs)))
-    inner = np.sort(np.lib.stride_tricks.sliding_window_view(shorter, WIDTH + 1)[at], 1)
-    return at, np.lib.stride_tricks.sliding_window_view(codes, WIDTH)[at], (inner[:, 1:] == inner[:, :-1]).any(1)
-
-
-def identity(sets: np.ndarray) -> np.ndarray:
-    """Hash of each paragraph's words in their order."""
-    return (sets * MIX[2: 2 + sets.shape[1]]).sum(1, dtype=np.uint64).view(np.int64)
-
-
-def bands(sets: np.ndarray) -> list[np.ndarray]:
-    """Band keys of each paragraph: its first shingle with one MinHash each."""
-    lowest = (((sets ^ MIX[30 + b]) * MIX[40 + b]).min(1) for b in range(BANDS))
-    return [((sets[:, 0] ^ (low >> np.uint64(32))) * MIX[50 + b] + low).view(np.int64) for b, low in enumerate(lowest)]
-
-
-def rests(sets: np.ndarray, looped: np.ndarray) -> pa.Array:
-    """Hashes of what each paragraph holds without one shingle, in any order.
-
-    Paragraphs with the same first shingle and ``WIDTH - 1`` common ones share a rest. Shingles
-    overlap, so where no four words come twice only the last can differ, and its rest is enough.
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    found = np.zeros(starts, np.uint64)
+    for k in range(WORDS):
+        found = (found ^ (found >> np.uint64(31))) * MIX[0] + codes[k: k + starts]
+    found = (found ^ (found >> np.uint64(29))) * MIX[1]
+    size = min(REACH, starts)
+    lowest = found[: starts - size + 1].copy()
+    for k in range(1, size):
+        np.minimum(lowest, found[k: k + len(lowest)], out=lowest)
+    # Every place that holds the smallest hash of a run around it.
+    padded = np.concatenate([np.zeros(size - 1, np.uint64), lowest, np.zeros(size - 1, np.uint64)])
+    highest = padded[:starts].copy()
+    for k in range(1, size):
+        np.maximum(highest, padded[k: k + starts], out=highest)
+    at = np.flatnonzero(found == highest)
+    return at.astype(np.int32), found[at].view(np.int64)
+
+
+def runs_from(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs ``(start in a, start in b, length)`` from the start of both texts on, over small differences."""
+    i = j = 0
+    found = []
+    while True:
+        size, step = 0, 32
+        while True:  # longer and longer parts, so that short matches in long texts stay cheap
+            x, y = a[i + size: i + size + step], b[j + size: j + size + step]
+            n = min(len(x), len(y))
+            differ = np.flatnonzero(x[:n] != y[:n])
+            size += int(differ[0]) if len(differ) else n
+            if len(differ) or n < step:
+                break
+            step *= 2
+        found.append((i, j, size))
+        i, j = i + size, j + size
+        x, y = a[i: i + CHANGED + SHINGLE].tolist(), b[j: j + CHANGED + SHINGLE].tolist()
+        skip = next(((s, t) for s, t in SKIPS if len(x) >= s + SHINGLE and len(y) >= t + SHINGLE and x[s: s + SHINGLE] == y[t: t + SHINGLE]), None)
+        if skip is None:
+            return found
+        i, j = i + skip[0], j + skip[1]
+
+
+def shared(a: np.ndarray, b: np.ndarray, at: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
+    """Passages ``(start, end, start in b, end in b)`` that two texts of word hashes share around the seeds ``at``.
+
+    Each has ``LEAST`` words or more and a Jaccard similarity of ``SIMILARITY`` or more,
+    by the shingles that stand in the same order in both, and cannot be made longer.
     """
-    mixed = (sets ^ (sets >> np.uint64(32))) * MIX[60]
-    without = (mixed.sum(1, dtype=np.uint64)[:, None] - mixed).view(np.int64)
-    needed = np.repeat(looped[:, None], WIDTH, 1)
-    needed[:, -1] = True
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(needed.sum(1))).astype(np.int32), without[needed])
+    found: list[tuple[int, int, int, int]] = []
+    done: dict[int, int] = {}  # by distance between the texts: up to where they are compared
+    for i, j in sorted(at):
+        if i < done.get(i - j, 0) or any(p <= i and i + WORDS <= q and r <= j and j + WORDS <= t for p, q, r, t in found):
+            continue
+        right = [(i + x, j + y, n) for x, y, n in runs_from(a[i:], b[j:])]
+        left = [(i - x - n, j - y - n, n) for x, y, n in runs_from(a[:i][::-1], b[:j][::-1])][::-1]
+        # The seed's run reaches to both sides of its start.
+        runs = np.array([*left[:-1], (*left[-1][:2], left[-1][2] + right[0][2]), *right[1:]])
+        for x, y, n in runs.tolist():
+            done[x - y] = max(done.get(x - y, 0), x + n)
+        first, second, size = runs.T
+        alike = np.append(0, np.cumsum(np.maximum(size - SHINGLE + 1, 0)))
+        last = -1
+        for k in range(len(runs)):
+            both = alike[k + 1:] - alike[k]
+            spans = (first[k:] + size[k:] - first[k]), (second[k:] + size[k:] - second[k])
+            good = np.flatnonzero((both >= SIMILARITY * (spans[0] + spans[1] - 2 * (SHINGLE - 1) - both)) & (np.minimum(*spans) >= LEAST))
+            if len(good) and k + good[-1] > last:
+                last = int(k + good[-1])
+                passage = (int(first[k]), int(first[last] + size[last]), int(second[k]), int(second[last] + size[last]))
+                if passage not in found:
+                    found.append(passage)
+    return found
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Stretches of documents that other documents have too, with up to a few words changed.
 
     Returns for each stretch ``doc_id``, ``first_word`` and ``end_word`` (counted from 0,
-    the end exclusive), ``first_doc_id``, the smallest id of a document that has a part of
+    the end exclusive), ``first_doc_id``, the smallest id of a document found to have a part of
     it, and ``removed``, true in all documents but that one. Documents without repeats
     have no row; nor have passages repeated only within one document. Rows without id
     or with null text are not searched; rows that repeat an id count as one document.
     """
     docs = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) doc_id", "text")
-    keys = [f"band{b}" for b in range(BANDS)]
-    schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64()), ("rests", pa.list_(pa.int64())), *((k, pa.int64()) for k in keys)])
+    seed = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64())])
 
-    def paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                at, sets, looped = zip(*map(cut, common.utf8(part.column(1))))
-                ids = np.repeat(part.column(0).to_numpy(), list(map(len, at)))
-                sets = np.concatenate(sets)
-                yield common.rows_of(schema, (ids, np.concatenate(at).astype(np.int32), identity(sets), rests(sets, np.concatenate(looped)), *bands(sets)))
-
-    cuts = docs.mapInArrow(paragraphs, "doc_id long, at int, content long, rests array<long>, " + ", ".join(f"{k} long" for k in keys))
-    # Cutting again is cheaper than keeping all places; only the different paragraphs are written.
-    contents = common.stored(cuts.groupBy("content", "rests", *keys).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
-    shown = contents.selectExpr("content", "rests", f"explode(array({', '.join(keys)})) band").selectExpr("content", "band", "explode(rests) rest")
-    met = shown.groupBy("band", "rest").agg(F.min("content").alias("first"), F.max("content").alias("last")).where("first <> last")
-    roots = common.components(shown.join(met, ["band", "rest"]).selectExpr("content a", "first b"))
-    rooted = common.checkpointed(contents.join(roots, F.col("content") == F.col("node"), "left").where("low <> high or root is not null")
-                                 .selectExpr("content", "coalesce(root, content) root", "low", "high"))
-    spread = rooted.groupBy("root").agg(F.min("low").alias("first_doc_id"), F.max("high").alias("high")).where("first_doc_id <> high")
-    repeats = cuts.select("doc_id", "at", "content").join(rooted.join(spread.select("root", "first_doc_id"), "root").select("content", "first_doc_id"), "content")
-    # Paragraphs that overlap or touch make one stretch.
-    order = Window.partitionBy("doc_id").orderBy("at")
-    gap = F.col("at") > F.coalesce(F.max("at").over(order.rowsBetween(Window.unboundedPreceding, -1)) + WORDS, F.lit(-1))
-    stretches = repeats.withColumn("gap", gap.cast("int")).withColumn("nth", F.sum("gap").over(order)).groupBy("doc_id", "nth")
-    return stretches.agg(F.min("at").alias("first_word"), (F.max("at") + WORDS).alias("end_word"), F.min("first_doc_id").alias("first_doc_id")).select(
+                at, content = zip(*map(seeds, common.utf8(part.column(1))))
+                yield common.rows_of(seed, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), np.concatenate(content)))
+
+    cuts = docs.mapInArrow(cut, "doc_id long, at int, content long")
+    known = cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
+    # Only seeds that several documents have are kept, with their places in the first and last of these.
+    met = common.stored(cuts.join(known, "content"))
+    ends = met.where("doc_id = low or doc_id = high").groupBy("content").agg(
+        F.expr("min(if(doc_id = low, at, null)) low_at"), F.expr("min(if(doc_id = high, at, null)) high_at"))
+    links = met.join(ends, "content").selectExpr("doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(high other, high_at other_at)))").where("doc_id <> other")
+    pairs = links.selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id < other, at, other_at) at_a", "if(doc_id < other, other_at, at) at_b").groupBy("a", "b").agg(
+        F.expr("collect_set(struct(at_a, at_b)) seeds"), *(F.expr(f"{f}(at_{x}) {f}_{x}") for f in ("min", "max") for x in "ab"))
+    # Before its first and behind its last seed a passage goes on for less than its length between them and a few runs.
+    sides = pairs.selectExpr("a", "b", "inline(array(" + ", ".join(
+        f"struct({x} doc_id, greatest(0, 2 * min_{x} - max_{x} - {4 * LEAST}) since, 2 * max_{x} - min_{x} + {4 * LEAST} until, {seen} seeds)" for x, seen in (("a", "seeds"), ("b", "null"))) + "))")
+    words = "a long, b long, since_a int, since_b int, words_a binary, words_b binary, seeds array<struct<at_a: int, at_b: int>>"
+    place = pa.list_(pa.struct([("at_a", pa.int32()), ("at_b", pa.int32())]))
+    part_of = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("since_a", pa.int32()), ("since_b", pa.int32()), ("words_a", pa.binary()), ("words_b", pa.binary()), ("seeds", place)])
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, codes = None, None
+        for batch in batches:
+            out = []
+            for a, b, doc, since, until, text in zip(*(c.to_pylist() for c in batch.columns[:5]), common.utf8(batch.column(6))):
+                if text != last:
+                    last, codes = text, hashes(text).astype("<u4")
+                part = codes[since:until].tobytes()
+                out.append((a, b, since, None, part, None) if doc == a else (a, b, None, since, None, part))
+            yield common.rows_of(part_of, (*(zip(*out) if out else [[]] * 6), batch.column(5).cast(place)))
+
+    texts = sides.join(docs, "doc_id").select("a", "b", "doc_id", "since", "until", "seeds", "text").mapInArrow(parts, words)
+    # Rows that repeat an id can have different texts; each is compared.
+    both = texts.groupBy("a", "b").agg(F.max("since_a"), F.max("since_b"), F.collect_set("words_a"), F.collect_set("words_b"), F.max("seeds"))
+    stretch = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("first_doc_id", pa.int64())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = set()
+            for a, b, since_a, since_b, texts_a, texts_b, places in zip(*(c.to_pylist() for c in batch.columns)):
+                at = [(p["at_a"] - since_a, p["at_b"] - since_b) for p in places]
+                for x in texts_a:
+                    for y in texts_b:
+                        for p, q, r, t in shared(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), at):
+                            out |= {(a, since_a + p, since_a + q, a), (b, since_b + r, since_b + t, a)}
+            yield common.rows_of(stretch, zip(*out) if out else [[]] * 4)
+
+    found = both.mapInArrow(compare, "doc_id long, first_word int, end_word int, first_doc_id long")
+    found = found.groupBy("doc_id", "first_word", "end_word").agg(F.min("first_doc_id").alias("first_doc_id"))
+    # Passages that overlap or touch make one stretch.
+    order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+    gap = F.col("first_word") > F.coalesce(F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    stretches = found.withColumn("gap", gap.cast("int")).withColumn("nth", F.sum("gap").over(order)).groupBy("doc_id", "nth")
+    return stretches.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id")).select(
         "doc_id", "first_word", "end_word", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))

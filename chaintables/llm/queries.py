@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stretches of about 50 words and more that several documents have, and in which documents to remove them."""
+    """Stretches of 19 words and more that several documents have, and in which documents to remove them."""
     return paragraphs.repeated_passages(read(spark, base_dir, "documents"))
 
 
