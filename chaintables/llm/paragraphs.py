@@ -1,12 +1,17 @@
-"""Passages that documents share, from their first word to their last.
+"""Passages that documents share, with up to a few words changed, from their first word to their last.
 
 Seeds find the documents to compare: of each run of ``REACH`` neighbouring runs of
 ``WORDS`` words the one with the smallest hash is a seed (winnowing). So any ``LEAST``
 words that two texts share hold a seed that both have, wherever they stand.
 
+Passages of 51 words and more with a Jaccard similarity of ``SIMILARITY`` or more always
+share ``LEAST`` words in a row: a changed word costs five shingles on either side, so
+there is at most one change for every 45 shingles.
+
 Each document is compared with the first and the last document that have one of its
 seeds, not with all, so the work grows with the text and not with the square of a
-group. From each seed the match is extended word by word in both texts.
+group. From each seed the match is extended word by word in both texts, across changed,
+added and missing words, as long as the similarity of the whole allows it.
 """
 
 from __future__ import annotations
@@ -25,7 +30,7 @@ WORDS, REACH, SHINGLE = 10, 10, 5
 LEAST = REACH + WORDS - 1
 SIMILARITY = 0.8
 #: Words that may be changed, added or missing in one place.
-CHANGED = 0
+CHANGED = 8
 MIX = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Ways to go on behind a difference: words to skip in either text, fewest first.
 SKIPS = sorted(((x, y) for x in range(CHANGED + 1) for y in range(CHANGED + 1) if x or y), key=lambda s: (sum(s), abs(s[0] - s[1])))
