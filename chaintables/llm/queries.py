@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintables.llm import credentials, mixing, neighbours, packing, paragraphs, quality, rules, simhash, toxicity
+from chaintables.llm import credentials, mixing, neighbours, packing, paragraphs, quality, rules, simhash, sketches, toxicity
 from chaintables.llm.common import fold, read
 
 #: The tree in which sources are mixed. Long and short texts count as two domains of use.
@@ -69,6 +69,12 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; the first document of each is kept."""
+    found = sketches.near_duplicates(read(spark, base_dir, "documents"), shingle=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every piece of every document goes in training sequences of 1,024 tokens."""
     return packing.pack(read(spark, base_dir, "documents"), tokenizer_file(), capacity=1024, end_id=2)
