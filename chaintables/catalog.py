@@ -17,6 +17,7 @@ from chaintables.operators import delivery as DL
 from chaintables.operators import dlq as Q
 from chaintables.operators import enrich as J
 from chaintables.operators import entities as E
+from chaintables.operators import forks as K
 from chaintables.operators import identity as I
 from chaintables.operators import metrics as M
 from chaintables.operators import rpc_errors as R
@@ -56,6 +57,10 @@ def raw_bundle(spark, base_dir):
     return _bundle(spark, base_dir)
 
 
+def fork_consistent_bundle(spark, base_dir):
+    return K.fork_consistent_requests(_t(spark, base_dir, "rpc_landing"))
+
+
 def landing_quarantine(spark, base_dir):
     return B.landing_quarantine(_t(spark, base_dir, "rpc_landing"))
 

@@ -49,8 +49,9 @@ def _hex_defaulted(v: str, key: str) -> str:
 # expression each.
 
 def header_ok(bv: str) -> Column:
-    """Block payload is an object holding number, hash and parentHash."""
-    return F.expr(_all_keys(bv, BLOCK_REQUIRED))
+    """Block payload is an object holding number, hash and parentHash, whose transactions are absent or a list."""
+    return F.expr(f"({_all_keys(bv, BLOCK_REQUIRED)} AND "
+                  f"(NOT {sql_has_key(bv, 'transactions')} OR {sql_list(bv, 'transactions')} IS NOT NULL))")
 
 
 def transactions_ok(bv: str) -> Column:
@@ -100,7 +101,7 @@ BLOCK_COLUMNS = ["chain_uid", "number", "hash", "parent_hash", "miner", "nonce",
 
 
 def parse_blocks(bundle: DataFrame) -> DataFrame:
-    """One typed header row per block whose payload holds number, hash and parentHash."""
+    """One typed header row per block whose payload holds number, hash and parentHash and no other transactions than a list."""
     bv = F.col("_bv")
     raw = (select_parsed(bundle, ["chain_uid", "block_payload"], _bv="block_payload")
            .where(header_ok("_bv"))

@@ -7,12 +7,18 @@ block's own array: the accumulator holds the emitted levels and the frontier
 of calls still to visit, and stops doing work once the frontier is empty. The
 whole flattening is therefore one narrow pass over the bundle, followed by a
 single ``explode``. Expansion runs in stages of growing depth so shallow
-trees stop early; the total bound is the EVM call-depth limit, and a tree
-the JSON parser rejects as too deep yields no rows for its block.
+trees stop early.
+
+The JVM's JSON reader takes 1,000 levels of nesting, which is about 500 nested
+calls. Only responses that it rejects go to ``deep_nodes``, which reads
+any depth that a chain allows.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +28,7 @@ from chaintables.functions.jsonv import (
 )
 from chaintables.operators.bundle import FLAT_TRACE_METHOD, NESTED_TRACE_METHOD
 
-# The EVM limits call depth to 1024 frames below the first. The JSON reader stops earlier (see ``jsonv.parse_variant``).
+# The EVM limits call depth to 1024 frames below the first.
 MAX_CALL_DEPTH = 1025
 # Levels expanded per stage. Real trees are shallow, so most blocks finish in
 # the first stage; later stages only run for blocks whose frontier is not empty.
@@ -90,11 +96,59 @@ def _expand(acc: str) -> str:
     return f"CASE WHEN size({fr}) = 0 THEN {acc} ELSE {grown} END"
 
 
-def with_call_nodes(df: DataFrame, tv: str, out: str = "_nodes",
+_ARROW_NODE = pa.struct([(name, {"bigint": pa.int64(), "array<bigint>": pa.list_(pa.int64())}.get(kind, pa.string()))
+                         for name, kind in (f.split(":", 1) for f in _NODE[7:-1].split(","))])
+
+
+def _as_text(value) -> str | None:
+    """A JSON value as the variant reader prints it."""
+    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def call_rows(text: str, max_depth: int = MAX_CALL_DEPTH) -> list[dict] | None:
+    """All calls of a call-tracer response as rows, by a walk without recursion; null when the block is invalid."""
+    try:
+        entries = json.loads(text)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(entries, list) or None in entries:
+        return None
+    rows = []
+    for entry in entries:
+        result = entry.get("result") if isinstance(entry, dict) else None
+        if not isinstance(result, dict) or not result:
+            continue
+        tx = _as_text(entry.get("txHash")) or _as_text(entry.get("transactionHash"))
+        left = [((), result)]
+        while left:
+            address, call = left.pop()
+            if call is None or len(address) >= max_depth:
+                return None
+            call = call if isinstance(call, dict) else {}
+            calls = call.get("calls", ())
+            if calls is None:
+                return None
+            calls = calls if isinstance(calls, list) else ()
+            left += [((*address, i), c) for i, c in enumerate(calls)]
+            quantity = {k: call[k] if isinstance(call.get(k), str) else None for k in ("value", "gas", "gasUsed")}
+            rows.append({"tx": tx, "addr": address, "from_address": _as_text(call.get("from")), "to_address": _as_text(call.get("to")),
+                         "value": quantity["value"], "input": _as_text(call.get("input")), "output": _as_text(call.get("output")),
+                         "call_type": _as_text(call.get("type")), "error": _as_text(call.get("error")),
+                         "gas": quantity["gas"], "gas_used": quantity["gasUsed"], "subtraces": len(calls)})
+    return rows
+
+
+def deep_nodes(texts: pa.Array) -> pa.Array:
+    """``call_rows`` of each response; null stays null."""
+    return pa.array([None if t is None else call_rows(t) for t in texts.to_pylist()], pa.list_(_ARROW_NODE))
+
+
+def with_call_nodes(df: DataFrame, tv: str, text: str, out: str = "_nodes",
                     max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
     """Add ``out``: all call nodes of the parsed call-tracer array ``tv`` (SQL text
     of a variant), or null when the block is invalid (a null entry, ``calls``
-    explicitly null, or deeper than ``max_depth``). Each stage is its own
+    explicitly null, or deeper than ``max_depth``). ``text`` is SQL for the text of
+    ``tv``, null for rows without a call-tracer response. Each stage is its own
     projection, so it runs once per row and only for rows whose frontier is not
     yet empty. The expansion is written as one SQL expression per stage."""
     entries = sql_list(f"({tv})", "")
@@ -117,7 +171,8 @@ def with_call_nodes(df: DataFrame, tv: str, out: str = "_nodes",
         stage = f"aggregate(sequence(1, {levels}), _acc, (tc_acc, tc_step) -> {_expand('tc_acc')})"
         df = df.withColumn("_acc", F.expr(f"CASE WHEN size(_acc.frontier) = 0 THEN _acc ELSE {stage} END"))
     ok = "_entries_ok AND NOT _acc.bad AND size(_acc.frontier) = 0"
-    return (df.withColumn(out, F.expr(f"CASE WHEN {ok} THEN flatten(_acc.levels) END"))
+    rejected = F.expr(f"CASE WHEN ({tv}) IS NULL THEN {text} END")
+    return (df.withColumn(out, F.coalesce(F.expr(f"CASE WHEN {ok} THEN flatten(_acc.levels) END"), F.arrow_udf(deep_nodes, f"array<{_NODE}>")(rejected)))
             .drop("_acc", "_entries_ok"))
 
 
@@ -130,11 +185,11 @@ NESTED_COLUMNS = ["chain_uid", "block_number", "transaction_hash", "trace_id", "
 def parse_traces_nested(bundle: DataFrame, max_depth: int = MAX_CALL_DEPTH) -> DataFrame:
     """One row per call node of every nested call tree."""
     parsed = select_parsed(bundle.where(F.col("traces_method") == NESTED_TRACE_METHOD),
-                           ["chain_uid", "block_number"], _tv="traces_payload")
+                           ["chain_uid", "block_number", "traces_payload"], _tv="traces_payload")
     # explode_outer plus a filter on its output: a plain explode lets Catalyst
     # infer "nodes not empty" and push it below the expansion, which would
     # then be evaluated twice per block.
-    rows = (with_call_nodes(parsed, "_tv", "_nodes", max_depth)
+    rows = (with_call_nodes(parsed, "_tv", "traces_payload", "_nodes", max_depth)
             .select("chain_uid", "block_number", F.explode_outer("_nodes").alias("_n"))
             .where(F.col("_n").isNotNull()))
     n = F.col("_n")

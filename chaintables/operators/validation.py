@@ -40,8 +40,8 @@ def _validated(bundle: DataFrame) -> DataFrame:
                  "block_payload", "receipts_payload", "traces_payload"],
         _bv="block_payload", _rv="receipts_payload", _tv="traces_payload")
     nested = F.col("traces_method") == NESTED_TRACE_METHOD
-    parsed = with_call_nodes(parsed, f"CASE WHEN traces_method = '{NESTED_TRACE_METHOD}' THEN _tv END",
-                             "_nodes")
+    if_nested = f"CASE WHEN traces_method = '{NESTED_TRACE_METHOD}' THEN %s END"
+    parsed = with_call_nodes(parsed, if_nested % "_tv", if_nested % "traces_payload", "_nodes")
     flat = F.col("traces_method") == FLAT_TRACE_METHOD
     return settle(parsed.select(
         "chain_uid", "block_number", "fetched_at", "traces_method",
@@ -121,12 +121,22 @@ def _latest_failure(landing: DataFrame) -> DataFrame:
                           order).alias("failure")))
 
 
+def _never_landed(fails: DataFrame, needed: list[str]) -> DataFrame:
+    """A failure for each needed kind of response of which a landed block has no row."""
+    landed = fails.groupBy("chain_uid", "block_number").agg(F.collect_set("kind").alias("_kinds"))
+    method = F.when(F.col("kind") == "traces", NESTED_TRACE_METHOD).otherwise(F.col("kind"))
+    failure = F.struct(method.alias("method"), F.lit(None).cast("string").alias("request_id"), F.lit('"no response landed"').alias("error"),
+                       F.lit("missing").alias("outcome"), F.lit(None).cast("string").alias("payload"))
+    return (landed.select("chain_uid", "block_number", F.explode(F.array_except(F.array(*map(F.lit, needed)), "_kinds")).alias("kind"))
+            .withColumn("failure", failure))
+
+
 def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
                      validated: DataFrame | None = None) -> DataFrame:
     """Failure records of every landed block, in processing order of its entities.
 
-    An RPC failure (no successful current response for a needed method)
-    yields one record with stage 'rpc' for the first entity that needs it,
+    An RPC failure (no successful current response for a needed method, be it that
+    all fetches failed or that no response landed at all) yields one record with stage 'rpc' for the first entity that needs it,
     and processing of the block stops there; parse failures yield one record
     per failing entity with stage 'processor'. Columns: chain_uid,
     block_number, entity, stage, error_type, error_message, payload (summary
@@ -138,7 +148,8 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
     wanted = [e for e in ENTITY_ORDER if e in set(entities)]
     fails = _latest_failure(landing)
     rpc = (fails.where(F.col("has_success") == 0)
-           .select("chain_uid", "block_number", "kind", "failure"))
+           .select("chain_uid", "block_number", "kind", "failure")
+           .unionByName(_never_landed(fails, sorted({ENTITY_METHOD[e] for e in wanted}))))
     # The first entity (in processing order) whose response failed at the RPC
     # layer. The entity table has at most five rows, so it is broadcast.
     entity_dim = landing.sparkSession.createDataFrame(

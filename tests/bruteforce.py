@@ -15,8 +15,6 @@ import pyarrow.parquet as pq
 
 sys.setrecursionlimit(20000)
 HEX = re.compile(r"(0[xX])?[0-9a-fA-F]+")
-# The Spark JSON reader rejects nesting deeper than this many levels.
-MAX_JSON_NESTING = 1000
 
 
 def load(path: str) -> list[dict]:
@@ -39,33 +37,10 @@ def hdec(x):
     return None if v is None else str(v)
 
 
-def nesting(text: str) -> int:
-    depth = best = 0
-    in_str = esc = False
-    for ch in text:
-        if in_str:
-            if esc:
-                esc = False
-            elif ch == "\\":
-                esc = True
-            elif ch == '"':
-                in_str = False
-        elif ch == '"':
-            in_str = True
-        elif ch in "[{":
-            depth += 1
-            best = max(best, depth)
-        elif ch in "]}":
-            depth -= 1
-    return best
-
-
 def parse(text):
     if text is None:
         return None, False
     try:
-        if nesting(text) > MAX_JSON_NESTING:
-            return None, False
         return json.loads(text), True
     except (ValueError, RecursionError):
         return None, False
@@ -108,12 +83,14 @@ def blocks(rows):
         def d(k, conv):
             return conv("0x0") if k not in o else conv(o[k])
         txs = o.get("transactions", [])
+        if not isinstance(txs, list):
+            continue
         w = o.get("withdrawals")
         out.append((c, hbig(o["number"]), _txt(o["hash"]), _txt(o["parentHash"]), _txt(o.get("miner")),
                     hbig(o.get("nonce")), d("difficulty", hdec), d("totalDifficulty", hdec),
                     hdec(o.get("baseFeePerGas")), d("size", hbig), d("gasLimit", hbig),
                     d("gasUsed", hbig), d("timestamp", hbig), hbig(o.get("blobGasUsed")),
-                    hbig(o.get("excessBlobGas")), len(txs) if isinstance(txs, list) else None,
+                    hbig(o.get("excessBlobGas")), len(txs),
                     "[]" if w is None else json.dumps(w, separators=(",", ":")), _txt(o.get("extraData"))))
     return out
 

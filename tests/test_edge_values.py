@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from chaintables import catalog
 from chaintables.functions.hexnum import hex_to_bigint
-from chaintables.operators import dlq, entities, metrics, traces
+from chaintables.operators import bundle as bundles
+from chaintables.operators import dlq, entities, metrics, traces, validation
 from chaintables.operators.rpc_errors import payload_summary_json
 from chaintables.plans import cursor, runs
 from chaintables.sources.landing import read_table
@@ -19,12 +20,33 @@ BUNDLE = ("chain_uid string, block_number long, block_payload string, receipts_p
           "traces_payload string, traces_method string, fetched_at timestamp")
 
 
-def test_call_tree_of_hundreds_of_levels(spark):
-    depth = 480
-    tree = '{"type":"CALL","calls":[' * (depth - 1) + '{"type":"CALL"}' + "]}" * (depth - 1)
-    bundle = spark.createDataFrame([("c", 1, None, None, f'[{{"txHash":"0x1","result":{tree}}}]', "debug_traceBlockByNumber", None)], BUNDLE)
-    r = traces.parse_traces_nested(bundle).agg(F.count("*"), F.max("depth")).first()
-    assert tuple(r) == (depth, depth - 1)
+@pytest.mark.parametrize("depth", [480, 1025])
+def test_call_tree_of_many_levels(spark, depth):
+    tree = '{"type":"CALL","calls":[' * (depth - 1) + '{"type":"CALL","value":"0x10"}' + "]}" * (depth - 1)
+    block = '{"number":"0x1","hash":"0xh","parentHash":"0xp","transactions":[]}'
+    bundle = spark.createDataFrame([("c", 1, block, "[]", f'[{{"txHash":"0x1","result":{tree}}}]', "debug_traceBlockByNumber", None)], BUNDLE)
+    r = traces.parse_traces_nested(bundle).agg(F.count("*"), F.max("depth"), F.max("value")).first()
+    assert tuple(r) == (depth, depth - 1, "16")
+    assert tuple(validation.atomic_blocks(bundle).first())[2:] == (True, 0, 0, depth)
+    void = bundle.withColumn("traces_payload", F.expr("replace(traces_payload, ',\"value\":\"0x10\"', ',\"calls\":null')"))
+    assert traces.parse_traces_nested(void).count() == 0
+
+
+def test_missing_transaction_list_gives_no_header(spark):
+    rows = [("c", i, f'{{"number":"0x{i}","hash":"0xh","parentHash":"0xp"{t}}}', None, None, None, None)
+            for i, t in enumerate(["", ',"transactions":[]', ',"transactions":null', ',"transactions":"0x"'])]
+    found = entities.parse_blocks(spark.createDataFrame(rows, BUNDLE)).select("number", "transaction_count").collect()
+    assert sorted(map(tuple, found)) == [(0, 0), (1, 0)]
+
+
+def test_response_that_never_landed_is_a_failure(spark, sf001):
+    landing = read_table(spark, sf001, "rpc_landing")
+    block = validation.atomic_blocks(bundles.raw_bundle(landing)).where("complete").first()
+    only = landing.where((F.col("chain_uid") == block.chain_uid) & (F.col("block_number") == block.block_number))
+    assert validation.capture_failures(only).count() == 0
+    found = validation.capture_failures(only.where("method not in ('debug_traceBlockByNumber', 'trace_block')")).collect()
+    assert [(r.entity, r.stage) for r in found] == [("trace", "rpc")] and "no response landed" in found[0].error_message
+    assert validation.capture_failures(only.where("method = 'eth_getBlockByNumber'"), ["block", "transaction"]).count() == 0
 
 
 def test_any_object_counts_as_transaction_or_call(spark):
