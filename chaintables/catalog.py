@@ -17,12 +17,14 @@ from chaintables.operators import delivery as DL
 from chaintables.operators import dlq as Q
 from chaintables.operators import enrich as J
 from chaintables.operators import entities as E
+from chaintables.operators import feed as W
 from chaintables.operators import forks as K
 from chaintables.operators import identity as I
 from chaintables.operators import metrics as M
 from chaintables.operators import rpc_errors as R
 from chaintables.operators import sinks as S
 from chaintables.operators import traces as T
+from chaintables.operators import upsert as U
 from chaintables.operators import validation as V
 from chaintables.plans import cursor as C
 from chaintables.plans import heads as H
@@ -62,7 +64,10 @@ def fork_consistent_bundle(spark, base_dir):
 
 
 def landing_quarantine(spark, base_dir):
-    return B.landing_quarantine(_t(spark, base_dir, "rpc_landing"))
+    landing = _t(spark, base_dir, "rpc_landing")
+    found = materialize(B.landing_quarantine(landing))
+    S.write_typed(B.quarantined(landing, found), S.new_output_dir(spark, "landing_quarantine"), ["reason"])
+    return found
 
 
 def hex_decode(spark, base_dir):
@@ -383,11 +388,19 @@ def _routed(spark, base_dir):
 
 
 def route_entities(spark, base_dir):
-    return _routed(spark, base_dir)
+    return W.write_topics(_routed(spark, base_dir), S.new_output_dir(spark, "route_entities"))
+
+
+def entity_feed(spark, base_dir):
+    profiles = _t(spark, base_dir, "chain_profiles")
+    messages = W.entity_feed(V.complete_from(_checked(spark, base_dir)), P.topic_route(profiles), profiles, DEFAULT_NOW_MS)
+    return W.write_topics(messages, S.new_output_dir(spark, "entity_feed"))
 
 
 def dedup_by_id(spark, base_dir):
-    return DL.dedup_by_id(_t(spark, base_dir, "delivery_log"))
+    target = S.new_output_dir(spark, "dedup_by_id")
+    U.merge_by_key(DL.dedup_by_id(_t(spark, base_dir, "delivery_log")), target, ["topic", "msg_key"], ["append_time", "delivery_id", "copies"])
+    return U.read_merged(spark, target).select("topic", "msg_key", "delivery_id", "copies")
 
 
 def duplicate_delivery_report(spark, base_dir):

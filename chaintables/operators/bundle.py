@@ -91,3 +91,9 @@ def landing_quarantine(landing: DataFrame) -> DataFrame:
     return (landing.select("request_id", "chain_uid", "block_number", "method",
                            reason.alias("reason"))
             .dropDuplicates(["request_id"]))
+
+
+def quarantined(landing: DataFrame, found: DataFrame) -> DataFrame:
+    """The unusable rows of ``landing``, copies once, with the ``reason`` that ``landing_quarantine`` found."""
+    bad = found.where(F.col("reason").isNotNull()).select("request_id", "reason")
+    return landing.join(bad, on="request_id").dropDuplicates(["request_id"])

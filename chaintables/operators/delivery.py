@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintables.operators.feed import wanted_routes
+
 
 def route_entities(event_ids: DataFrame, routes: DataFrame, profiles: DataFrame) -> DataFrame:
     """(topic, id, chain_uid, block_number) for every row of an entity its chain requests.
@@ -12,9 +14,7 @@ def route_entities(event_ids: DataFrame, routes: DataFrame, profiles: DataFrame)
     ``routes`` has a handful of rows per chain (one per entity), so it is
     joined together with the per-chain requested entity lists.
     """
-    wanted = profiles.select("chain_uid", F.explode(F.transform("entities", lambda e: F.lower(F.trim(e))))
-                             .alias("entity")).distinct()
-    dest = routes.join(wanted, on=["chain_uid", "entity"])
+    dest = wanted_routes(routes, profiles)
     return (event_ids.join(dest, on=["chain_uid", "entity"])
             .select("topic", "id", "chain_uid", "block_number"))
 
@@ -29,11 +29,11 @@ def topic_counters(deliveries: DataFrame) -> DataFrame:
 
 
 def dedup_by_id(deliveries: DataFrame) -> DataFrame:
-    """Latest delivered message per (topic, key), as a compacted topic keeps it."""
+    """Latest delivered message per (topic, key), as a compacted topic keeps it, with its ``append_time``."""
     d = deliveries.where(F.col("delivered"))
-    return d.groupBy("topic", "msg_key").agg(
-        F.max_by("delivery_id", F.struct("append_time", "delivery_id")).alias("delivery_id"),
-        F.count(F.lit(1)).alias("copies"))
+    latest = F.max(F.struct("append_time", "delivery_id"))
+    return d.groupBy("topic", "msg_key").agg(latest.alias("_m"), F.count(F.lit(1)).alias("copies")).select(
+        "topic", "msg_key", "_m.delivery_id", "copies", "_m.append_time")
 
 
 def duplicate_delivery_report(deliveries: DataFrame) -> DataFrame:

@@ -64,6 +64,9 @@ def transactions_ok(bv: str) -> Column:
 
 HEADER_BIGINT = ("number", "nonce", "size", "gas_limit", "gas_used", "timestamp", "blob_gas_used",
                  "excess_blob_gas")
+#: Commitments of a header, copied as text.
+BLOCK_ROOTS = {"sha3_uncles": "sha3Uncles", "logs_bloom": "logsBloom", "transactions_root": "transactionsRoot",
+               "state_root": "stateRoot", "receipts_root": "receiptsRoot", "withdrawals_root": "withdrawalsRoot"}
 HEADER_DECIMAL = ("difficulty", "total_difficulty", "base_fee_per_gas")
 
 
@@ -91,6 +94,7 @@ def header_columns(bv: str, payload: str) -> list[str]:
         f"{count} AS transaction_count",
         f"coalesce(get_json_object({payload}, '$.withdrawals'), '[]') AS withdrawals",
         f"{sql_text(bv, 'extraData')} AS extra_data",
+        *(f"{sql_text(bv, key)} AS {name}" for name, key in BLOCK_ROOTS.items()),
     ]
 
 
@@ -116,7 +120,7 @@ TRANSACTION_COLUMNS = ["chain_uid", "block_number", "transaction_index", "hash",
                        "blob_versioned_hashes"]
 
 
-TX_BIGINT = ("block_number", "block_timestamp", "nonce", "gas", "transaction_type", "chain_id")
+TX_BIGINT = ("block_number", "block_timestamp", "nonce", "gas", "transaction_type", "chain_id", "v")
 TX_DECIMAL = ("value", "gas_price", "max_fee_per_gas", "max_priority_fee_per_gas",
               "max_fee_per_blob_gas")
 
@@ -151,6 +155,7 @@ def parse_transactions(bundle: DataFrame) -> DataFrame:
         f"{_hex(t, 'chainId')} AS chain_id",
         f"{sql_text(t, 'input')} AS input",
         f"coalesce({blob_hashes}, CAST(array() AS ARRAY<STRING>)) AS blob_versioned_hashes",
+        f"{_hex(t, 'v')} AS v", f"{sql_text(t, 'r')} AS r", f"{sql_text(t, 's')} AS s",
     )
     return decode_hex_columns(raw, TX_BIGINT, TX_DECIMAL)
 

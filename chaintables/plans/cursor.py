@@ -70,10 +70,13 @@ def backfill_lag(cursors: DataFrame) -> DataFrame:
 
 def checkpoint_row(runs: DataFrame, profiles: DataFrame, atomic: DataFrame, now_ms: int) -> DataFrame:
     """Cursor message of each qualifying backfill run, ready to append to the cursor topic."""
-    cur = contiguous_cursor(runs, profiles, atomic)
-    keys = run_keys(runs, profiles)
+    return cursor_messages(contiguous_cursor(runs, profiles, atomic), runs, profiles, now_ms)
+
+
+def cursor_messages(cursors: DataFrame, runs: DataFrame, profiles: DataFrame, now_ms: int) -> DataFrame:
+    """Messages for cursors ``(run_id, cursor, to_block)``; a run at its end has reached the end of its stream."""
     now = F.lit(now_ms).cast("bigint")
-    return cur.join(keys, on="run_id").select(
+    return cursors.join(run_keys(runs, profiles), on="run_id").select(
         F.col("run_key").alias("msg_key"), F.col("run_key").alias("id"), "cursor",
         F.when(F.col("cursor") == F.col("to_block"), F.lit("eos")).otherwise(F.lit("running")).alias("status"),
         now.alias("updated_at_ms"), F.col("pipeline_name").alias("pipeline"), "chain_uid", "chain_type",

@@ -28,7 +28,6 @@ from chaintables.plans import cursor as C
 from chaintables.plans import runs as P
 from chaintables.session import checkpoint_dir, materialize
 from chaintables.sources import read_table
-from chaintables.operators import entities as E
 from chaintables.streaming.ingest import current_version, tables_of_complete, write_version
 
 # A user processor maps the bundle of complete blocks to extra entity tables.
@@ -136,7 +135,7 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
 
     # Headers are parsed once; logs and traces take block context from the
     # written table.
-    headers = E.parse_blocks(done.where("wants_blocks"))
+    headers = tables_of_complete(done.where("wants_blocks"))["blocks"]
     write("blocks", headers)
     stored = spark.read.schema(headers.withColumn("batch_id", F.lit(now_ms).cast("bigint")).schema).parquet(written["blocks"])
     stored = stored.where(F.col("batch_id") == now_ms).drop("batch_id")

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from chaintables.operators import bundle as B
 from chaintables.operators import enrich as J
 from chaintables.operators import entities as E
-from chaintables.operators import traces as T
 from chaintables.operators import validation as V
+from chaintables.operators.feed import full_rows
 from chaintables.sources import read_table
 
 KEYS = ["chain_uid", "block_number"]
@@ -57,9 +57,25 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def current_version(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Rows of ``table`` from the latest batch that recomputed each block."""
+def commit(spark: SparkSession, out_dir: str, batch_id: int) -> None:
+    """Make everything that a batch wrote visible to readers of committed batches, by one small file."""
+    write_version(spark.range(1).select(F.lit(True).alias("done")).coalesce(1), f"{out_dir}/commits", batch_id)
+
+
+def committed(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Those of ``rows`` (with a ``batch_id``) whose batch has written all its tables."""
+    batches = rows.sparkSession.read.schema("done boolean, batch_id long").parquet(f"{out_dir}/commits")
+    return rows.join(batches.select("batch_id"), on="batch_id", how="left_semi")
+
+
+def current_version(spark: SparkSession, out_dir: str, table: str, whole_batches: bool = False) -> DataFrame:
+    """Rows of ``table`` from the latest batch that recomputed each block.
+
+    With ``whole_batches``, only batches count that ``commit`` has named.
+    """
     versions = spark.read.parquet(f"{out_dir}/block_versions")
+    if whole_batches:
+        versions = committed(versions, out_dir)
     latest = versions.groupBy(*KEYS).agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.parquet(f"{out_dir}/{table}")
     if "block_number" not in rows.columns:
@@ -86,13 +102,7 @@ def tables_of_complete(done: DataFrame, blocks: DataFrame | None = None) -> dict
     it; logs and traces then take their block context from it instead of
     parsing every header again.
     """
-    blocks = E.parse_blocks(done) if blocks is None else blocks
-    return {
-        "blocks": blocks,
-        "transactions": enriched_transactions(done),
-        "logs": J.enrich_logs(E.parse_logs(done), blocks),
-        "traces": J.enrich_traces(T.parse_traces(done, full=True), blocks),
-    }
+    return full_rows(done, blocks)
 
 
 #: Height ranges that a micro-batch may read per chain.

@@ -1,7 +1,7 @@
 """Head-following ingest: entity tables, dead letters and cursors, kept up to date by a stream.
 
 A micro-batch writes everything under its own ``batch_id``, the cursors last, and reads
-only what earlier batches wrote. A batch that fails between two writes is run
+only what earlier batches wrote. One small file then makes its rows, dead letters and cursors visible together. A batch that fails between two writes is run
 again by Structured Streaming and replaces its own output: no row is lost or doubled,
 and no cursor stands above a block that is not there.
 """
@@ -23,7 +23,7 @@ from chaintables.plans.heads import decoded_heads
 from chaintables.session import materialize
 from chaintables.sources import read_table
 from chaintables.streaming.ingest import (
-    KEYS, BlockRecompute, current_version, read_stream, run_available, tables_of_complete, write_version,
+    KEYS, BlockRecompute, commit, committed, current_version, read_stream, run_available, tables_of_complete, write_version,
 )
 
 ENTITY_TABLES = ("blocks", "transactions", "logs", "traces")
@@ -60,7 +60,7 @@ def realtime_ingest(spark: SparkSession, base_dir: str, out_dir: str, max_files_
     """Ingest what has landed since the last call with this ``out_dir``.
 
     Writes the entity tables of complete blocks and ``atomic_blocks`` (read them with
-    ``current_version``), and messages in the columns of ``dlq_log`` and ``cursor_log``.
+    ``current_version``, with ``whole_batches``), and messages in the columns of ``dlq_log`` and ``cursor_log``.
     """
     profiles = read_table(spark, base_dir, "chain_profiles")
     runs = read_table(spark, base_dir, "ingest_runs")
@@ -90,6 +90,7 @@ def realtime_ingest(spark: SparkSession, base_dir: str, out_dir: str, max_files_
         rows = advance(todo, complete).withColumns({
             "id": F.col("msg_key"), "status": F.lit("running"), "updated_at_ms": now, "ingest_timestamp": now})
         write_version(K.as_messages(rows, log), f"{out_dir}/cursor_log", batch_id)
+        commit(spark, out_dir, batch_id)
 
     handler = BlockRecompute(lambda: read_table(spark, base_dir, "rpc_landing"), out_dir, tables, validated=True, finish=write_cursors)
     run_available(read_stream(spark, base_dir, "rpc_landing", max_files_per_trigger).select(*KEYS), handler, f"{out_dir}/_checkpoint")
@@ -101,9 +102,9 @@ def _now_ms() -> int:
 
 def table_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Columns table, rows: what the entity tables hold now, and the messages written so far."""
-    counts = [current_version(spark, out_dir, t).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
+    counts = [current_version(spark, out_dir, t, whole_batches=True).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table"), "rows")
               for t in (*ENTITY_TABLES, "atomic_blocks")]
-    counts += [spark.read.schema("msg_key string, batch_id long").parquet(f"{out_dir}/{t}").agg(F.count("*").alias("rows"))
+    counts += [committed(spark.read.schema("msg_key string, batch_id long").parquet(f"{out_dir}/{t}"), out_dir).agg(F.count("*").alias("rows"))
                .select(F.lit(t).alias("table"), "rows") for t in ("dlq_log", "cursor_log")]
     out = counts[0]
     for c in counts[1:]:
@@ -113,5 +114,5 @@ def table_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """What each micro-batch committed per chain: batch_id, chain_uid, blocks, complete_blocks, transactions."""
-    return (spark.read.parquet(f"{out_dir}/atomic_blocks").groupBy("batch_id", "chain_uid")
+    return (committed(spark.read.parquet(f"{out_dir}/atomic_blocks"), out_dir).groupBy("batch_id", "chain_uid")
             .agg(F.count("*").alias("blocks"), F.count_if("complete").alias("complete_blocks"), F.sum("transactions").alias("transactions")))

@@ -60,6 +60,28 @@ def test_restart_after_a_half_written_batch(spark, landed, monkeypatch):
     assert letters.count() == letters.select("offset").distinct().count()
 
 
+def test_batch_appears_as_a_whole(spark, landed, monkeypatch):
+    """Whichever write of the second batch fails, readers see the first batch alone."""
+    seen = []
+    for table in ("dlq_log", "cursor_log"):
+        out = new_output_dir(spark, "whole")
+        write = ingest.write_version
+
+        def fail(df, path, batch_id, table=table):
+            if batch_id == 1 and path.endswith(f"/{table}"):
+                raise OSError("made up: the network is gone")
+            write(df, path, batch_id)
+
+        with monkeypatch.context() as m:
+            m.setattr(ingest, "write_version", fail)
+            m.setattr(realtime, "write_version", fail)
+            with pytest.raises(Exception, match="network is gone"):
+                realtime.realtime_ingest(spark, landed, out, max_files_per_trigger=1)
+        seen.append({r.table: r.rows for r in realtime.table_rows(spark, out).collect()})
+        assert {r.batch_id for r in realtime.committed_batches(spark, out).collect()} == {0}
+    assert seen[0]["blocks"] > 0 and all(s == seen[0] for s in seen)
+
+
 def test_cursor_stops_at_a_gap(spark):
     starts = spark.createDataFrame([("k1", "a", 5), ("k2", "a", 9), ("k3", "b", 1), ("k4", "a", 8)], "msg_key string, chain_uid string, start_block long")
     complete = spark.createDataFrame([("a", n) for n in (3, 5, 6, 7, 9, 10)] + [("b", 2)], "chain_uid string, block_number long")
