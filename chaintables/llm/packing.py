@@ -13,9 +13,11 @@ of each length, and the number says which sequence and place a piece gets.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,22 @@ Pattern = tuple[tuple[int, ...], int]
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: The fast encoder goes through white space by recursion, which a run of a million blanks overflows.
+LONG_BLANK = re.compile(r"\s{10000}")
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers, by the JSON file of a byte-level BPE tokenizer.
 
     The file's vocabulary is read into an encoder that needs a fifth of the time of
     the library that the file is made for, and gives the same ids. A special token's
-    name in a text becomes that token, as it does there.
+    name in a text becomes that token, as it does there. Texts with very long white space go to that library.
     """
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
+        self.path = path
         with open(path, encoding="utf-8") as file:
             found = json.load(file)
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
@@ -51,7 +58,15 @@ class Encoder:
         ranks = {bytes(byte[c] for c in word): i for word, i in found["model"]["vocab"].items() if word not in self.special}
         self.core = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=self.special)
 
+    @cached_property
+    def plain(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> bytes:
+        if LONG_BLANK.search(text):
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         special = any(name in text for name in self.special)
         ids = self.core.encode(text, allowed_special="all") if special else self.core.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()
@@ -132,7 +147,7 @@ def fillings(counts: dict[int, int], sizes: list[int], largest: int, capacity: i
     return sorted(found, key=found.get)
 
 
-def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 3_000, steps: int = 400, most: int = 1) -> list[Pattern]:
+def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000, steps: int = 2_000, most: int = 20) -> list[Pattern]:
     """Patterns that place ``counts[size]`` pieces of every size in as few sequences as it can.
 
     Branch and bound over bin completions: take the longest piece left, try the
@@ -141,7 +156,7 @@ def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 3_000, st
     rest reach the best solution known; the first of these is best fit. The answer
     is optimal if it meets the lower bound or if the search ends by itself. It
     otherwise ends after ``nodes`` branches. ``steps`` and ``most`` bound the
-    fillings looked at for one piece, and are lifted for fewer than 30 pieces.
+    fillings looked at for one piece.
     """
     counts = {s: n for s, n in counts.items() if n}
     if not counts:
@@ -150,8 +165,6 @@ def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 3_000, st
     total = sum(s * n for s, n in counts.items())
     fewest = lower_bound(counts, capacity)
     bins = sum(n for _, n in best)
-    if sum(counts.values()) < 30:
-        steps, most = 10**7, 10**7
     left, taken = dict(counts), []  # taken: filling, times
     used, rest = 0, total
     stack: list[list] = []  # of each branch: its fillings, the next one, times that it may still be taken
