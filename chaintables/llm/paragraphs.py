@@ -8,9 +8,9 @@ Passages of 51 words and more with a Jaccard similarity of ``SIMILARITY`` or mor
 share ``LEAST`` words in a row: a changed word costs five shingles on either side, so
 there is at most one change for every 45 shingles.
 
-Each document is compared with the first and the last document that have one of its
-seeds, not with all, so the work grows with the text and not with the square of a
-group. From each seed the match is extended word by word in both texts, across changed,
+Each document is compared with the first document that has one of its seeds and with
+the next, not with all, so the work grows with the text and not with the square of a
+group, and no two neighbours of a group stay apart because others quote a part. From each seed the match is extended word by word in both texts, across changed,
 added and missing words, as long as the similarity of the whole allows it.
 """
 
@@ -139,12 +139,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield common.rows_of(seed, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), np.concatenate(content)))
 
     cuts = docs.mapInArrow(cut, "doc_id long, at int, content long")
-    known = cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    # Only seeds that several documents have are kept, with their places in the first and last of these.
+    known = cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").drop("high")
+    # Only seeds that several documents have are kept.
     met = common.stored(cuts.join(known, "content"))
-    ends = met.where("doc_id = low or doc_id = high").groupBy("content").agg(
-        F.expr("min(if(doc_id = low, at, null)) low_at"), F.expr("min(if(doc_id = high, at, null)) high_at"))
-    links = met.join(ends, "content").selectExpr("doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(high other, high_at other_at)))").where("doc_id <> other")
+    along = Window.partitionBy("content").orderBy("doc_id", "at")
+    links = met.select("doc_id", "at", F.first("at").over(along).alias("low_at"), "low", F.lead("doc_id").over(along).alias("next"), F.lead("at").over(along).alias("next_at")).selectExpr(
+        "doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(next other, next_at other_at)))").where("doc_id <> other")
     pairs = links.selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id < other, at, other_at) at_a", "if(doc_id < other, other_at, at) at_b").groupBy("a", "b").agg(
         F.expr("collect_set(struct(at_a, at_b)) seeds"), *(F.expr(f"{f}(at_{x}) {f}_{x}") for f in ("min", "max") for x in "ab"))
     # Before its first and behind its last seed a passage goes on for less than its length between them and a few runs.
