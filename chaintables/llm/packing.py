@@ -147,7 +147,11 @@ def fillings(counts: dict[int, int], sizes: list[int], largest: int, capacity: i
     return sorted(found, key=found.get)
 
 
-def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000, steps: int = 2_000, most: int = 20) -> list[Pattern]:
+#: Steps and fillings without waste that are looked at for one piece, in the first search and in the next.
+WIDTHS = ((400, 1), (2_000, 20))
+
+
+def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000) -> list[Pattern]:
     """Patterns that place ``counts[size]`` pieces of every size in as few sequences as it can.
 
     Branch and bound over bin completions: take the longest piece left, try the
@@ -155,15 +159,20 @@ def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000, st
     often. A branch ends when the sequences so far and the least number for the
     rest reach the best solution known; the first of these is best fit. The answer
     is optimal if it meets the lower bound or if the search ends by itself. It
-    otherwise ends after ``nodes`` branches. ``steps`` and ``most`` bound the
-    fillings looked at for one piece.
+    otherwise ends after ``nodes`` branches. A narrow search comes first; where it
+    misses the bound, a wider one follows.
     """
     counts = {s: n for s, n in counts.items() if n}
-    if not counts:
-        return []
-    best = best_fit(counts, capacity)
+    best, fewest = best_fit(counts, capacity), lower_bound(counts, capacity)
+    for steps, most in WIDTHS:
+        if sum(n for _, n in best) > fewest:
+            best = branch_and_bound(counts, capacity, best, fewest, nodes, steps, most)
+    return best
+
+
+def branch_and_bound(counts: dict[int, int], capacity: int, best: list[Pattern], fewest: int, nodes: int, steps: int, most: int) -> list[Pattern]:
+    """The best solution found, or ``best`` itself; ends once it needs ``fewest`` sequences."""
     total = sum(s * n for s, n in counts.items())
-    fewest = lower_bound(counts, capacity)
     bins = sum(n for _, n in best)
     left, taken = dict(counts), []  # taken: filling, times
     used, rest = 0, total
