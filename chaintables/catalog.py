@@ -216,6 +216,11 @@ def dlq_replay_pass(spark, base_dir):
     return messages.where("status = 'resolved'").select("id", "block_number", "status", "last_attempt_at")
 
 
+def dlq_retry_worker(spark, base_dir):
+    from chaintables.plans.retries import retry_worker
+    return retry_worker(spark, base_dir, S.new_output_dir(spark, "dlq_retry_worker"))
+
+
 def replay_blocks(spark, base_dir):
     return Q.replay_blocks(_t(spark, base_dir, "dlq_log"), max_records=100)
 
@@ -254,6 +259,15 @@ def head_follow(spark, base_dir):
     return H.head_follow(_t(spark, base_dir, "head_polls"))
 
 
+def head_poll_gaps(spark, base_dir):
+    return H.head_poll_gaps(_t(spark, base_dir, "head_polls"), _t(spark, base_dir, "chain_profiles"))
+
+
+def landing_compaction(spark, base_dir):
+    from chaintables.plans.jobs import compact_landing
+    return compact_landing(spark, base_dir, S.new_output_dir(spark, "landing_compaction")).select("request_id", "chain_uid", "block_number", "method")
+
+
 def finality_filter(spark, base_dir):
     return H.finality_filter(_t(spark, base_dir, "rpc_landing"), _t(spark, base_dir, "head_polls"),
                              _t(spark, base_dir, "chain_profiles"))
@@ -532,6 +546,11 @@ def address_value_flows(spark, base_dir):
     return A.address_value_flows(T.parse_traces(V.complete_bundle(_bundle(spark, base_dir)), full=True))
 
 
+def producer_earnings(spark, base_dir):
+    b = V.complete_from(_checked(spark, base_dir))
+    return A.producer_earnings(E.parse_blocks(b), J.enrich_transactions(E.parse_transactions(b), E.parse_receipts(b, with_position=True)))
+
+
 def block_interval_report(spark, base_dir):
     blocks = materialize(E.parse_blocks(V.complete_bundle(_bundle(spark, base_dir))).select("chain_uid", "number", "timestamp"))
     return A.block_interval_report(blocks, _t(spark, base_dir, "chain_profiles"))

@@ -26,6 +26,7 @@ from chaintables.operators import sinks as S
 from chaintables.operators import validation as V
 from chaintables.plans import cursor as C
 from chaintables.plans import runs as P
+from chaintables.plans.heads import finality_filter
 from chaintables.session import checkpoint_dir, materialize
 from chaintables.sources import read_table
 from chaintables.streaming.ingest import current_version, tables_of_complete, write_version
@@ -231,3 +232,23 @@ def withdraw_orphans(spark: SparkSession, out_dir: str, reconciled: DataFrame, v
                        .select("chain_uid", F.col("number").alias("block_number")))
     write_version(gone, f"{out_dir}/block_versions", version)
     return gone
+
+
+def compact_landing(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Write the landing table without rows that no job reads any more to the new folder ``path``; returns it.
+
+    Of blocks that are complete and final only the current responses stay, of all others every row; copies
+    become one. The old table stays as it is.
+    """
+    landing = read_table(spark, base_dir, "rpc_landing")
+    latest = F.struct("fetched_at", "request_id")
+    current = (B.counting_responses(landing).groupBy(*B.BUNDLE_KEYS, "method").agg(F.max_by("request_id", latest).alias("request_id"))
+               .select("request_id", F.lit(True).alias("_current")))
+    final = finality_filter(landing, read_table(spark, base_dir, "head_polls"), read_table(spark, base_dir, "chain_profiles"))
+    settled = (V.atomic_blocks(B.raw_bundle(landing)).where("complete").join(final, on=B.BUNDLE_KEYS, how="left_semi")
+               .select(*B.BUNDLE_KEYS, F.lit(True).alias("_settled")))
+    # Decided on narrow rows; payloads are read once more and only dealt out where ids don't fit a broadcast.
+    kept = (landing.select("request_id", *B.BUNDLE_KEYS).distinct().join(current, on="request_id", how="left").join(settled, on=B.BUNDLE_KEYS, how="left")
+            .where("_current is not null or _settled is null").select("request_id"))
+    landing.join(kept, on="request_id", how="left_semi").dropDuplicates(["request_id"]).select(*landing.columns).write.parquet(path)
+    return spark.read.schema(landing.schema).parquet(path)
