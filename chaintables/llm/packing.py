@@ -147,11 +147,11 @@ def fillings(counts: dict[int, int], sizes: list[int], largest: int, capacity: i
     return sorted(found, key=found.get)
 
 
-#: Steps and fillings without waste that are looked at for one piece, in the first search and in the next.
-WIDTHS = ((400, 1), (2_000, 20))
+#: Branches of the first search and of the next; steps and fillings without waste that each looks at for one piece.
+SEARCHES = ((3_000, 400, 1), (1_000, 2_000, 20))
 
 
-def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000) -> list[Pattern]:
+def bin_completion(counts: dict[int, int], capacity: int) -> list[Pattern]:
     """Patterns that place ``counts[size]`` pieces of every size in as few sequences as it can.
 
     Branch and bound over bin completions: take the longest piece left, try the
@@ -159,12 +159,12 @@ def bin_completion(counts: dict[int, int], capacity: int, nodes: int = 1_000) ->
     often. A branch ends when the sequences so far and the least number for the
     rest reach the best solution known; the first of these is best fit. The answer
     is optimal if it meets the lower bound or if the search ends by itself. It
-    otherwise ends after ``nodes`` branches. A narrow search comes first; where it
+    otherwise ends after a fixed number of branches. A narrow search comes first; where it
     misses the bound, a wider one follows.
     """
     counts = {s: n for s, n in counts.items() if n}
     best, fewest = best_fit(counts, capacity), lower_bound(counts, capacity)
-    for steps, most in WIDTHS:
+    for nodes, steps, most in SEARCHES:
         if sum(n for _, n in best) > fewest:
             best = branch_and_bound(counts, capacity, best, fewest, nodes, steps, most)
     return best
