@@ -148,7 +148,7 @@ def fillings(counts: dict[int, int], sizes: list[int], largest: int, capacity: i
 
 
 #: Branches of the first search and of the next; steps and fillings without waste that each looks at for one piece.
-SEARCHES = ((3_000, 400, 1), (1_000, 2_000, 20))
+SEARCHES = ((3_000, 400, 1), (100, 2_000, 20))
 
 
 def bin_completion(counts: dict[int, int], capacity: int) -> list[Pattern]:
