@@ -47,10 +47,14 @@ def test_replay_resolves_and_records_once(spark, sf001, atomic):
 
 
 def test_flushed_cursors_are_loaded_again(spark, sf001, atomic):
-    out = sinks.new_output_dir(spark, "flush")
-    first = jobs.flush_cursors(spark, sf001, out, atomic, 5).collect()
-    assert first and jobs.flush_cursors(spark, sf001, out, atomic, 6).count() == 0
-    loaded = cursor.checkpoint_load(jobs.message_log(spark, sf001, out, "cursor_log")).where(F.col("updated_at_ms") == 5)
+    # The saved cursors are put back by five blocks, so that there is progress to write.
+    base, out = sinks.new_output_dir(spark, "base"), sinks.new_output_dir(spark, "flush")
+    for t in ("ingest_runs", "chain_profiles"):
+        read_table(spark, sf001, t).write.parquet(f"{base}/{t}.parquet")
+    read_table(spark, sf001, "cursor_log").withColumn("cursor", F.col("cursor") - 5).write.parquet(f"{base}/cursor_log.parquet")
+    first = jobs.flush_cursors(spark, base, out, atomic, 5).collect()
+    assert first and jobs.flush_cursors(spark, base, out, atomic, 6).count() == 0
+    loaded = cursor.checkpoint_load(jobs.message_log(spark, base, out, "cursor_log")).where(F.col("updated_at_ms") == 5)
     assert {(r.msg_key, r.cursor, r.status) for r in loaded.collect()} == {(r.msg_key, r.cursor, r.status) for r in first}
 
 
