@@ -18,6 +18,7 @@ from chaintables.operators import dlq as Q
 from chaintables.operators import enrich as J
 from chaintables.operators import entities as E
 from chaintables.operators import feed as W
+from chaintables.operators import fields as FR
 from chaintables.operators import forks as K
 from chaintables.operators import identity as I
 from chaintables.operators import metrics as M
@@ -161,6 +162,10 @@ def rpc_error_fields(spark, base_dir):
     return R.rpc_error_fields(_t(spark, base_dir, "rpc_landing"))
 
 
+def payload_field_report(spark, base_dir):
+    return FR.payload_field_report(_bundle(spark, base_dir))
+
+
 def payload_summary(spark, base_dir):
     return R.payload_summary(_t(spark, base_dir, "rpc_landing"))
 
@@ -526,6 +531,18 @@ def contiguous_cursor_stream(spark, base_dir):
     return run(spark, base_dir, S.new_output_dir(spark, "contiguous_cursor_stream"))
 
 
+def topic_throughput_stream(spark, base_dir):
+    from chaintables.streaming.reports import count_messages
+    ensure_settings(spark)
+    return count_messages(spark, base_dir, S.new_output_dir(spark, "topic_throughput_stream"))
+
+
+def lag_timeline_stream(spark, base_dir):
+    from chaintables.streaming.reports import follow_lag
+    ensure_settings(spark)
+    return follow_lag(spark, base_dir, S.new_output_dir(spark, "lag_timeline_stream"))
+
+
 def block_coverage_gaps(spark, base_dir):
     return C.block_coverage_gaps(_t(spark, base_dir, "ingest_runs"), _t(spark, base_dir, "chain_profiles"),
                                  V.atomic_blocks(_bundle(spark, base_dir)))
