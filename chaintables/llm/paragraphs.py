@@ -119,12 +119,39 @@ def shared(a: np.ndarray, b: np.ndarray, at: list[tuple[int, int]]) -> list[tupl
     return found
 
 
+def joined(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Passages ``(start, end, first document)`` in order, those that overlap or touch as one."""
+    out: list[tuple[int, int, int]] = []
+    for start, end, first in sorted(passages):
+        if out and start <= out[-1][1]:
+            start, end, first = out[-1][0], max(end, out[-1][1]), min(first, out.pop()[2])
+        out.append((start, end, first))
+    return out
+
+
+def stretches(doc: int, passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The stretches of a document that an earlier one has, then those that it has first.
+
+    Words that an earlier document has don't count as its own, so each word stays in the first document that has it.
+    """
+    earlier = joined([p for p in passages if p[2] != doc])
+    own = []
+    for start, end, _ in joined([p for p in passages if p[2] == doc]):
+        for left, right, _ in earlier:
+            if start < right and left < end:
+                own.append((start, left, doc))
+                start = right
+        own.append((start, end, doc))
+    return earlier + [p for p in own if p[1] - p[0] >= LEAST]
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Stretches of documents that other documents have too, with up to a few words changed.
 
     Returns for each stretch ``doc_id``, ``first_word`` and ``end_word`` (counted from 0,
     the end exclusive), ``first_doc_id``, the smallest id of a document found to have a part of
-    it, and ``removed``, true in all documents but that one. Documents without repeats
+    it, and ``removed``, true where that is another document. Stretches of a document don't
+    overlap, and what is removed from one stays in an earlier one. Documents without repeats
     have no row; nor have passages repeated only within one document. Rows without id
     or with null text are not searched; rows that repeat an id count as one document.
     """
@@ -182,10 +209,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield common.rows_of(stretch, zip(*out) if out else [[]] * 4)
 
     found = both.mapInArrow(compare, "doc_id long, first_word int, end_word int, first_doc_id long")
-    found = found.groupBy("doc_id", "first_word", "end_word").agg(F.min("first_doc_id").alias("first_doc_id"))
-    # Passages that overlap or touch make one stretch.
-    order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
-    gap = F.col("first_word") > F.coalesce(F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    stretches = found.withColumn("gap", gap.cast("int")).withColumn("nth", F.sum("gap").over(order)).groupBy("doc_id", "nth")
-    return stretches.agg(F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id")).select(
-        "doc_id", "first_word", "end_word", "first_doc_id", (F.col("doc_id") != F.col("first_doc_id")).alias("removed"))
+    # At most two passages begin at each word of a document.
+    found = found.groupBy("doc_id", "first_word", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")).agg(
+        F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
+    of_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "first_doc_id")))
+    stretch_of = pa.schema([*stretch, ("removed", pa.bool_())])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [(doc, *s, s[2] != doc) for doc, passages in zip(*(c.to_pylist() for c in batch.columns))
+                   for s in stretches(doc, [tuple(p.values()) for p in passages])]
+            yield common.rows_of(stretch_of, zip(*out) if out else [[]] * 5)
+
+    return of_document.mapInArrow(settle, "doc_id long, first_word int, end_word int, first_doc_id long, removed boolean")
