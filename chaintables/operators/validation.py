@@ -59,7 +59,7 @@ def _validated(bundle: DataFrame) -> DataFrame:
     ))
 
 
-def _complete(v: DataFrame) -> Column:
+def _complete() -> Column:
     return (F.col("block_payload").isNotNull() & F.col("receipts_payload").isNotNull()
             & F.col("traces_payload").isNotNull() & F.col("block_ok") & F.col("transaction_ok")
             & F.col("receipt_ok") & F.col("log_ok") & F.col("trace_ok"))
@@ -86,7 +86,7 @@ def atomic_blocks(bundle: DataFrame) -> DataFrame:
 
 def atomic_from(v: DataFrame) -> DataFrame:
     """``atomic_blocks`` of an already validated bundle (see ``validate``)."""
-    complete = _complete(v)
+    complete = _complete()
     return v.select(
         "chain_uid", "block_number", complete.alias("complete"),
         F.when(complete, F.col("_ntx")).otherwise(0).cast("bigint").alias("transactions"),
@@ -95,6 +95,15 @@ def atomic_from(v: DataFrame) -> DataFrame:
     )
 
 
+def entity_counts() -> list[Column]:
+    """Aggregates over an already validated bundle: complete blocks with rows of an entity, and their rows."""
+    found = []
+    for entity, size in (("transaction", "_ntx"), ("log", "_nlogs"), ("trace", "_ntraces")):
+        rows = F.when(_complete(), F.col(size)).otherwise(0)
+        found += [F.count_if(rows > 0).alias(f"blocks {entity}"), F.coalesce(F.sum(rows), F.lit(0)).alias(f"rows {entity}")]
+    return found
+
+
 def complete_bundle(bundle: DataFrame) -> DataFrame:
     """Bundle rows of complete blocks only: the input of published entity tables."""
     return complete_from(_validated(bundle))
@@ -102,7 +111,7 @@ def complete_bundle(bundle: DataFrame) -> DataFrame:
 
 def complete_from(v: DataFrame) -> DataFrame:
     """``complete_bundle`` of an already validated bundle (see ``validate``)."""
-    return v.where(_complete(v)).select(*BUNDLE_COLUMNS)
+    return v.where(_complete()).select(*BUNDLE_COLUMNS)
 
 
 def _latest_failure(landing: DataFrame) -> DataFrame:
@@ -184,7 +193,7 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
             F.lit(e).alias("entity"), F.lit(i).alias("ord"),
             F.lit("PayloadInvalid").alias("error_type"),
             F.concat(F.lit(f"{e} payload is malformed or misses a required key")).alias("error_message"),
-            payload_summary_json(F.col(text)).alias("payload"))))
+            F.col(text).alias("payload"))))
     parse_rows = (v.select("chain_uid", "block_number",
                            F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("_p"))
                   .join(rpc_first.select("chain_uid", "block_number", "rpc_ord"),
@@ -193,6 +202,6 @@ def capture_failures(landing: DataFrame, entities=ENTITY_ORDER,
                   .select("chain_uid", "block_number", F.col("_p.entity").alias("entity"),
                           F.lit("processor").alias("stage"), F.col("_p.error_type").alias("error_type"),
                           F.col("_p.error_message").alias("error_message"),
-                          F.col("_p.payload").alias("payload"), F.lit("{}").alias("context"),
+                          payload_summary_json(F.col("_p.payload")).alias("payload"), F.lit("{}").alias("context"),
                           F.lit(None).cast("string").alias("request_id")))
     return rpc_rows.drop("rpc_ord").unionByName(parse_rows)

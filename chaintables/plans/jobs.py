@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chaintables.operators import bundle as B
@@ -97,6 +97,10 @@ def tagged_records(failures: DataFrame, profiles: DataFrame, now_ms: int, max_re
 TABLE_ENTITY = {"blocks": "block", "transactions": "transaction", "logs": "log", "traces": "trace"}
 
 
+#: Where a block can fail: fetching, parsing, or the types of the tables.
+FAILURE_STAGES = ("rpc", "processor", "sink")
+
+
 def requested_blocks(runs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Blocks of the backfill runs, with a flag for each table that a run over the block asked for.
 
@@ -115,7 +119,9 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     Steps: plan blocks per run, restrict the landing table to them, build the
     bundle, keep complete blocks only (all-or-nothing), write the entity
     tables, send failures to the dead-letter folder, and append cursor
-    messages only where a cursor moved (compact cursor topic).
+    messages only where a cursor moved (compact cursor topic). The folder
+    ``counters`` gets the run's counts of blocks, rows and failures, taken while
+    writing.
     """
     checkpoint_dir(spark)
     profiles = read_table(spark, base_dir, "chain_profiles")
@@ -126,7 +132,8 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     landing = planned_landing(read_table(spark, base_dir, "rpc_landing"), runs, profiles)
     # Validated once and checkpointed: entity tables, failure records and
     # cursors all read this snapshot, and the call-tree check runs once.
-    checked = V.validate(B.raw_bundle(landing)).checkpoint()
+    counted = Observation()
+    checked = V.validate(B.raw_bundle(landing)).observe(counted, *V.entity_counts()).checkpoint()
     done = materialize(V.complete_from(checked).join(requested_blocks(runs, profiles), on=["chain_uid", "block_number"]))
     written = {}
 
@@ -149,12 +156,28 @@ def backfill_ingest(spark: SparkSession, base_dir: str, out_dir: str, now_ms: in
     failures = V.capture_failures(landing, validated=checked).unionByName(S.overflow_failures(done))
     records = failure_records(failures, profiles, runs, now_ms)
     written["dlq"] = f"{out_dir}/dlq_log"
-    append_messages(materialize(Q.unrecorded(records, log)), log, written["dlq"])
+    failed = Observation()
+    append_messages(materialize(Q.unrecorded(records, log).observe(failed, *failure_counts())), log, written["dlq"])
+    write("counters", run_counters(spark, counted.get, failed.get))
     written["cursor"] = f"{out_dir}/cursor_log"
     flush_cursors(spark, base_dir, out_dir, V.atomic_from(checked), now_ms, runs)
     return written
 
 
+def failure_counts() -> list:
+    """Aggregates over dead-letter messages: how many there are of each entity and stage."""
+    return [F.count_if((F.col("entity") == e) & (F.col("stage") == s)).alias(f"{e} {s}") for e in V.ENTITY_ORDER for s in FAILURE_STAGES]
+
+
+def run_counters(spark: SparkSession, counted: dict[str, int], failed: dict[str, int]) -> DataFrame:
+    """The counters of ``metrics.engine_counters`` for one run, from what it observed while writing."""
+    rows = [(*name.split(" "), None, n) for name, n in counted.items()]
+    rows += [("dlq", *name.split(" "), n) for name, n in failed.items() if n]
+    per_stage = {s: sum(n for name, n in failed.items() if name.endswith(f" {s}")) for s in FAILURE_STAGES}
+    rows += [("errors", None, s, n) for s, n in per_stage.items() if n]
+    return spark.createDataFrame(rows, "metric string, entity string, stage string, value long").coalesce(1)
+
+
 def flush_cursors(spark: SparkSession, base_dir: str, out_dir: str, atomic: DataFrame, now_ms: int,
                   runs: DataFrame | None = None) -> DataFrame:
     """Append the cursor messages of backfill runs whose cursor moved or that ended; returns them.

@@ -60,7 +60,19 @@ def test_any_object_counts_as_transaction_or_call(spark):
 def test_long_payload_is_summarised_whole(spark):
     text = json.dumps([{"n": i} for i in range(500)])
     summary = json.loads(spark.createDataFrame([(text,)], "p string").select(payload_summary_json(F.col("p"))).first()[0])
-    assert (summary["type"], summary["size"]) == ("list", 500)
+    assert summary == {"type": "list", "size": 500, "preview": [{"n": 0}, {"n": 1}, {"n": 2}]}
+
+
+@pytest.mark.parametrize("payload, summary", [
+    (None, {}), ("null", {}), ('"' + "é" * 600 + '"', {"type": "str", "size": 600, "preview": "é" * 512 + "..."}),
+    ("no { json", {"type": "text", "size": 9, "preview": "no { json"}), ("true", {"type": "bool", "preview": True}), ("7", {"type": "int", "preview": 7}),
+    ("[" * 1100 + "]" * 1100, {"type": "list", "size": 1, "preview": [[[[[["..."]]]]]]}), ("1e999", {"type": "str", "size": 5, "preview": "1e999"}),
+    (json.dumps({f"k{i}": {"calls": list(range(9))} for i in range(12)}), {"type": "dict", "size": 12, "preview": {f"k{i}": {"calls": [0, 1, 2]} for i in range(10)}}),
+    ('{"type":"list","size":3}', {"type": "list", "size": 3})])
+def test_preview_keeps_the_shape_of_a_payload(spark, payload, summary):
+    """Payloads made up for the test, one of them summarised before."""
+    found = spark.createDataFrame([(payload,)], "p string").select(payload_summary_json(F.col("p"))).first()[0]
+    assert json.loads(found) == summary
 
 
 def test_hex_ends_with_the_text(spark):

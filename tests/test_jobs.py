@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
-from chaintables.operators import bundle, dlq, sinks, validation
+from chaintables.operators import bundle, dlq, metrics, sinks, validation
 from chaintables.plans import cursor, jobs
 from chaintables.sources import read_table
 from chaintables.streaming.ingest import current_version
@@ -75,6 +76,10 @@ def test_backfill_writes_what_was_asked_and_resumes(spark, sf0001):
     spark.createDataFrame(rows, runs.schema).write.parquet(f"{base}/ingest_runs.parquet")
 
     jobs.backfill_ingest(spark, base, out, 5)
+    asked_for = landing.where((F.col("chain_uid") == chain) & F.col("block_number").between(blocks[0], blocks[-1]))
+    letters = spark.read.parquet(f"{out}/dlq_log")
+    expected = metrics.engine_counters(validation.atomic_blocks(bundle.raw_bundle(asked_for)), letters)
+    assert_same_bag(spark.read.parquet(f"{out}/counters").select(*expected.columns).collect(), expected.collect())
     assert {r.number for r in current_version(spark, out, "blocks").collect()} == set(blocks)
     assert {r.block_number for r in current_version(spark, out, "transactions").collect()} <= {blocks[0]}
     log = jobs.message_log(spark, base, out, "cursor_log").where("updated_at_ms = 5")
