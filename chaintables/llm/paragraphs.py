@@ -10,7 +10,9 @@ there is at most one change for every 45 shingles.
 
 Each document is compared with the first document that has one of its seeds and with
 the next, not with all, so the work grows with the text and not with the square of a
-group, and no two neighbours of a group stay apart because others quote a part. From each seed the match is extended word by word in both texts, across changed,
+group, and no two neighbours of a group stay apart because others quote a part. (Of a seed
+that more than ``PART`` places have, the next document is the next one in the same task.)
+From each seed the match is extended word by word in both texts, across changed,
 added and missing words, as long as the similarity of the whole allows it.
 """
 
@@ -31,6 +33,8 @@ LEAST = REACH + WORDS - 1
 SIMILARITY = 0.8
 #: Words that may be changed, added or missing in one place.
 CHANGED = 8
+#: Places of one seed that a task puts in order; those of more frequent seeds are dealt over several tasks by document.
+PART = 20_000
 MIX = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Ways to go on behind a difference: words to skip in either text, fewest first.
 SKIPS = sorted(((x, y) for x in range(CHANGED + 1) for y in range(CHANGED + 1) if x or y), key=lambda s: (sum(s), abs(s[0] - s[1])))
@@ -166,20 +170,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield common.rows_of(seed, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), np.concatenate(content)))
 
     cuts = docs.mapInArrow(cut, "doc_id long, at int, content long")
-    known = cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high").drop("high")
+    # Written, so that the join below has no grouping in it and Spark can split seeds that very many documents have.
+    # One number orders by document and place, which keeps the grouping in hash tables.
+    place = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + at")
+    known = common.stored(cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min_by("at", place).alias("low_at"), F.count("*").alias("n"))
+                          .where("low <> high").selectExpr("content", "low", "low_at", f"cast(ceil(n / {PART}) as int) parts"))
     # Only seeds that several documents have are kept.
-    met = common.stored(cuts.join(known, "content"))
-    along = Window.partitionBy("content").orderBy("doc_id", "at")
-    links = met.select("doc_id", "at", F.first("at").over(along).alias("low_at"), "low", F.lead("doc_id").over(along).alias("next"), F.lead("at").over(along).alias("next_at")).selectExpr(
-        "doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(next other, next_at other_at)))").where("doc_id <> other")
+    met = common.stored(cuts.join(known, "content").selectExpr("content", "doc_id", "at", "low", "low_at", "pmod(xxhash64(doc_id), parts) part"))
+    along = Window.partitionBy("content", "part").orderBy("doc_id", "at")
+    met = met.withColumns({"next": F.lead("doc_id").over(along), "next_at": F.lead("at").over(along)})
+    links = met.selectExpr("doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(next other, next_at other_at)))").where("doc_id <> other")
     pairs = links.selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id < other, at, other_at) at_a", "if(doc_id < other, other_at, at) at_b").groupBy("a", "b").agg(
         F.expr("collect_set(struct(at_a, at_b)) seeds"), *(F.expr(f"{f}(at_{x}) {f}_{x}") for f in ("min", "max") for x in "ab"))
     # Before its first and behind its last seed a passage goes on for less than its length between them and a few runs.
     sides = pairs.selectExpr("a", "b", "inline(array(" + ", ".join(
         f"struct({x} doc_id, greatest(0, 2 * min_{x} - max_{x} - {4 * LEAST}) since, 2 * max_{x} - min_{x} + {4 * LEAST} until, {seen} seeds)" for x, seen in (("a", "seeds"), ("b", "null"))) + "))")
     words = "a long, b long, since_a int, since_b int, words_a binary, words_b binary, seeds array<struct<at_a: int, at_b: int>>"
-    place = pa.list_(pa.struct([("at_a", pa.int32()), ("at_b", pa.int32())]))
-    part_of = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("since_a", pa.int32()), ("since_b", pa.int32()), ("words_a", pa.binary()), ("words_b", pa.binary()), ("seeds", place)])
+    places_of = pa.list_(pa.struct([("at_a", pa.int32()), ("at_b", pa.int32())]))
+    part_of = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("since_a", pa.int32()), ("since_b", pa.int32()), ("words_a", pa.binary()), ("words_b", pa.binary()), ("seeds", places_of)])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, codes = None, None
@@ -190,7 +198,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     last, codes = text, hashes(text).astype("<u4")
                 part = codes[since:until].tobytes()
                 out.append((a, b, since, None, part, None) if doc == a else (a, b, None, since, None, part))
-            yield common.rows_of(part_of, (*(zip(*out) if out else [[]] * 6), batch.column(5).cast(place)))
+            yield common.rows_of(part_of, (*(zip(*out) if out else [[]] * 6), batch.column(5).cast(places_of)))
 
     texts = sides.join(docs, "doc_id").select("a", "b", "doc_id", "since", "until", "seeds", "text").mapInArrow(parts, words)
     # Rows that repeat an id can have different texts; each is compared.
