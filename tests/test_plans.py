@@ -9,7 +9,9 @@ from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
 from chaintables import catalog
+from chaintables.operators import delivery as DL
 from chaintables.operators.traces import EXPANSION_STAGES
+from chaintables.plans import runs as P
 from chaintables.sources import read_table
 from chaintables.streaming.ingest import touched_span
 
@@ -58,3 +60,14 @@ def test_a_late_row_adds_only_its_own_heights(spark):
     keys = spark.createDataFrame([("a", 7)] + [("a", 1_000_000 + i) for i in range(20)] + [("b", 5)], "chain_uid string, block_number long")
     blocks = spark.range(0, 1_000_030).selectExpr("'a' chain_uid", "id block_number").union(spark.range(10).selectExpr("'b'", "id"))
     assert_same_bag(blocks.where(touched_span(keys)).collect(), keys.collect())
+
+
+def test_routes_are_sent_to_the_entity_rows(spark, sf001):
+    """Entity rows come out of generators, whose output the planner takes for tiny."""
+    profiles = read_table(spark, sf001, "chain_profiles")
+    chain = profiles.first()["chain_uid"]
+    ids = spark.range(1).selectExpr(f"'{chain}' chain_uid", "'block' entity", "explode(sequence(1L, 5000L)) block_number", "'x' id")
+    routed = DL.route_entities(ids, P.topic_route(profiles), profiles)
+    top = next(line for line in _physical(routed).splitlines() if "Join" in line)
+    assert "Broadcast" in top and "BuildRight" in top
+    assert routed.count() == 5000
