@@ -46,8 +46,12 @@ def duplicate_delivery_report(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_completeness(expected: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Expected (topic, id) messages with no delivered message of that topic and key."""
+    """Expected (topic, id) messages with no delivered message of that topic and key.
+
+    Both sides grow with what was ingested, so they are merged: keys compress well, and by
+    the size of its files the log would pass for one that fits every task.
+    """
     exp = expected.groupBy("topic", "id").agg(F.min("block_number").alias("block_number"))
     got = (deliveries.where(F.col("delivered"))
            .select("topic", F.col("msg_key").alias("id")).distinct())
-    return exp.join(got, on=["topic", "id"], how="left_anti")
+    return exp.join(got.hint("merge"), on=["topic", "id"], how="left_anti")

@@ -71,3 +71,11 @@ def test_routes_are_sent_to_the_entity_rows(spark, sf001):
     top = next(line for line in _physical(routed).splitlines() if "Join" in line)
     assert "Broadcast" in top and "BuildRight" in top
     assert routed.count() == 5000
+
+
+def test_delivered_messages_are_not_gathered(spark):
+    expected = spark.sql("select * from values ('t', 'a', 1L), ('t', 'a', 1L), ('t', 'b', 2L), ('u', 'a', 3L) as e(topic, id, block_number)")
+    log = spark.sql("select * from values ('t', 'a', true), ('t', 'b', false), ('u', 'b', true) as d(topic, msg_key, delivered)")
+    missing = DL.delivery_completeness(expected, log)
+    assert "Broadcast" not in _physical(missing)
+    assert_same_bag(missing.collect(), [("t", "b", 2), ("u", "a", 3)])
