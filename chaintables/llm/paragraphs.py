@@ -1,43 +1,46 @@
 """Passages that documents share, with up to a few words changed, from their first word to their last.
 
-Seeds find the documents to compare: of each run of ``REACH`` neighbouring runs of
-``WORDS`` words the one with the smallest hash is a seed (winnowing). So any ``LEAST``
-words that two texts share hold a seed that both have, wherever they stand.
-
-Passages of 51 words and more with a Jaccard similarity of ``SIMILARITY`` or more always
-share ``LEAST`` words in a row: a changed word costs five shingles on either side, so
-there is at most one change for every 45 shingles.
-
-Each document is compared with the first document that has one of its seeds and with
-the next, not with all, so the work grows with the text and not with the square of a
-group, and no two neighbours of a group stay apart because others quote a part. (Of a seed
-that more than ``PART`` places have, the next document is the next one in the same task.)
-From each seed the match is extended word by word in both texts, across changed,
-added and missing words, as long as the similarity of the whole allows it.
+Words are repeated where they stand
+
+* in a run of ``LEAST`` words that another document has too, or
+* in a run of ``SHINGLE`` words within ``NEAR`` words of such a run, if another document
+  has both likewise; no more than ``CHANGED`` words in a row may differ on the way there.
+
+Both are found by grouping hashes over all documents, never by comparing documents in
+pairs. So nothing depends on how many documents have a passage or on which of them
+are looked at, and the work grows with the text.
+
+Two steps keep the groups small. Seeds tell where to look for runs: of each ``REACH``
+neighbouring runs of ``WORDS`` words the one with the smallest hash is a seed (winnowing), so
+any ``LEAST`` words that two texts share hold a seed that both have. And words beside a run
+matter only where the documents that have the run go on differently.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintables.llm import common
 
 WORDS, REACH, SHINGLE = 10, 10, 5
 LEAST = REACH + WORDS - 1
+#: Jaccard similarity that a passage has at least to an equally long one with the same repeated runs of ``SHINGLE`` words.
 SIMILARITY = 0.8
-#: Words that may be changed, added or missing in one place.
+#: Words that may be changed or added in one place.
 CHANGED = 8
-#: Places of one seed that a task puts in order; those of more frequent seeds are dealt over several tasks by document.
-PART = 20_000
+#: How far beside a repeated run shorter ones count.
+NEAR = 32
+#: What a row tells of: a repeated run, or words before or behind one.
+RUN, BEFORE, BEHIND = range(3)
 MIX = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Ways to go on behind a difference: words to skip in either text, fewest first.
-SKIPS = sorted(((x, y) for x in range(CHANGED + 1) for y in range(CHANGED + 1) if x or y), key=lambda s: (sum(s), abs(s[0] - s[1])))
 
 
 def hashes(text: bytes) -> np.ndarray:
@@ -45,82 +48,56 @@ def hashes(text: bytes) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.lower().split())), ">u8").astype(np.uint64)
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the seeds of a text. Texts under ``WORDS`` words have none."""
-    codes = hashes(text)
-    starts = len(codes) - WORDS + 1
-    if starts < 1:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words."""
+    starts = max(len(codes) - size + 1, 0)
     found = np.zeros(starts, np.uint64)
-    for k in range(WORDS):
+    for k in range(size):
         found = (found ^ (found >> np.uint64(31))) * MIX[0] + codes[k: k + starts]
-    found = (found ^ (found >> np.uint64(29))) * MIX[1]
-    size = min(REACH, starts)
-    lowest = found[: starts - size + 1].copy()
-    for k in range(1, size):
+    return (found ^ (found >> np.uint64(29))) * MIX[1]
+
+
+def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the seeds of a text. Texts under ``LEAST`` words have none."""
+    found = run_hashes(hashes(text), WORDS)
+    starts = len(found)
+    if starts < REACH:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    lowest = found[: starts - REACH + 1].copy()
+    for k in range(1, REACH):
         np.minimum(lowest, found[k: k + len(lowest)], out=lowest)
     # Every place that holds the smallest hash of a run around it.
-    padded = np.concatenate([np.zeros(size - 1, np.uint64), lowest, np.zeros(size - 1, np.uint64)])
+    padded = np.concatenate([np.zeros(REACH - 1, np.uint64), lowest, np.zeros(REACH - 1, np.uint64)])
     highest = padded[:starts].copy()
-    for k in range(1, size):
+    for k in range(1, REACH):
         np.maximum(highest, padded[k: k + starts], out=highest)
     at = np.flatnonzero(found == highest)
     return at.astype(np.int32), found[at].view(np.int64)
 
 
-def runs_from(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Equal runs ``(start in a, start in b, length)`` from the start of both texts on, over small differences."""
-    i = j = 0
-    found = []
-    while True:
-        size, step = 0, 32
-        while True:  # longer and longer parts, so that short matches in long texts stay cheap
-            x, y = a[i + size: i + size + step], b[j + size: j + size + step]
-            n = min(len(x), len(y))
-            differ = np.flatnonzero(x[:n] != y[:n])
-            size += int(differ[0]) if len(differ) else n
-            if len(differ) or n < step:
-                break
-            step *= 2
-        found.append((i, j, size))
-        i, j = i + size, j + size
-        x, y = a[i: i + CHANGED + SHINGLE].tolist(), b[j: j + CHANGED + SHINGLE].tolist()
-        skip = next(((s, t) for s, t in SKIPS if len(x) >= s + SHINGLE and len(y) >= t + SHINGLE and x[s: s + SHINGLE] == y[t: t + SHINGLE]), None)
-        if skip is None:
-            return found
-        i, j = i + skip[0], j + skip[1]
-
-
-def shared(a: np.ndarray, b: np.ndarray, at: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Passages ``(start, end, start in b, end in b)`` that two texts of word hashes share around the seeds ``at``.
-
-    Each has ``LEAST`` words or more and a Jaccard similarity of ``SIMILARITY`` or more,
-    by the shingles that stand in the same order in both, and cannot be made longer.
+def runs_around(text: bytes, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First words and hashes of the runs of ``LEAST`` words that hold a seed at ``at``, and the words before and behind them."""
+    codes = hashes(text)
+    whole = run_hashes(codes, LEAST)
+    starts = np.unique(at[:, None] - np.arange(REACH))
+    starts = starts[(starts >= 0) & (starts < len(whole))]
+    sides = np.concatenate([[0], codes, [0]]).astype(np.uint64).astype(np.uint32).view(np.int32)
+    return starts.astype(np.int32), whole[starts].view(np.int64), sides[starts], sides[starts + LEAST + 1]
+
+
+def words_beside(text: bytes, side: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``SHINGLE`` words up to ``NEAR`` words before or behind the runs of ``LEAST`` words at ``at``.
+
+    Returns the index in ``at``, the first word, and a hash of both runs and the side.
     """
-    found: list[tuple[int, int, int, int]] = []
-    done: dict[int, int] = {}  # by distance between the texts: up to where they are compared
-    for i, j in sorted(at):
-        if i < done.get(i - j, 0) or any(p <= i and i + WORDS <= q and r <= j and j + WORDS <= t for p, q, r, t in found):
-            continue
-        right = [(i + x, j + y, n) for x, y, n in runs_from(a[i:], b[j:])]
-        left = [(i - x - n, j - y - n, n) for x, y, n in runs_from(a[:i][::-1], b[:j][::-1])][::-1]
-        # The seed's run reaches to both sides of its start.
-        runs = np.array([*left[:-1], (*left[-1][:2], left[-1][2] + right[0][2]), *right[1:]])
-        for x, y, n in runs.tolist():
-            done[x - y] = max(done.get(x - y, 0), x + n)
-        first, second, size = runs.T
-        alike = np.append(0, np.cumsum(np.maximum(size - SHINGLE + 1, 0)))
-        last = -1
-        for k in range(len(runs)):
-            both = alike[k + 1:] - alike[k]
-            spans = (first[k:] + size[k:] - first[k]), (second[k:] + size[k:] - second[k])
-            good = np.flatnonzero((both >= SIMILARITY * (spans[0] + spans[1] - 2 * (SHINGLE - 1) - both)) & (np.minimum(*spans) >= LEAST))
-            if len(good) and k + good[-1] > last:
-                last = int(k + good[-1])
-                passage = (int(first[k]), int(first[last] + size[last]), int(second[k]), int(second[last] + size[last]))
-                if passage not in found:
-                    found.append(passage)
-    return found
+    codes = hashes(text)
+    whole, short = run_hashes(codes, LEAST), run_hashes(codes, SHINGLE)
+    steps = np.arange(NEAR - SHINGLE + 1)
+    beside = np.where(side == BEHIND, at + LEAST, at - NEAR)[:, None] + steps
+    k, step = np.nonzero((beside >= 0) & (beside < len(short)) & (at < len(whole))[:, None])
+    beside = beside[k, step]
+    content = (whole[at[k]] + side[k].astype(np.uint64)) * MIX[0] ^ short[beside]
+    return k, beside.astype(np.int32), ((content ^ (content >> np.uint64(32))) * MIX[1]).view(np.int64)
 
 
 def joined(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -133,6 +110,52 @@ def joined(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return out
 
 
+def extended(runs: list[tuple[int, int, int]], beside: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int]]:
+    """Passages ``(start, end, first document)`` from repeated runs and the repeated words beside them.
+
+    ``beside`` has the side, the edge of the repeated run there, the first word of the words
+    beside it and the first document that has both. Each passage is at least ``SIMILARITY``
+    alike and cannot be made longer.
+    """
+    runs = sorted(runs)
+    parts, alike = list(runs), [(start, end) for start, end, _ in runs]
+    heads = [start for start, _, _ in runs]
+    reached: dict[tuple[int, int], int] = {}
+    for side, edge, word, first in sorted(beside, key=lambda b: b[2] if b[0] == BEHIND else -b[2]):
+        if side == BEHIND:
+            end = reached.get((side, edge)) or runs[bisect_left(heads, edge) - 1][1]
+            if word - end <= CHANGED:
+                reached[side, edge] = max(end, word + SHINGLE)
+                parts.append((min(end, word), word + SHINGLE, first))
+                alike.append((word, word + SHINGLE))
+        else:
+            start = reached.get((side, edge), runs[bisect_right(heads, edge) - 1][0])
+            if start - word - SHINGLE <= CHANGED:
+                reached[side, edge] = min(start, word)
+                parts.append((word, max(start, word + SHINGLE), first))
+                alike.append((word, word + SHINGLE))
+    if not parts:
+        return []
+    same = np.zeros(max(end for _, end, _ in parts) + 2, np.int32)
+    starts, ends = np.array(alike).T
+    np.add.at(same, starts, 1)
+    np.add.at(same, ends - SHINGLE + 1, -1)
+    same = np.cumsum(same) > 0
+    found = []
+    for low, high, first in joined(parts):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], same[low: high - SHINGLE + 1], [False]]).astype(np.int8))).reshape(-1, 2)
+        starts, ends = low + edges[:, 0], low + edges[:, 1] + SHINGLE - 1
+        count = np.append(0, np.cumsum(edges[:, 1] - edges[:, 0]))
+        last = -1
+        for k in range(len(edges)):
+            both, size = count[k + 1:] - count[k], ends[k:] - starts[k]
+            good = np.flatnonzero((both >= SIMILARITY * (2 * (size - SHINGLE + 1) - both)) & (size >= LEAST))
+            if len(good) and k + good[-1] > last:
+                last = int(k + good[-1])
+                found.append((int(starts[k]), int(ends[last]), first))
+    return found
+
+
 def stretches(doc: int, passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The stretches of a document that an earlier one has, then those that it has first.
 
@@ -160,6 +183,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     or with null text are not searched; rows that repeat an id count as one document.
     """
     docs = docs.where("doc_id is not null and text is not null").selectExpr("cast(doc_id as bigint) doc_id", "text")
+    several = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     seed = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,63 +194,92 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 yield common.rows_of(seed, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), np.concatenate(content)))
 
     cuts = docs.mapInArrow(cut, "doc_id long, at int, content long")
-    # Written, so that the join below has no grouping in it and Spark can split seeds that very many documents have.
-    # One number orders by document and place, which keeps the grouping in hash tables.
-    place = F.expr("cast(doc_id as decimal(20, 0)) * 2147483648 + at")
-    known = common.stored(cuts.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min_by("at", place).alias("low_at"), F.count("*").alias("n"))
-                          .where("low <> high").selectExpr("content", "low", "low_at", f"cast(ceil(n / {PART}) as int) parts"))
-    # Only seeds that several documents have are kept.
-    met = common.stored(cuts.join(known, "content").selectExpr("content", "doc_id", "at", "low", "low_at", "pmod(xxhash64(doc_id), parts) part"))
-    along = Window.partitionBy("content", "part").orderBy("doc_id", "at")
-    met = met.withColumns({"next": F.lead("doc_id").over(along), "next_at": F.lead("at").over(along)})
-    links = met.selectExpr("doc_id", "at", "inline(array(struct(low other, low_at other_at), struct(next other, next_at other_at)))").where("doc_id <> other")
-    pairs = links.selectExpr("least(doc_id, other) a", "greatest(doc_id, other) b", "if(doc_id < other, at, other_at) at_a", "if(doc_id < other, other_at, at) at_b").groupBy("a", "b").agg(
-        F.expr("collect_set(struct(at_a, at_b)) seeds"), *(F.expr(f"{f}(at_{x}) {f}_{x}") for f in ("min", "max") for x in "ab"))
-    # Before its first and behind its last seed a passage goes on for less than its length between them and a few runs.
-    sides = pairs.selectExpr("a", "b", "inline(array(" + ", ".join(
-        f"struct({x} doc_id, greatest(0, 2 * min_{x} - max_{x} - {4 * LEAST}) since, 2 * max_{x} - min_{x} + {4 * LEAST} until, {seen} seeds)" for x, seen in (("a", "seeds"), ("b", "null"))) + "))")
-    words = "a long, b long, since_a int, since_b int, words_a binary, words_b binary, seeds array<struct<at_a: int, at_b: int>>"
-    places_of = pa.list_(pa.struct([("at_a", pa.int32()), ("at_b", pa.int32())]))
-    part_of = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("since_a", pa.int32()), ("since_b", pa.int32()), ("words_a", pa.binary()), ("words_b", pa.binary()), ("seeds", places_of)])
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, codes = None, None
+    # Grouped tables are written before they are joined, so that Spark can split content that very many documents have.
+    known = common.stored(cuts.groupBy("content").agg(*several).where("low <> high").select("content"))
+    met = cuts.join(known, "content", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("places"))
+    run = pa.schema([*seed, ("before", pa.int32()), ("behind", pa.int32())])
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for a, b, doc, since, until, text in zip(*(c.to_pylist() for c in batch.columns[:5]), common.utf8(batch.column(6))):
-                if text != last:
-                    last, codes = text, hashes(text).astype("<u4")
-                part = codes[since:until].tobytes()
-                out.append((a, b, since, None, part, None) if doc == a else (a, b, None, since, None, part))
-            yield common.rows_of(part_of, (*(zip(*out) if out else [[]] * 6), batch.column(5).cast(places_of)))
-
-    texts = sides.join(docs, "doc_id").select("a", "b", "doc_id", "since", "until", "seeds", "text").mapInArrow(parts, words)
-    # Rows that repeat an id can have different texts; each is compared.
-    both = texts.groupBy("a", "b").agg(F.max("since_a"), F.max("since_b"), F.collect_set("words_a"), F.collect_set("words_b"), F.max("seeds"))
-    stretch = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("first_doc_id", pa.int64())])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
+                columns = zip(*(runs_around(text, np.array(places, np.int64)) for text, places in zip(common.utf8(part.column(1)), part.column(2).to_pylist())))
+                at, *others = columns
+                yield common.rows_of(run, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), *map(np.concatenate, others)))
+
+    runs = common.stored(docs.join(met, "doc_id").select("doc_id", "text", "places").mapInArrow(widen, "doc_id long, at int, content long, before int, behind int"))
+    # Only where documents go on differently can they have more in common beyond the difference.
+    shared = common.stored(runs.groupBy("content").agg(*several, *(F.expr(f"min({side}) <> max({side}) {side}") for side in ("before", "behind"))).where("low <> high").drop("high"))
+    repeated = runs.selectExpr("content", "doc_id", "at", "behind = 0 last").join(shared, "content").groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "last", "low", "before", "behind", F.expr("if(before or behind, content, 0) content"))))
+    place = pa.schema([("doc_id", pa.int64()), ("side", pa.int8()), ("at", pa.int32()), ("end", pa.int32()), ("first", pa.int64()), ("content", pa.int64()), ("open", pa.bool_())])
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Repeated runs of each document, those that earlier ones have also apart, and the places where documents go on differently."""
         for batch in batches:
-            out = set()
-            for a, b, since_a, since_b, texts_a, texts_b, places in zip(*(c.to_pylist() for c in batch.columns)):
-                at = [(p["at_a"] - since_a, p["at_b"] - since_b) for p in places]
-                for x in texts_a:
-                    for y in texts_b:
-                        for p, q, r, t in shared(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), at):
-                            out |= {(a, since_a + p, since_a + q, a), (b, since_b + r, since_b + t, a)}
-            yield common.rows_of(stretch, zip(*out) if out else [[]] * 4)
-
-    found = both.mapInArrow(compare, "doc_id long, first_word int, end_word int, first_doc_id long")
-    # At most two passages begin at each word of a document.
-    found = found.groupBy("doc_id", "first_word", (F.col("doc_id") != F.col("first_doc_id")).alias("removed")).agg(
-        F.max("end_word").alias("end_word"), F.min("first_doc_id").alias("first_doc_id"))
-    of_document = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "first_doc_id")))
-    stretch_of = pa.schema([*stretch, ("removed", pa.bool_())])
+            places = batch.column(1)
+            doc = np.repeat(batch.column(0).to_numpy(), places.value_lengths().to_numpy())
+            columns = [doc, *(x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())]
+            order = np.lexsort((columns[1], doc))
+            doc, at, ends_text, low, before, behind, content = (x[order] for x in columns)
+            start, end, whole = np.zeros((3, len(doc)), np.int32)
+            for chosen, firsts in ((np.arange(len(doc)), doc), (np.flatnonzero(low < doc), low)):
+                if not len(chosen):
+                    continue
+                new = (np.diff(doc[chosen]) != 0) | (np.diff(at[chosen]) > LEAST - SHINGLE + 1)
+                heads = np.append(0, np.flatnonzero(new) + 1)
+                sizes = np.diff(np.append(heads, len(chosen)))
+                first, last = chosen[heads], chosen[heads + sizes - 1]
+                start[chosen], end[chosen] = np.repeat(at[first], sizes), np.repeat(at[last] + LEAST, sizes)
+                whole[chosen] = np.repeat(ends_text[last], sizes)
+                n = len(heads)
+                yield common.rows_of(place, (doc[first], np.full(n, RUN), at[first], at[last] + LEAST, np.minimum.reduceat(firsts[chosen], heads), np.zeros(n, np.int64), np.zeros(n, bool)))
+            for side, differs, edge, is_open in ((BEFORE, before, start, (start > 0) & (at - NEAR < start)), (BEHIND, behind, end, (whole == 0) & (at + LEAST + NEAR > end))):
+                k = np.flatnonzero(differs)
+                yield common.rows_of(place, (doc[k], np.full(len(k), side), at[k], edge[k], low[k], content[k], is_open[k]))
+
+    covered = common.stored(repeated.mapInArrow(cover, "doc_id long, side byte, at int, end int, first long, content long, open boolean"))
+    # Where one document needs the words beside a run, all that have the run tell theirs.
+    edges = covered.where(f"side <> {RUN}")
+    wanted = common.stored(edges.where("open").select("side", "content").distinct())
+    asked = edges.join(wanted, ["side", "content"], "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("side", "at", "end", "open")).alias("places"))
+    short = pa.schema([("doc_id", pa.int64()), ("edge", pa.int32()), ("content", pa.int64()), ("side", pa.int8()), ("word", pa.int32()), ("open", pa.bool_())])
+
+    def look_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, len(batch), 4000):
+                part = batch.slice(low, 4000)
+                out = []
+                for doc, text, places in zip(part.column(0).to_pylist(), common.utf8(part.column(1)), part.column(2)):
+                    side, at, edge, is_open = (x.to_numpy(zero_copy_only=False) for x in places.values.flatten())
+                    k, word, content = words_beside(text, side, at)
+                    # A document needs only what lies beyond its repeated run.
+                    beyond = np.where(side[k] == BEHIND, word + SHINGLE > edge[k], word < edge[k])
+                    out.append((np.full(len(k), doc), edge[k], content, side[k], word, is_open[k] & beyond))
+                columns = [np.concatenate(c) for c in zip(*out)]
+                # Of documents that only tell theirs, the first and the last with the same words are enough.
+                order = np.lexsort((columns[0], columns[2]))
+                new = np.diff(columns[2][order]) != 0
+                kept = order[columns[5][order] | np.append(True, new)[:len(order)] | np.append(new, True)[:len(order)]]
+                yield common.rows_of(short, (c[kept] for c in columns))
+
+    beside = common.stored(docs.join(asked, "doc_id").select("doc_id", "text", "places").mapInArrow(look_beside, "doc_id long, edge int, content long, side byte, word int, open boolean"))
+    both = common.stored(beside.groupBy("content").agg(*several).where("low <> high").select("content", "low"))
+    found = covered.where(f"side = {RUN}").select("doc_id", "side", "at", "end", "first").union(
+        beside.where("open").join(both, "content").select("doc_id", "side", "edge", "word", "low"))
+    of_document = found.groupBy("doc_id").agg(F.collect_set(F.struct("side", "at", "end", "first")))
+    stretch_of = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("first_doc_id", pa.int64()), ("removed", pa.bool_())])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [(doc, *s, s[2] != doc) for doc, passages in zip(*(c.to_pylist() for c in batch.columns))
-                   for s in stretches(doc, [tuple(p.values()) for p in passages])]
+            out = []
+            rows = zip(*(c.to_pylist() for c in batch.column(1).flatten().flatten()))
+            for doc, n in zip(batch.column(0).to_pylist(), batch.column(1).value_lengths().to_pylist()):
+                places = list(islice(rows, n))
+                runs, beside = [p[1:] for p in places if p[0] == RUN], [p for p in places if p[0] != RUN]
+                earlier = extended([r for r in runs if r[2] != doc], [b for b in beside if b[3] != doc])
+                own = extended([r for r in runs if r[2] == doc], [(*b[:3], doc) for b in beside])
+                out += [(doc, *s, s[2] != doc) for s in stretches(doc, earlier + own)]
             yield common.rows_of(stretch_of, zip(*out) if out else [[]] * 5)
 
     return of_document.mapInArrow(settle, "doc_id long, first_word int, end_word int, first_doc_id long, removed boolean")
