@@ -111,8 +111,8 @@ def first_weights(row: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return weights
 
 
-def learn(net: Network, past: Network, buckets: list[np.ndarray], toxic: np.ndarray, order: Iterable[int]) -> None:
-    """One pass of AdaGrad over whole texts in the given ``order``; ``past`` holds the sums of squared slopes."""
+def learn(net: Network, past: Network, texts: Iterable[tuple[np.ndarray, float]]) -> None:
+    """One pass of AdaGrad over whole texts, given as the buckets of their words and their label; ``past`` holds the sums of squared slopes."""
     # Filter and place of every column of ``filters``.
     filter_of, place_of = np.array([(w * FILTERS + f, k) for w, width in enumerate(WIDTHS) for k in range(width) for f in range(FILTERS)]).T
 
@@ -121,16 +121,16 @@ def learn(net: Network, past: Network, buckets: list[np.ndarray], toxic: np.ndar
         squares[at] += slope**2
         weights[at] -= 0.1 * slope / np.sqrt(squares[at])
 
-    for i in order:
+    for buckets, toxic in texts:
         # A text without words is harmless; that pins down the score where no filter responds.
         step("out", slice(-1, None), np.full(1, 0.05 / (1 + np.exp(-net.out[-1])), np.float32))
-        rows = net.row[buckets[i]]
+        rows = net.row[buckets]
         if not len(rows):
             continue
         response = net.respond(rows)
         top = response.argmax(0)
         pooled = np.maximum(response[top, np.arange(len(top))], 0)
-        error = 1 / (1 + np.exp(-np.clip(pooled @ net.out[:-1] + net.out[-1], -30, 30))) - toxic[i]
+        error = 1 / (1 + np.exp(-np.clip(pooled @ net.out[:-1] + net.out[-1], -30, 30))) - toxic
         if abs(error) < 0.02:
             continue
         back = error * net.out[:-1] * (pooled > 0)
@@ -167,30 +167,35 @@ def thresholds(levels: np.ndarray, toxic: np.ndarray, langs: list[str | None], n
 
 
 def labelled_words(docs: DataFrame, labels: DataFrame, part: int) -> DataFrame:
-    """``(_id, words, lang, toxic)`` of every labelled document, about ``part`` of them in each partition, in order of their ids."""
+    """``(_id, words, lang, toxic)`` of every labelled document, about ``part`` of them in each partition, in an order that doesn't follow their ids."""
     named = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("float").alias("_toxic"))
     total = named.count()
     schema = pa.schema([("_id", pa.int64()), ("words", pa.binary()), ("lang", pa.string()), ("toxic", pa.float32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, int, int]] = {}
-        for batch in batches:
-            words = [(word_buckets(WORD.findall((t or "").lower()), known) @ PLACES).tobytes() for t in batch.column(1).to_pylist()]
-            yield common.rows_of(schema, (batch.column(0), words, batch.column(2), batch.column(3)))
+        for part in common.slices(batches):
+            words = [(word_buckets(WORD.findall((t or "").lower()), known) @ PLACES).tobytes() for t in part.column(1).to_pylist()]
+            yield common.rows_of(schema, (part.column(0), words, part.column(2), part.column(3)))
 
     texts = docs.join(F.broadcast(named) if total <= SMALL_TABLE else named, F.col("doc_id") == F.col("_id")).selectExpr("cast(_id as bigint) _id", "text", "lang", "_toxic")
     return common.checkpointed(texts.mapInArrow(run, "_id long, words binary, lang string, toxic float")
-                               .repartition(max(1, -(-total // part)), "_id").sortWithinPartitions("_id"))
+                               .repartition(max(1, -(-total // part)), "_id").sortWithinPartitions(F.xxhash64("_id"), "_id"))
 
 
-def read_words(batches: Iterable[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray, list[str | None]]:
-    """Buckets, labels and languages of the texts of a partition of ``labelled_words``."""
-    buckets, toxic, langs = [], [], []
+def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
+    """Words, labels and languages of ``labelled_words``, one batch at a time, each in order of the ids.
+
+    Words stay packed until ``unpacked`` reads a text, so a task holds no more than one batch.
+    """
     for batch in batches:
-        buckets += [np.frombuffer(w, np.int64)[:, None] // PLACES % BUCKETS for w in batch.column(1).to_pylist()]
-        toxic += batch.column(3).to_pylist()
-        langs += batch.column(2).to_pylist()
-    return buckets, np.array(toxic, np.float32), langs
+        batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy(), kind="stable")))
+        yield batch.column(1), batch.column(3).to_numpy(), batch.column(2)
+
+
+def unpacked(words: pa.Scalar) -> np.ndarray:
+    """Buckets of the words of one text."""
+    return np.frombuffer(words.as_buffer(), np.int64)[:, None] // PLACES % BUCKETS
 
 
 def fit(docs: DataFrame, labels: DataFrame, part: int = PART, seed: int = 11, epochs: int = 4) -> Network:
@@ -203,8 +208,9 @@ def fit(docs: DataFrame, labels: DataFrame, part: int = PART, seed: int = 11, ep
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS, np.int64)  # no word has bucket 0, so that counts the texts
-        for b in read_words(batches)[0]:
-            seen[np.append(0, np.unique(b))] += 1
+        for words, _, _ in read_words(batches):
+            for text in words:
+                seen[np.append(0, np.unique(unpacked(text)))] += 1
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["bucket", "n"])
 
     counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -221,12 +227,12 @@ def fit(docs: DataFrame, labels: DataFrame, part: int = PART, seed: int = 11, ep
 
     for epoch in range(epochs):
         def teach(batches: Iterator[pa.RecordBatch], epoch=epoch, weights=weights, squares=squares) -> Iterator[pa.RecordBatch]:
-            buckets, toxic, _ = read_words(batches)
             mine, past, draw = weights.copy(), squares.copy(), deepcopy(rng)
-            chosen = [i for i in range(len(buckets)) if i % 5 or total < 50]
-            for _ in range(epoch + 1):  # a new order in each pass
-                order = draw.permutation(chosen)
-            learn(network(row, mine), network(row, past), buckets, toxic, order.astype(int).tolist())
+            for words, toxic, _ in read_words(batches):
+                chosen = [i for i in range(len(words)) if i % 5 or total < 50]
+                for _ in range(epoch + 1):  # a new order in each pass
+                    order = draw.permutation(chosen)
+                learn(network(row, mine), network(row, past), ((unpacked(words[i]), toxic[i]) for i in order.astype(int).tolist()))
             changed = np.flatnonzero((past != squares).any(1))
             yield pa.RecordBatch.from_arrays([pa.array(changed), *map(pa.array, np.hstack([mine, past])[changed].T.copy())], ["slot", *names])
 
@@ -238,8 +244,9 @@ def fit(docs: DataFrame, labels: DataFrame, part: int = PART, seed: int = 11, ep
     net = network(row, weights)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        buckets, toxic, langs = (x[::5] for x in read_words(batches))
-        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(toxic == 1), pa.array(np.searchsorted(CUTS, net.chances(buckets), "right"), pa.int64())], ["lang", "toxic", "level"])
+        for columns in read_words(batches):
+            words, toxic, langs = (x[::5] for x in columns)
+            yield pa.RecordBatch.from_arrays([langs, pa.array(toxic == 1), pa.array(np.searchsorted(CUTS, net.chances(map(unpacked, words)), "right"), pa.int64())], ["lang", "toxic", "level"])
 
     held = texts.mapInArrow(judge, "lang string, toxic boolean, level long").groupBy("lang", "toxic", "level").count().toArrow()
     net.thresholds = thresholds(held["level"].to_numpy(), np.array(held["toxic"].to_pylist(), bool), held["lang"].to_pylist(), held["count"].to_numpy())
@@ -252,8 +259,8 @@ def score(docs: DataFrame, net: Network) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, int, int]] = {}
-        for batch in batches:
-            cuts = [net.thresholds.get(x, net.thresholds.get(None, 0.5)) for x in batch.column(2).to_pylist()]
-            yield common.rows_of(schema, (batch.column(0), net.score([t or "" for t in batch.column(1).to_pylist()], known), cuts))
+        for part in common.slices(batches):
+            cuts = [net.thresholds.get(x, net.thresholds.get(None, 0.5)) for x in part.column(2).to_pylist()]
+            yield common.rows_of(schema, (part.column(0), net.score([t or "" for t in part.column(1).to_pylist()], known), cuts))
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text", "lang").mapInArrow(run, "doc_id long, score double, threshold double")
