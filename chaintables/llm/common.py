@@ -38,10 +38,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, for large tables: written as Parquet, which takes less room than a checkpoint."""
-    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Like ``checkpointed``, for large tables: written as Parquet, which takes less room than a checkpoint.
+
+    Spark deletes the shuffle files of the write as soon as it is done, since later steps read the table.
+    """
+    spark = df.sparkSession
+    path, cleanup = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}", "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.parquet(path)
 
 
 def fold(doc_id: str, folds: int) -> Column:

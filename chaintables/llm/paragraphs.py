@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,16 +38,13 @@ SIMILARITY = 0.8
 CHANGED = 8
 #: How far beside a repeated run shorter ones count.
 NEAR = 32
+#: Places with the same run that are compared at once; of more, every run of words beside them becomes a row.
+GROUP = 1000
 #: What a row tells of: a repeated run, or words before or behind one.
 RUN, BEFORE, BEHIND = range(3)
 MIX = np.random.default_rng(5).integers(1, 2**63, 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def hashes(text: bytes) -> np.ndarray:
-    """Hash of each word, A-Z in lower case."""
-    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, text.lower().split())), ">u8").astype(np.uint64)
-
-
 def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` words."""
     starts = max(len(codes) - size + 1, 0)
@@ -57,47 +54,74 @@ def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     return (found ^ (found >> np.uint64(29))) * MIX[1]
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the seeds of a text. Texts under ``LEAST`` words have none."""
-    found = run_hashes(hashes(text), WORDS)
+def word_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, index of the text and place in it of every word of all texts, and how many words each text has."""
+    words = [text.lower().split() for text in texts]
+    sizes = np.array(list(map(len, words)))
+    codes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(words))), ">u8").astype(np.uint64)
+    return codes, np.repeat(np.arange(len(texts)), sizes), np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
+
+
+def seeds(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the text, first word and hash of every seed. Texts under ``LEAST`` words have none."""
+    codes, text, at, sizes = word_places(texts)
+    found = run_hashes(codes, WORDS)
     starts = len(found)
     if starts < REACH:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
     lowest = found[: starts - REACH + 1].copy()
     for k in range(1, REACH):
         np.minimum(lowest, found[k: k + len(lowest)], out=lowest)
+    # Runs that reach into the next text don't count.
+    lowest[(at > sizes[text] - LEAST)[: len(lowest)]] = 0
     # Every place that holds the smallest hash of a run around it.
     padded = np.concatenate([np.zeros(REACH - 1, np.uint64), lowest, np.zeros(REACH - 1, np.uint64)])
     highest = padded[:starts].copy()
     for k in range(1, REACH):
         np.maximum(highest, padded[k: k + starts], out=highest)
-    at = np.flatnonzero(found == highest)
-    return at.astype(np.int32), found[at].view(np.int64)
+    chosen = np.flatnonzero((found == highest) & (highest > 0))
+    return text[chosen], at[chosen].astype(np.int32), found[chosen].view(np.int64)
 
 
-def runs_around(text: bytes, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First words and hashes of the runs of ``LEAST`` words that hold a seed at ``at``, and the words before and behind them."""
-    codes = hashes(text)
-    whole = run_hashes(codes, LEAST)
-    starts = np.unique(at[:, None] - np.arange(REACH))
-    starts = starts[(starts >= 0) & (starts < len(whole))]
+def runs_around(texts: list[bytes], text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of ``LEAST`` words that hold a seed at word ``at`` of a ``text``.
+
+    Returns index of the text, first word and hash of each, and the words before and behind it.
+    """
+    codes, text_of, place, sizes = word_places(texts)
+    # Runs stay within the text of their seed.
+    first = at[:, None] - np.arange(REACH)
+    starts = np.unique(((np.cumsum(sizes) - sizes)[text][:, None] + first)[(first >= 0) & (first <= (sizes[text] - LEAST)[:, None])])
+    text, at = text_of[starts], place[starts]
     sides = np.concatenate([[0], codes, [0]]).astype(np.uint64).astype(np.uint32).view(np.int32)
-    return starts.astype(np.int32), whole[starts].view(np.int64), sides[starts], sides[starts + LEAST + 1]
+    before, behind = np.where(at > 0, sides[starts], 0), np.where(at + LEAST < sizes[text], sides[starts + LEAST + 1], 0)
+    return text, at.astype(np.int32), run_hashes(codes, LEAST)[starts].view(np.int64), before, behind
+
+
+def words_beside(texts: list[bytes], text: np.ndarray, side: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Hashes of the ``NEAR`` words before or behind the run of ``LEAST`` words at word ``at`` of a ``text``, a row for each; 0 past the ends of the text."""
+    codes, _, _, sizes = word_places(texts)
+    place = np.where(side == BEHIND, at + LEAST, at - NEAR)[:, None] + np.arange(NEAR)
+    inside = (place >= 0) & (place < sizes[text][:, None])
+    return np.where(inside, codes.astype(np.uint32)[np.where(inside, (np.cumsum(sizes) - sizes)[text][:, None] + place, 0)], np.uint32(0))
 
 
-def words_beside(text: bytes, side: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of ``SHINGLE`` words up to ``NEAR`` words before or behind the runs of ``LEAST`` words at ``at``.
+def runs_beside(words: np.ndarray, side: np.ndarray, at: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of ``SHINGLE`` words in each row of ``words_beside``.
 
-    Returns the index in ``at``, the first word, and a hash of both runs and the side.
+    Returns the index of the row, the first word, and a hash of the run, the side and ``content``.
     """
-    codes = hashes(text)
-    whole, short = run_hashes(codes, LEAST), run_hashes(codes, SHINGLE)
-    steps = np.arange(NEAR - SHINGLE + 1)
-    beside = np.where(side == BEHIND, at + LEAST, at - NEAR)[:, None] + steps
-    k, step = np.nonzero((beside >= 0) & (beside < len(short)) & (at < len(whole))[:, None])
-    beside = beside[k, step]
-    content = (whole[at[k]] + side[k].astype(np.uint64)) * MIX[0] ^ short[beside]
-    return k, beside.astype(np.int32), ((content ^ (content >> np.uint64(32))) * MIX[1]).view(np.int64)
+    steps = NEAR - SHINGLE + 1
+    short = np.append(run_hashes(words.reshape(-1).astype(np.uint64), SHINGLE), np.zeros(SHINGLE - 1, np.uint64)).reshape(-1, NEAR)[:, :steps]
+    past = np.cumsum(np.pad(words == 0, ((0, 0), (1, 0))), 1)
+    k, step = np.nonzero(past[:, SHINGLE:] == past[:, :steps])
+    mixed = (content.view(np.uint64)[k] + side[k].astype(np.uint64)) * MIX[0] ^ short[k, step]
+    return k, (np.where(side == BEHIND, at + LEAST, at - NEAR)[k] + step).astype(np.int32), ((mixed ^ (mixed >> np.uint64(32))) * MIX[1]).view(np.int64)
+
+
+def beyond(side: np.ndarray, edge: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Whether the runs of ``SHINGLE`` words at ``word`` reach beyond the edge of the repeated run they stand beside."""
+    return np.where(side == BEHIND, word + SHINGLE > edge, word < edge)
 
 
 def joined(passages: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -136,16 +160,22 @@ def extended(runs: list[tuple[int, int, int]], beside: list[tuple[int, int, int,
                 alike.append((word, word + SHINGLE))
     if not parts:
         return []
-    same = np.zeros(max(end for _, end, _ in parts) + 2, np.int32)
-    starts, ends = np.array(alike).T
-    np.add.at(same, starts, 1)
-    np.add.at(same, ends - SHINGLE + 1, -1)
-    same = np.cumsum(same) > 0
-    found = []
-    for low, high, first in joined(parts):
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], same[low: high - SHINGLE + 1], [False]]).astype(np.int8))).reshape(-1, 2)
-        starts, ends = low + edges[:, 0], low + edges[:, 1] + SHINGLE - 1
-        count = np.append(0, np.cumsum(edges[:, 1] - edges[:, 0]))
+    same: list[list[int]] = []  # first words of repeated runs of SHINGLE words
+    for start, end in sorted(alike):
+        if same and start <= same[-1][1]:
+            same[-1][1] = max(same[-1][1], end - SHINGLE + 1)
+        else:
+            same.append([start, end - SHINGLE + 1])
+    found, done = [], 0
+    for _, high, first in joined(parts):
+        edges, done = same[done: (upto := bisect_left(same, [high], done))], upto
+        if len(edges) == 1:
+            if edges[0][1] + SHINGLE - 1 - edges[0][0] >= LEAST:
+                found.append((edges[0][0], edges[0][1] + SHINGLE - 1, first))
+            continue
+        starts, ends = np.array(edges).T
+        count = np.append(0, np.cumsum(ends - starts))
+        ends = ends + SHINGLE - 1
         last = -1
         for k in range(len(edges)):
             both, size = count[k + 1:] - count[k], ends[k:] - starts[k]
@@ -187,11 +217,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     seed = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("content", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                at, content = zip(*map(seeds, common.utf8(part.column(1))))
-                yield common.rows_of(seed, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), np.concatenate(content)))
+        for part in common.slices(batches, 100):
+            text, at, content = seeds(common.utf8(part.column(1)))
+            yield common.rows_of(seed, (part.column(0).to_numpy()[text], at, content))
 
     cuts = docs.mapInArrow(cut, "doc_id long, at int, content long")
     # Grouped tables are written before they are joined, so that Spark can split content that very many documents have.
@@ -200,12 +228,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     run = pa.schema([*seed, ("before", pa.int32()), ("behind", pa.int32())])
 
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                columns = zip(*(runs_around(text, np.array(places, np.int64)) for text, places in zip(common.utf8(part.column(1)), part.column(2).to_pylist())))
-                at, *others = columns
-                yield common.rows_of(run, (np.repeat(part.column(0).to_numpy(), list(map(len, at))), np.concatenate(at), *map(np.concatenate, others)))
+        for part in common.slices(batches, 100):
+            places = part.column(2)
+            text, *columns = runs_around(common.utf8(part.column(1)), np.repeat(np.arange(len(part)), places.value_lengths().to_numpy()), places.flatten().to_numpy())
+            yield common.rows_of(run, (part.column(0).to_numpy()[text], *columns))
 
     runs = common.stored(docs.join(met, "doc_id").select("doc_id", "text", "places").mapInArrow(widen, "doc_id long, at int, content long, before int, behind int"))
     # Only where documents go on differently can they have more in common beyond the difference.
@@ -241,32 +267,58 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     covered = common.stored(repeated.mapInArrow(cover, "doc_id long, side byte, at int, end int, first long, content long, open boolean"))
     # Where one document needs the words beside a run, all that have the run tell theirs.
     edges = covered.where(f"side <> {RUN}")
-    wanted = common.stored(edges.where("open").select("side", "content").distinct())
-    asked = edges.join(wanted, ["side", "content"], "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("side", "at", "end", "open")).alias("places"))
-    short = pa.schema([("doc_id", pa.int64()), ("edge", pa.int32()), ("content", pa.int64()), ("side", pa.int8()), ("word", pa.int32()), ("open", pa.bool_())])
+    wanted = common.stored(edges.groupBy("side", "content").agg(F.max("open").alias("wanted"), (F.count("*") > GROUP).alias("many")).where("wanted").drop("wanted"))
+    asked = edges.join(wanted, ["side", "content"]).groupBy("doc_id").agg(F.collect_list(F.struct("side", "at", "end", "open", "content", "many")).alias("places"))
+    alike = pa.schema([("doc_id", pa.int64()), ("side", pa.int8()), ("edge", pa.int32()), ("word", pa.int32()), ("low", pa.int64())])
+    found_beside = pa.schema([*list(alike)[:4], ("open", pa.bool_()), ("content", pa.int64()), ("words", pa.binary())])
 
     def look_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, len(batch), 4000):
-                part = batch.slice(low, 4000)
-                out = []
-                for doc, text, places in zip(part.column(0).to_pylist(), common.utf8(part.column(1)), part.column(2)):
-                    side, at, edge, is_open = (x.to_numpy(zero_copy_only=False) for x in places.values.flatten())
-                    k, word, content = words_beside(text, side, at)
-                    # A document needs only what lies beyond its repeated run.
-                    beyond = np.where(side[k] == BEHIND, word + SHINGLE > edge[k], word < edge[k])
-                    out.append((np.full(len(k), doc), edge[k], content, side[k], word, is_open[k] & beyond))
-                columns = [np.concatenate(c) for c in zip(*out)]
+        """The words beside each place in one row, or a row for each run of them where very many documents have the place."""
+        for part in common.slices(batches):
+            places = part.column(2)
+            sizes = places.value_lengths().to_numpy()
+            side, at, edge, is_open, content, many = (x.to_numpy(zero_copy_only=False) for x in places.flatten().flatten())
+            text = np.repeat(np.arange(len(part)), sizes)
+            doc = part.column(0).to_numpy()[text]
+            words = words_beside(common.utf8(part.column(1)), text, side, at)
+            few = np.flatnonzero(~many)
+            packed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * NEAR), len(few), [None, pa.py_buffer(words[few].tobytes())])
+            yield common.rows_of(found_beside, (doc[few], side[few], edge[few], at[few], is_open[few], content[few], packed.cast(pa.binary())))
+            most = np.flatnonzero(many)
+            if len(most):
+                k, word, content = runs_beside(words[most], side[most], at[most], content[most])
+                k = most[k]
+                needed = is_open[k] & beyond(side[k], edge[k], word)
                 # Of documents that only tell theirs, the first and the last with the same words are enough.
-                order = np.lexsort((columns[0], columns[2]))
-                new = np.diff(columns[2][order]) != 0
-                kept = order[columns[5][order] | np.append(True, new)[:len(order)] | np.append(new, True)[:len(order)]]
-                yield common.rows_of(short, (c[kept] for c in columns))
-
-    beside = common.stored(docs.join(asked, "doc_id").select("doc_id", "text", "places").mapInArrow(look_beside, "doc_id long, edge int, content long, side byte, word int, open boolean"))
-    both = common.stored(beside.groupBy("content").agg(*several).where("low <> high").select("content", "low"))
+                order = np.lexsort((doc[k], content))
+                new = np.diff(content[order]) != 0
+                kept = order[needed[order] | np.append(True, new)[:len(order)] | np.append(new, True)[:len(order)]]
+                yield common.rows_of(found_beside, (doc[k][kept], side[k][kept], edge[k][kept], word[kept], needed[kept], content[kept], pa.nulls(len(kept), pa.binary())))
+
+    beside = common.stored(docs.join(asked, "doc_id").select("doc_id", "text", "places").mapInArrow(look_beside, "doc_id long, side byte, edge int, word int, open boolean, content long, words binary"))
+    groups = beside.where("words is not null").groupBy("side", "content").agg(F.collect_list(F.struct("doc_id", "edge", "word", "open", "words")))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What documents that share a run have in common beside it."""
+        for part in common.slices(batches, 200):
+            sizes = part.column(2).value_lengths().to_numpy()
+            side, content = (np.repeat(part.column(c).to_numpy(), sizes) for c in (0, 1))
+            *columns, words = part.column(2).flatten().flatten()
+            doc, edge, at, is_open = (x.to_numpy(zero_copy_only=False) for x in columns)
+            k, word, both = runs_beside(np.frombuffer(b"".join(words.to_pylist()), np.uint32).reshape(-1, NEAR), side, at, content)
+            order = np.lexsort((doc[k], both))
+            k, word, both = k[order], word[order], both[order]
+            heads = np.flatnonzero(np.append(True, np.diff(both) != 0)[:len(both)])
+            counts = np.diff(np.append(heads, len(both)))
+            low, high = (np.repeat(doc[k[x]], counts) for x in (heads, heads + counts - 1))
+            good = np.flatnonzero((low != high) & is_open[k] & beyond(side[k], edge[k], word))
+            yield common.rows_of(alike, (doc[k[good]], side[k[good]], edge[k[good]], word[good], low[good]))
+
+    single = beside.where("words is null")
+    both = common.stored(single.groupBy("content").agg(*several).where("low <> high").select("content", "low"))
     found = covered.where(f"side = {RUN}").select("doc_id", "side", "at", "end", "first").union(
-        beside.where("open").join(both, "content").select("doc_id", "side", "edge", "word", "low"))
+        groups.mapInArrow(compare, "doc_id long, side byte, edge int, word int, low long")).union(
+        single.where("open").join(both, "content").select("doc_id", "side", "edge", "word", "low"))
     of_document = found.groupBy("doc_id").agg(F.collect_set(F.struct("side", "at", "end", "first")))
     stretch_of = pa.schema([("doc_id", pa.int64()), ("first_word", pa.int32()), ("end_word", pa.int32()), ("first_doc_id", pa.int64()), ("removed", pa.bool_())])
 
