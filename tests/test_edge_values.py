@@ -57,6 +57,18 @@ def test_any_object_counts_as_transaction_or_call(spark):
     assert [r.trace_id for r in traces.parse_traces_nested(bundle).collect()] == ["0x1_root"]
 
 
+def test_keys_count_with_any_value_and_lists_only_as_lists(spark):
+    receipt = '"blockNumber":null,"blockHash":[],"transactionHash":{},"transactionIndex":1'
+    log = '{"logIndex":null,"transactionHash":[],"transactionIndex":{},"blockHash":1,"blockNumber":"","address":null,"data":"","topics":null}'
+    cases = {f"[{{{receipt}}}]": (True, True), "[]": (True, True), "null": (False, False), "[null]": (False, True), None: (False, False),
+             f"[{{{receipt.replace('blockHash', 'BlockHash')}}}]": (False, True)}
+    cases |= {f'[{{{receipt},"logs":{logs}}}]': (True, ok) for logs, ok in {"[]": True, "null": False, "{}": False, f"[{log}]": True, f"[{log},null]": False,
+                                                                               f"[{log.replace('topics', 'Topics')}]": False}.items()}
+    rows = spark.createDataFrame([(text,) for text in cases], "text string").selectExpr("text", "try_parse_json(text) v")
+    found = rows.select("text", entities.receipts_ok("v"), entities.logs_ok("v")).collect()
+    assert {text: tuple(flags) for text, *flags in found} == cases
+
+
 def test_long_payload_is_summarised_whole(spark):
     text = json.dumps([{"n": i} for i in range(500)])
     summary = json.loads(spark.createDataFrame([(text,)], "p string").select(payload_summary_json(F.col("p"))).first()[0])

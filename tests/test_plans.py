@@ -9,7 +9,11 @@ from helpers import assert_same_bag
 from pyspark.sql import functions as F
 
 from chaintables import catalog
+from chaintables.operators import bundle as B
 from chaintables.operators import delivery as DL
+from chaintables.operators import entities as E
+from chaintables.operators import feed as W
+from chaintables.operators import validation as V
 from chaintables.operators.traces import EXPANSION_STAGES
 from chaintables.plans import runs as P
 from chaintables.sources import read_table
@@ -32,6 +36,22 @@ def test_each_payload_is_parsed_once(spark, sf001):
     assert _physical(catalog.atomic_blocks(spark, sf001)).count("parseJson(") == 3
 
 
+def test_feed_parses_headers_once(spark, sf0001):
+    """Logs and traces take their block from the headers' own rows; the plan of the messages parses payloads of entities only."""
+    done = V.complete_bundle(B.raw_bundle(read_table(spark, sf0001, "rpc_landing"))).checkpoint()
+    profiles = read_table(spark, sf0001, "chain_profiles")
+    messages = W.entity_feed(done, P.topic_route(profiles), profiles, now_ms=5)
+    # Transactions, receipts, logs, and traces of either form.
+    assert _physical(messages).count("parseJson(") == 5
+
+
+def test_checks_do_not_copy_lists(spark, sf0001):
+    """Lists are typed as what a check reads of them, not as variants with all that they hold."""
+    bundle = spark.createDataFrame([], "payload string").selectExpr("try_parse_json(payload) v")
+    for check in (E.header_ok, E.transactions_ok, E.receipts_ok):
+        assert "ArrayType(VariantType" not in _physical(bundle.select(check("v"))), check.__name__
+
+
 def test_call_tree_expansion_is_not_duplicated(spark, sf001):
     plan = _physical(catalog.parse_traces_nested(spark, sf001))
     # One aggregate per expansion stage, plus the two of the wide hex decoder.
