contiguous_cursor_stream: don't cache payloads that are read once

Symptom: each micro-batch copied the full responses of its blocks into the cache before checking them.
Evidence: the completion table is the only reader of that cache; filling it was a stage of its own that read all 209 MB of shuffled payloads and made no rows for the result.
Fix: streams whose tables read the responses once say so, and those are then checked straight from the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 735 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 1.04 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 3361 -> 2299 s, shuffle 12.85 -> 12.85 GB, spill 0.00 -> 0.00 GB, read 26.93 -> 6.18 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 1165 -> 830 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 1.04 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 404 -> 404 MB.

@@ -145,18 +145,20 @@ class BlockRecompute:
     are visible. ``methods`` limits the bundle to the responses that the tables need. With
     ``validated=True`` the bundle handed to ``tables`` is already validated
     (``validation.validate``), so tables that need complete blocks and block counts share one
-    validation per batch. ``finish`` gets the batch id once the batch's rows are current.
+    validation per batch. The bundle is cached for the tables to share; ``read_once=True`` says that they
+    read it only once, so its payloads are not kept. ``finish`` gets the batch id once the batch's rows are current.
     """
 
     def __init__(self, landing_reader: Callable[[], DataFrame], out_dir: str,
                  tables: Callable[[DataFrame, DataFrame, int], dict[str, DataFrame]], methods=B.ALL_METHODS,
-                 validated: bool = False, finish: Callable[[int], None] | None = None):
+                 validated: bool = False, finish: Callable[[int], None] | None = None, read_once: bool = False):
         self.landing_reader = landing_reader
         self.out_dir = out_dir.rstrip("/")
         self.tables = tables
         self.methods = methods
         self.validated = validated
         self.finish = finish
+        self.read_once = read_once
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The key set is read several times (ranges, semi-join, versions); kept in
@@ -173,7 +175,8 @@ class BlockRecompute:
             bundle = B.raw_bundle(landed, self.methods)
             if self.validated:
                 bundle = V.validate(bundle)
-            bundle = bundle.persist()
+            if not self.read_once:
+                bundle = bundle.persist()
             for name, df in self.tables(bundle, landed, batch_id).items():
                 write_version(df, f"{self.out_dir}/{name}", batch_id)
             # Written after them: a version becomes current only once its rows are in place.

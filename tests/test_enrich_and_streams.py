@@ -70,6 +70,14 @@ def test_cursor_stream_equals_batch(spark, sf001):
     assert_same_bag(got, exp, "contiguous_cursor_stream")
 
 
+def test_cursor_stream_caches_no_payloads(spark, sf0001, monkeypatch):
+    """Completion reads the responses of a micro-batch once."""
+    cached, atomic_blocks = [], SS.V.atomic_blocks
+    monkeypatch.setattr(SS.V, "atomic_blocks", lambda b: cached.append(b.storageLevel.useMemory) or atomic_blocks(b))
+    SS.contiguous_cursor_stream(spark, sf0001, new_output_dir(spark, "t_cursor"))
+    assert cached and not any(cached)
+
+
 def test_topic_counters_stream_equals_batch(spark, sf001):
     got = SS.topic_counters_stream(spark, sf001, new_output_dir(spark, "t_topics")).collect()
     exp = catalog.topic_counters(spark, sf001).select("topic", "messages", "delivered", "failed").collect()
